@@ -109,7 +109,7 @@ def is_json_object(variant: Column) -> Column:
 def field_type(variant: Column, field: str) -> Column:
     """JSON type of a top-level field: STRING, BIGINT, BOOLEAN, VOID for null,
     null when the field is absent."""
-    return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}"))
+    return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
 
 
 def field_has_type(variant: Column, field: str, sql_type: str) -> Column:
