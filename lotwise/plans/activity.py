@@ -404,3 +404,38 @@ def heavy_hitters(activities: DataFrame, support: float = 0.001) -> DataFrame:
 
 def vehicle_heavy_hitters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return heavy_hitters(_activities(spark, base_dir, "vehicle_id"))
+
+
+# --- hash store of hourly counts ----------------------------------------------
+
+COUNTS_KEYSPACE = "parking_lot_vehicle"
+
+
+def count_records(counts: DataFrame) -> DataFrame:
+    """Hourly counts as keyed records: key is the hour start text, value the
+    JSON object of the three counts."""
+    from lotwise.functions.codecs import encode_json, hour_key
+    return counts.select(hour_key("window_start").alias("key"), encode_json(*VEHICLE_TYPES).alias("value"))
+
+
+def counts_to_hashes(records: DataFrame, order=None) -> DataFrame:
+    """Fold count records into one hash per hour.  ``order`` ranks records
+    published more than once (later wins); in a single batch every hour has
+    one record."""
+    from lotwise.operators.latest import fold_hashes
+    fields = F.from_json("value", "map<string,string>")
+    key = F.concat(F.lit(f"{COUNTS_KEYSPACE}:"), F.col("key"))
+    return fold_hashes(records, key, fields, [order if order is not None else F.lit(0)])
+
+
+def hourly_counts_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts_to_hashes(count_records(hourly_vehicle_counts(spark, base_dir)))
+
+
+HOURLY_COUNTS_STORE_SQL = f"""
+WITH c AS ({HOURLY_VEHICLE_COUNTS_SQL}),
+k AS (SELECT 'parking_lot_vehicle:' || strftime(window_start, '%Y-%m-%d %H:%M:%S') AS hash_key, car, motorbike, truck FROM c)
+SELECT hash_key, 'car' AS field, CAST(car AS VARCHAR) AS value FROM k
+UNION ALL SELECT hash_key, 'motorbike', CAST(motorbike AS VARCHAR) FROM k
+UNION ALL SELECT hash_key, 'truck', CAST(truck AS VARCHAR) FROM k
+"""
