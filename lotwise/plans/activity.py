@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.codecs import category_counts, count_equal, truncate_to_second
-from lotwise.operators.aggregates import arg_max, cumulative, running_count, top_k, windowed
+from lotwise.operators.aggregates import (arg_max, cumulative, distinct_counts, running_count,
+                                          top_k, windowed)
 from lotwise.operators.joins import lookup
 from lotwise.operators.sequences import running_max_before, with_neighbour
 from lotwise.session import use_utc
@@ -380,10 +381,8 @@ def stay_duration_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFr
 
 def lot_hourly_distinct_vehicles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     acts = _activities(spark, base_dir, "vehicle_id", "timestamp", "parking_lot_id")
-    known = acts.where(F.col("vehicle_id").isNotNull())
-    # HyperLogLog++ sketches, merged across tasks; 1% relative standard error.
-    out = windowed(known, "timestamp", [F.approx_count_distinct("vehicle_id", 0.01).alias("n")],
-                   by=("parking_lot_id",))
+    hour = F.window("timestamp", "1 hour").start.alias("window_start")
+    out = distinct_counts(acts, ["parking_lot_id", hour], "vehicle_id", "n")
     return out.select("parking_lot_id", "window_start", F.col("n").cast("double").alias("approx_vehicles"))
 
 

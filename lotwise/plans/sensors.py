@@ -21,7 +21,7 @@ from lotwise.functions.envelopes import (SPACE_KEY_FIELDS, SPACE_KEY_SCHEMA, SPA
                                          SPACE_VALUE_SCHEMA, payload_complete, unwrap, wrap)
 from lotwise.functions.routing import SENSOR_RULES, full_match, route, unrouted
 from lotwise.functions.schemas import SENSOR_READING
-from lotwise.operators.aggregates import windowed
+from lotwise.operators.aggregates import distinct_counts, windowed
 from lotwise.operators.latest import apply_updates, latest_per_key, upsert
 from lotwise.operators.sequences import with_neighbour
 from lotwise.session import use_utc
@@ -449,7 +449,8 @@ FROM ({_TIMED_SQL}) WHERE read_at IS NOT NULL GROUP BY 1
 
 def hourly_distinct_spaces_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = timed_records(_records(spark, base_dir).where(F.col("parking_space_id").isNotNull()))
-    out = windowed(recs, "read_at", [F.approx_count_distinct("parking_space_id", 0.01).alias("n")])
+    hour = F.window("read_at", "1 hour").start.alias("window_start")
+    out = distinct_counts(recs, [hour], "parking_space_id", "n")
     return out.select("window_start", F.col("n").cast("double").alias("approx_spaces"))
 
 
