@@ -57,3 +57,14 @@ def active_sensors(sensors: DataFrame) -> DataFrame:
     into the database query.
     """
     return sensors.where("is_active = true").select("id", "parking_space_id")
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's files read as a stream: each file is picked up once, and
+    files added later arrive in later micro-batches."""
+    reader = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", f"{name}.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(base_dir)
