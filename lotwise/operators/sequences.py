@@ -26,32 +26,36 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     of the same key in ``order``; null for the last (first) row of a key.
 
     ``bucket`` must not decrease along ``order`` within a key (for example
-    the hour of the first order column).  Order columns sort ascending,
-    nulls first, and must make the order total within a key.
+    the day of the first order column).  Order columns sort ascending with
+    nulls first; keys must not be null.
+
+    One shuffle by (key, bucket) feeds a window that finds neighbours inside
+    each bucket.  Each bucket's edge row (its first row when looking
+    forward, its last when looking back) comes from a partial aggregation,
+    which combines map-side and shuffles one row per key and bucket; a
+    window over those rows by key finds the neighbouring bucket's edge.  The
+    edges are joined back on (key, bucket), which the big side is already
+    partitioned by, so its rows are shuffled only once.
     """
     nxt = direction == "next"
     keys = list(keys)
     staged = df.withColumn(_B, bucket)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
-    shift = (lambda c: F.lead(c)) if nxt else (lambda c: F.lag(c))
+    shift = F.lead if nxt else F.lag
     inner = staged.withColumn(_HAS, shift(F.lit(True)).over(w))
     for c in cols:
         inner = inner.withColumn(prefix + c, shift(F.col(c)).over(w))
 
-    # One row per key and bucket: its first (or last) row, then the same row
-    # of the following (or preceding) non-empty bucket of the key.
     ordered = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)])
     pick = F.min_by if nxt else F.max_by
-    edge = staged.groupBy(*keys, _B).agg(pick(F.struct(*cols), ordered).alias("__edge"))
-    wb = Window.partitionBy(*keys).orderBy(_B)
-    edge = edge.withColumn("__other", (F.lead if nxt else F.lag)("__edge").over(wb)).drop("__edge")
-
-    done = inner.where(F.col(_HAS).isNotNull())
-    open_ = inner.where(F.col(_HAS).isNull()).drop(*[prefix + c for c in cols])
-    cond = [open_[k].eqNullSafe(edge[k]) for k in keys] + [open_[_B] == edge[_B]]
-    filled = open_.join(edge, cond, "left").select(
-        open_["*"], *[F.col(f"__other.{c}").alias(prefix + c) for c in cols])
-    return done.unionByName(filled.select(done.columns)).drop(_B, _HAS)
+    edges = (staged.groupBy(*keys, _B).agg(pick(F.struct(*cols), ordered).alias("__edge"))
+             .withColumn("__other", shift("__edge").over(Window.partitionBy(*keys).orderBy(_B)))
+             .select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(_B).alias("__kb"), "__other"))
+    cond = [inner[k] == edges[f"__k_{k}"] for k in keys] + [inner[_B] == edges["__kb"]]
+    joined = inner.join(edges, cond, "left")
+    filled = [F.when(F.col(_HAS).isNotNull(), F.col(prefix + c)).otherwise(F.col(f"__other.{c}")).alias(prefix + c)
+              for c in cols]
+    return joined.select(*df.columns, *filled)
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
