@@ -483,3 +483,35 @@ def forecast_hourly(activities: DataFrame, horizon_hours: int = 24, weeks: int =
 
 def lot_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_hourly(_activities(spark, base_dir, "timestamp", "parking_lot_id"))
+
+
+# --- repeated scans -------------------------------------------------------------------
+
+def double_scans(activities: DataFrame, within_seconds: float = 1.5,
+                 bucket_seconds: int = 3600) -> DataFrame:
+    """Rows that repeat the previous scan of the same vehicle, lot and
+    activity type (by time, then id) within ``within_seconds``."""
+    rows = activities.where(F.col("vehicle_id").isNotNull())
+    bucket = F.floor(F.unix_seconds("timestamp") / F.lit(bucket_seconds))
+    prev = with_neighbour(rows, ["vehicle_id", "parking_lot_id", "activity_type"],
+                          [F.col("timestamp"), F.col("id")], bucket, ["id", "timestamp"], "prev_",
+                          direction="previous")
+    gap = seconds_between("prev_timestamp", "timestamp")
+    return (prev.where(F.col("prev_id").isNotNull() & (gap <= F.lit(within_seconds)))
+            .select("id", "vehicle_id", "parking_lot_id", "activity_type", "timestamp",
+                    F.col("prev_id").alias("previous_id"), gap.alias("gap_seconds")))
+
+
+def activity_double_scans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return double_scans(_activities(spark, base_dir))
+
+
+ACTIVITY_DOUBLE_SCANS_SQL = """
+WITH t AS (SELECT id, vehicle_id, parking_lot_id, activity_type, timestamp AT TIME ZONE 'UTC' AS ts
+           FROM activity_log WHERE vehicle_id IS NOT NULL),
+p AS (SELECT *, lag(id) OVER w AS previous_id, lag(ts) OVER w AS prev_ts
+      FROM t WINDOW w AS (PARTITION BY vehicle_id, parking_lot_id, activity_type ORDER BY ts, id))
+SELECT id, vehicle_id, parking_lot_id, activity_type, ts AS timestamp, previous_id,
+       (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 AS gap_seconds
+FROM p WHERE previous_id IS NOT NULL AND (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 <= 1.5
+"""

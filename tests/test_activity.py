@@ -21,6 +21,7 @@ CASES = [
     (A.tracked_vehicle_last_seen, A.TRACKED_VEHICLE_LAST_SEEN_SQL),
     (A.late_activity_rows, A.LATE_ACTIVITY_ROWS_SQL),
     (A.parking_stay_durations, A.PARKING_STAY_DURATIONS_SQL),
+    (A.activity_double_scans, A.ACTIVITY_DOUBLE_SCANS_SQL),
 ]
 
 
