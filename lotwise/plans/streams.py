@@ -68,7 +68,7 @@ def parking_streaming_app(spark: SparkSession, base_dir: str) -> DataFrame:
                         spaces=read_table(spark, base_dir, PARKING_SPACE), on_reject="drop")
     messages = stream_table(spark, base_dir, SENSOR_FEED, SENSOR_MESSAGE)
     App.run_available(spark, cfg, messages)
-    names = ["sensors", "tracked_vehicles", "parking_lot_vehicle", "parking_space_state_raw",
+    names = ["sensors", "tracked_vehicles", "parking_lot_vehicle", "parking_lot_agg", "parking_space_state_raw",
              "parking_space_state", "parking_space_state_rejects"]
     outputs = {n: topic_path(topics, n) for n in names}
     spaces = App.space_table(spark, cfg)

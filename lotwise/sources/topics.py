@@ -94,3 +94,38 @@ def partition_positions(records: DataFrame) -> DataFrame:
     return records.groupBy("topic", "partition").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("records"), F.max("timestamp").alias("last_timestamp"))
+
+
+class ReplayConsumer:
+    """Replays topics from committed offsets and commits the new positions.
+
+    Positions are kept in a cursor store in a shared folder: one offset per
+    topic partition, a handful of values however large the topics are.
+    Each run returns the records at or after the committed offsets and then
+    commits, per partition, the largest replayed offset plus one; the next
+    run resumes there.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        from lotwise.sources.capture import CursorStore
+        self.store = CursorStore(spark, f"{state_dir.rstrip('/')}/replay-positions")
+
+    def committed(self) -> dict[tuple[str, int], int]:
+        state = self.store.load() or {"positions": []}
+        return {(t, p): o for t, p, o in state["positions"]}
+
+    def poll(self, records: DataFrame) -> DataFrame:
+        """The records after the committed positions, decoded for reading.
+
+        Call ``commit`` with the result once it has been consumed.
+        """
+        return replay(records, self.committed() or None)
+
+    def commit(self, replayed: DataFrame) -> dict[tuple[str, int], int]:
+        """Commit the positions after ``replayed`` (one row per partition
+        comes back to the driver)."""
+        positions = self.committed()
+        for row in commit_positions(replayed).collect():
+            positions[(row["topic"], row["partition"])] = row["committed"]
+        self.store.save({"positions": [[t, p, o] for (t, p), o in sorted(positions.items())]})
+        return positions

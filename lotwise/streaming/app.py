@@ -1,6 +1,6 @@
 """The parking streaming application.
 
-Seven streaming queries run side by side, each with its own checkpoint, so
+Eight streaming queries run side by side, each with its own checkpoint, so
 each resumes its own offsets and state after a stop:
 
 * ``sensors``                 device messages routed by topic rule;
@@ -12,7 +12,9 @@ each resumes its own offsets and state after a stop:
 * ``parking_space_state_raw`` readings of active sensors as space states;
 * ``parking_space_state``     those states in schema-and-payload envelopes;
 * the space table sink        envelopes folded into the parking-space table;
-* the hash sink               hourly counts folded into one hash per hour.
+* the hash sink               hourly counts folded into one hash per hour;
+* ``parking_lot_agg``         running visit count per lot, re-emitted in
+                              update mode whenever it changes (optional).
 
 Topics chain the queries: a query's output topic is the next one's input.
 ``run`` blocks until any query ends, which ends the application.
@@ -20,7 +22,7 @@ Topics chain the queries: a query's output topic is the next one's input.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +61,7 @@ class AppConfig:
     brokers: str | None = None
     trigger: dict | None = None
     max_files_per_trigger: int | None = None
-    extra: dict = field(default_factory=dict)
+    visit_counts: bool = True
 
 
 def ensure_topic(spark: SparkSession, root: str, topic: str) -> None:
@@ -126,6 +128,9 @@ def start_stage(spark: SparkSession, cfg: AppConfig, stage: str,
         queries.append(topic_write(P.alert_records(acts, vehs), "tracked_vehicles"))
         counts = P.count_records(P.hourly_counts(_topic(spark, cfg, "jdbc_activity_logs"), cfg.vehicles))
         queries.append(topic_write(counts, "parking_lot_vehicle", mode=cfg.counts_mode))
+        if cfg.visit_counts:
+            visits = P.visit_count_records(_topic(spark, cfg, "jdbc_activity_logs"))
+            queries.append(topic_write(visits, "parking_lot_agg", mode="update"))
         return queries
     if stage == "states":
         ensure_topic(spark, cfg.topics, "sensors")

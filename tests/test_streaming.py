@@ -168,3 +168,25 @@ def test_update_mode_job_bounded_by_complete(spark, small):
     assert set(upd) <= set(full)
     assert all(all(u <= f for u, f in zip(upd[h], full[h])) for h in upd)
     assert sum(map(sum, upd.values())) >= 0.9 * sum(map(sum, full.values()))
+
+
+def test_app_visit_counts_equal_batch(spark, small, app_run):
+    emitted = _topic_rows(spark, app_run, "parking_lot_agg").select(
+        F.from_json(F.col("value").cast("string"), "parking_lot_id int, visit_count long").alias("v"))
+    final = emitted.groupBy("v.parking_lot_id").agg(F.max("v.visit_count").alias("visit_count"))
+    assert spark_rows(final) == spark_rows(A.lot_visit_counts(spark, small))
+
+
+def test_replay_resumes_after_commit(spark, small):
+    from lotwise.sources.topics import ReplayConsumer
+    feed = read_table(spark, small, "vehicle_feed")
+    root = shared_folder(spark, "replay-test")
+    consumer = ReplayConsumer(spark, root)
+    cut = feed.where(F.col("offset") < 100)
+    first = consumer.poll(cut)
+    n_first = first.count()
+    positions = consumer.commit(first)
+    assert all(o <= 100 for o in positions.values())
+    again = ReplayConsumer(spark, root).poll(feed)
+    assert again.count() == feed.count() - n_first
+    assert again.where(F.col("offset") < 100).count() == 0
