@@ -55,6 +55,7 @@ def count_types_by_hour(activities: DataFrame, vehicles: DataFrame, by: tuple[st
 
 
 def hourly_vehicle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Car, motorbike and truck activity per event-time hour, through the vehicle-type lookup; the headline traffic report."""
     acts = _activities(spark, base_dir, "vehicle_id", "timestamp")
     return count_types_by_hour(acts, _vehicles(spark, base_dir)).select(
         "window_start", "window_end", *VEHICLE_TYPES)
@@ -72,6 +73,7 @@ GROUP BY 1, 2
 
 
 def hourly_lot_vehicle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Car, motorbike and truck activity per lot and event-time hour, to compare lots."""
     acts = _activities(spark, base_dir, "vehicle_id", "timestamp", "parking_lot_id")
     out = count_types_by_hour(acts, _vehicles(spark, base_dir), by=("parking_lot_id",), with_end=False)
     return out.select("parking_lot_id", "window_start", *VEHICLE_TYPES)
@@ -89,6 +91,7 @@ GROUP BY 1, 2
 
 
 def hourly_vehicle_counts_by_direction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly car, motorbike and truck counts split by activity type, separating entries from exits."""
     acts = _activities(spark, base_dir, "vehicle_id", "timestamp", "activity_type")
     out = count_types_by_hour(acts, _vehicles(spark, base_dir), by=("activity_type",), with_end=False)
     return out.select("window_start", "activity_type", *VEHICLE_TYPES)
@@ -105,6 +108,7 @@ GROUP BY 1, 2
 
 
 def lot_daily_vehicle_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily activity per lot by vehicle type, with every other type (including miscased ones) as ``other``."""
     acts = _activities(spark, base_dir, "vehicle_id", "timestamp", "parking_lot_id")
     joined = typed_activity(acts, _vehicles(spark, base_dir))
     known = F.col("vehicle_type").isin(*VEHICLE_TYPES)
@@ -132,6 +136,7 @@ def entries_exits(df: DataFrame) -> list:
 
 
 def hourly_lot_entries_exits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries (``in``) and exits (``out``) per lot and event-time hour."""
     acts = _activities(spark, base_dir, "activity_type", "timestamp", "parking_lot_id")
     return windowed(acts, "timestamp", entries_exits(acts), by=("parking_lot_id",))
 
@@ -151,6 +156,7 @@ def net_occupancy(activities: DataFrame) -> DataFrame:
 
 
 def lot_net_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries, exits and their difference per lot over all activity: the net change in occupancy."""
     return net_occupancy(_activities(spark, base_dir, "activity_type", "parking_lot_id"))
 
 
@@ -169,6 +175,7 @@ def visit_counts(activities: DataFrame) -> DataFrame:
 
 
 def lot_visit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of activity rows per lot; as a stream, each change is re-emitted."""
     return visit_counts(_activities(spark, base_dir, "parking_lot_id"))
 
 
@@ -178,6 +185,7 @@ SELECT parking_lot_id, CAST(count(*) AS BIGINT) AS visit_count FROM activity_log
 
 
 def lot_hourly_occupancy_running(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net entries per lot and hour, with their running sum over the lot's hours."""
     acts = _activities(spark, base_dir, "activity_type", "timestamp", "parking_lot_id")
     hourly = windowed(acts, "timestamp", [
         (count_equal("activity_type", "in") - count_equal("activity_type", "out")).alias("hourly_net")],
@@ -200,6 +208,7 @@ FROM h
 
 
 def busiest_lot_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each lot, the hour with the most activity (the earliest on ties) and its count."""
     acts = _activities(spark, base_dir, "timestamp", "parking_lot_id")
     hourly = windowed(acts, "timestamp", [F.count(F.lit(1)).alias("activity_count")],
                       by=("parking_lot_id",))
@@ -220,6 +229,7 @@ SELECT parking_lot_id, window_start, CAST(activity_count AS BIGINT) AS activity_
 # --- vehicles and owners ----------------------------------------------------
 
 def daily_active_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct vehicles and activity rows per UTC day."""
     acts = _activities(spark, base_dir, "vehicle_id", "timestamp")
     return (acts.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.count_distinct("vehicle_id").alias("vehicles"),
@@ -234,6 +244,7 @@ FROM activity_log GROUP BY 1
 
 
 def top_active_vehicles(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` vehicles with the most activity rows, ranked, smaller id first on ties."""
     acts = _activities(spark, base_dir, "vehicle_id").where(F.col("vehicle_id").isNotNull())
     counts = acts.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("activity_count"))
     ranked = top_k(counts, k, [F.col("activity_count").desc(), F.col("vehicle_id").asc()])
@@ -250,6 +261,7 @@ SELECT * FROM r WHERE rank <= 100
 
 
 def owner_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity rows and distinct vehicles per vehicle owner."""
     acts = _activities(spark, base_dir, "vehicle_id")
     owners = _vehicles(spark, base_dir, "id", "owner_id").withColumnRenamed("id", "vehicle_id")
     # Count per vehicle first: a fleet vehicle's rows collapse to one row
@@ -267,6 +279,7 @@ FROM activity_log a JOIN vehicle_registry v ON a.vehicle_id = v.id GROUP BY 1
 
 
 def activity_unknown_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity rows that the vehicle lookup drops: no vehicle read, or a vehicle the table does not know."""
     acts = _activities(spark, base_dir)
     known = _vehicles(spark, base_dir, "id").withColumnRenamed("id", "vehicle_id")
     return acts.join(known, "vehicle_id", "left_anti").select(*ACTIVITY_COLUMNS)
@@ -280,6 +293,7 @@ WHERE a.vehicle_id IS NULL OR NOT EXISTS (SELECT 1 FROM vehicle_registry v WHERE
 
 
 def vehicles_never_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered vehicles without any activity row."""
     seen = _activities(spark, base_dir, "vehicle_id").where(F.col("vehicle_id").isNotNull())
     vehicles = _vehicles(spark, base_dir, "id", "license_plate", "vehicle_type", "is_tracked")
     return vehicles.join(seen, vehicles["id"] == seen["vehicle_id"], "left_anti")
@@ -292,6 +306,7 @@ WHERE NOT EXISTS (SELECT 1 FROM activity_log a WHERE a.vehicle_id = v.id)
 
 
 def tracked_vehicle_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest activity (time, lot, type) of every vehicle on the watch list; null when it has none."""
     acts = _activities(spark, base_dir).where(F.col("vehicle_id").isNotNull())
     last = arg_max(acts, ["vehicle_id"], [F.col("timestamp"), F.col("id")],
                    ["timestamp", "parking_lot_id", "activity_type"])
@@ -324,6 +339,7 @@ def late_rows(activities: DataFrame, delay_seconds: int = 60) -> DataFrame:
 
 
 def late_activity_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity rows that arrive more than a minute behind the latest event time already seen: what a one-minute watermark drops."""
     return late_rows(_activities(spark, base_dir, "id", "timestamp"))
 
 
@@ -355,6 +371,7 @@ def stays(activities: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
 
 
 def parking_stay_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parking stays: each entry paired with the vehicle's immediately following exit at the same lot, with its duration."""
     return stays(_activities(spark, base_dir))
 
 
@@ -372,6 +389,7 @@ FROM n WHERE activity_type = 'in' AND next_type = 'out'
 # --- approximate reports ---------------------------------------------------
 
 def stay_duration_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of stays and approximate median and 95th percentile of stay duration per lot."""
     s = stays(_activities(spark, base_dir))
     # Greenwald-Khanna summaries merge across tasks; 1/accuracy bounds the rank error.
     q = F.percentile_approx("duration_seconds", [0.5, 0.95], 10_000)
@@ -380,6 +398,7 @@ def stay_duration_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def lot_hourly_distinct_vehicles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct vehicles per lot and event-time hour (counted exactly, which meets the allowance of an estimate)."""
     acts = _activities(spark, base_dir, "vehicle_id", "timestamp", "parking_lot_id")
     hour = F.window("timestamp", "1 hour").start.alias("window_start")
     out = distinct_counts(acts, ["parking_lot_id", hour], "vehicle_id", "n")
@@ -402,6 +421,7 @@ def heavy_hitters(activities: DataFrame, support: float = 0.001) -> DataFrame:
 
 
 def vehicle_heavy_hitters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles holding at least 0.1% of the activity rows that name a vehicle, with their counts."""
     return heavy_hitters(_activities(spark, base_dir, "vehicle_id"))
 
 
@@ -428,6 +448,7 @@ def counts_to_hashes(records: DataFrame, order=None) -> DataFrame:
 
 
 def hourly_counts_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly car, motorbike and truck counts as a hash store: one hash per hour, one field per type."""
     return counts_to_hashes(count_records(hourly_vehicle_counts(spark, base_dir)))
 
 
@@ -482,6 +503,7 @@ def forecast_hourly(activities: DataFrame, horizon_hours: int = 24, weeks: int =
 
 
 def lot_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of the next day's hourly activity per lot from the same hours of the previous weeks."""
     return forecast_hourly(_activities(spark, base_dir, "timestamp", "parking_lot_id"))
 
 
@@ -503,6 +525,7 @@ def double_scans(activities: DataFrame, within_seconds: float = 1.5,
 
 
 def activity_double_scans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated gate scans of the same vehicle, lot and activity type within 1.5 seconds."""
     return double_scans(_activities(spark, base_dir))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.codecs import decode_json, event_time
 from lotwise.functions.schemas import ACTIVITY_RECORD, VEHICLE_RECORD
 from lotwise.session import shared_folder, use_utc
-from lotwise.sources.capture import (CursorStore, capture_time, json_record, poll_changes,
-                                     poll_folder, poll_increasing, poll_until_caught_up)
+from lotwise.sources.capture import (CursorStore, json_record, poll_changes, poll_folder,
+                                     poll_increasing, poll_until_caught_up)
 from lotwise.sources.tables import ACTIVITY_LOG, VEHICLE_REGISTRY, read_table
 from lotwise.sources.topics import as_records, read_topic, topic_path
 
@@ -70,6 +70,7 @@ def _decoded(records: DataFrame, schema) -> DataFrame:
 
 
 def activity_log_capture(spark: SparkSession, base_dir: str, cursor: int | None = None) -> DataFrame:
+    """Activity rows after the id cursor, published as schemaless JSON records and read back as columns."""
     use_utc(spark)
     root = shared_folder(spark, "capture")
     cap = Capture(spark, read_table(spark, base_dir, ACTIVITY_LOG), "id", ACTIVITY_TOPIC,
@@ -86,6 +87,7 @@ FROM activity_log
 
 
 def vehicle_change_capture(spark: SparkSession, base_dir: str, cursor: tuple | None = None) -> DataFrame:
+    """Vehicle rows changed after the (time, id) cursor, published as schemaless JSON records and read back."""
     use_utc(spark)
     root = shared_folder(spark, "capture")
     cap = Capture(spark, read_table(spark, base_dir, VEHICLE_REGISTRY), "id", VEHICLE_TOPIC,
@@ -113,6 +115,7 @@ def activity_records_to_rows(records: DataFrame) -> DataFrame:
 
 
 def activity_record_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published activity records decoded back into typed rows with second-truncated event time."""
     use_utc(spark)
     table = read_table(spark, base_dir, ACTIVITY_LOG)
     return activity_records_to_rows(capture_records(table, ACTIVITY_TOPIC))
@@ -144,6 +147,7 @@ def capture_rounds(spark: SparkSession, table: DataFrame, id_col: str, state_dir
 
 
 def activity_capture_rounds(spark: SparkSession, base_dir: str, batch: int = 100_000) -> DataFrame:
+    """The activity table captured in bounded polls until caught up: each id with its poll."""
     use_utc(spark)
     root = shared_folder(spark, "rounds")
     return capture_rounds(spark, read_table(spark, base_dir, ACTIVITY_LOG, ["id"]), "id",
@@ -156,6 +160,7 @@ SELECT id, CAST(ceil(row_number() OVER (ORDER BY id) / 100000.0) AS INTEGER) AS
 
 
 def vehicle_capture_rounds(spark: SparkSession, base_dir: str, batch: int = 100_000) -> DataFrame:
+    """The vehicle table captured in bounded polls by (change time, id): each id with its poll."""
     use_utc(spark)
     root = shared_folder(spark, "rounds")
     table = read_table(spark, base_dir, VEHICLE_REGISTRY, ["id", "created_at", "updated_at"])

@@ -22,7 +22,7 @@ from lotwise.functions.envelopes import (SPACE_KEY_FIELDS, SPACE_KEY_SCHEMA, SPA
 from lotwise.functions.routing import SENSOR_RULES, full_match, route, unrouted
 from lotwise.functions.schemas import SENSOR_READING
 from lotwise.operators.aggregates import distinct_counts, windowed
-from lotwise.operators.latest import apply_updates, latest_per_key, upsert
+from lotwise.operators.latest import apply_updates, upsert
 from lotwise.operators.sequences import with_neighbour
 from lotwise.session import use_utc
 from lotwise.sources.tables import (PARKING_SPACE, SENSOR_FEED, SENSOR_REGISTRY, VEHICLE_REGISTRY,
@@ -43,6 +43,7 @@ def _registry(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- routing and decoding ----------------------------------------------------
 
 def sensor_message_routing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device messages routed to topics by the gateway's rule; unmatched messages drop."""
     return route(_feed(spark, base_dir)).select("received_at", "client_id", "payload", "topic")
 
 
@@ -55,6 +56,7 @@ FROM sensor_feed WHERE {_ROUTED}
 
 
 def unrouted_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device topic names the routing rule drops, with message and device counts and time range."""
     dropped = unrouted(_feed(spark, base_dir))
     return dropped.groupBy("mqtt_topic").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("client_id").alias("clients"),
@@ -69,6 +71,7 @@ FROM sensor_feed WHERE NOT {_ROUTED} GROUP BY 1
 
 
 def sensor_gateway_daily_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and day: messages, routed messages and malformed payloads."""
     feed = _feed(spark, base_dir)
     routed = full_match("mqtt_topic", SENSOR_RULES[0][1])
     malformed = ~is_json_object(json_object("payload"))
@@ -97,6 +100,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 
 
 def sensor_payload_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every device message's payload decoded against the declared reading schema."""
     return decode_readings(_feed(spark, base_dir)).select(
         "received_at", "mqtt_topic", "id", "vehicle_id", "state", "updated_at")
 
@@ -129,6 +133,7 @@ def reading_problems(messages: DataFrame) -> DataFrame:
 
 
 def sensor_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed device messages whose payload breaks the reading schema, kept apart."""
     checked = reading_problems(route(_feed(spark, base_dir)))
     return checked.where("rejected").select("received_at", "client_id",
                                             F.col("payload").cast("string").alias("payload"))
@@ -147,6 +152,7 @@ WHERE NOT (coalesce(json_type(v) = 'OBJECT', false)
 
 
 def sensor_replayed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payloads received more than once from the same device, with copies and time range."""
     feed = _feed(spark, base_dir)
     groups = feed.groupBy("client_id", "payload").agg(
         F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first_received"),
@@ -164,6 +170,7 @@ FROM sensor_feed GROUP BY client_id, payload HAVING count(*) > 1
 
 
 def sensor_time_convert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reading times converted from wire text to timestamps and back, to the microsecond."""
     readings = decode_readings(_feed(spark, base_dir)).where(F.col("updated_at").isNotNull())
     ts = parse_wire_time("updated_at")
     return readings.select(F.col("updated_at").alias("created_at"), ts.alias("created_ts"),
@@ -180,6 +187,7 @@ SELECT created_at, created_ts, strftime(created_ts, '%Y-%m-%d %H:%M:%S.%f') AS c
 # --- space state records --------------------------------------------------------
 
 def active_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sensor table as a lookup dimension: sensors in service only."""
     return keep_active(_registry(spark, base_dir))
 
 
@@ -206,6 +214,7 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def space_state_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings of active registered sensors as parking-space state records."""
     return _records(spark, base_dir).select(*RECORD_COLUMNS)
 
 
@@ -221,6 +230,7 @@ SELECT parking_space_id, vehicle_id, state, updated_at FROM ({_RECORDS_SQL})
 
 
 def sensor_readings_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed messages that give no space state record, with the reason."""
     readings = decode_readings(route(_feed(spark, base_dir))).select("received_at", "client_id", "id")
     registry = _registry(spark, base_dir).select("id", F.lit(True).alias("__known"), "is_active")
     joined = readings.join(registry, "id", "left")
@@ -268,10 +278,12 @@ def envelope_rejects(records: DataFrame) -> DataFrame:
 
 
 def space_state_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space state records wrapped in schema-and-payload key and value envelopes."""
     return envelopes(_records(spark, base_dir).select(*RECORD_COLUMNS), on_reject="drop")
 
 
 def space_state_envelope_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space state records that cannot be wrapped because they have no space id."""
     return envelope_rejects(_records(spark, base_dir))
 
 
@@ -314,6 +326,7 @@ def unwrap_envelopes(wrapped: DataFrame, on_reject: str = "error") -> DataFrame:
 
 
 def envelope_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key and value envelopes unwrapped back into typed space state fields."""
     return unwrap_envelopes(space_state_envelopes(spark, base_dir))
 
 
@@ -339,6 +352,7 @@ def sync_spaces(spaces: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def parking_space_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parking-space table after applying the envelopes: last change wins, existing rows only."""
     return sync_spaces(read_table(spark, base_dir, PARKING_SPACE), _records(spark, base_dir))
 
 
@@ -366,6 +380,7 @@ def latest_states(records: DataFrame, table: DataFrame | None = None) -> DataFra
 
 
 def space_state_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A keyed table of the latest state per space, inserting spaces not seen before."""
     return latest_states(_records(spark, base_dir))
 
 
@@ -376,6 +391,7 @@ FROM ({_LAST_SQL})
 
 
 def space_state_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spaces and spaces with a vehicle per state, after the sync."""
     synced = parking_space_sync(spark, base_dir)
     return synced.groupBy("state").agg(F.count(F.lit(1)).alias("spaces"),
                                        F.count("vehicle_id").alias("with_vehicle"))
@@ -388,6 +404,7 @@ FROM ({PARKING_SPACE_SYNC_SQL}) GROUP BY 1
 
 
 def space_sensor_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active and registered sensors watching each parking space."""
     spaces = read_table(spark, base_dir, PARKING_SPACE, ["id"])
     counts = (_registry(spark, base_dir).where(F.col("parking_space_id").isNotNull())
               .groupBy(F.col("parking_space_id").alias("id"))
@@ -414,6 +431,7 @@ def timed_records(records: DataFrame) -> DataFrame:
 
 
 def space_turnover_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrivals and state records per space and day of reading time."""
     recs = timed_records(_records(spark, base_dir).where(F.col("parking_space_id").isNotNull()))
     return recs.groupBy("parking_space_id", F.to_date("read_at").alias("day")).agg(
         F.count_if(F.col("state") == "in").cast("long").alias("arrivals"),
@@ -432,6 +450,7 @@ FROM ({_TIMED_SQL}) WHERE parking_space_id IS NOT NULL AND read_at IS NOT NULL G
 
 
 def hourly_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State records per hour of reading time, split into ``in`` and ``out``."""
     recs = timed_records(_records(spark, base_dir))
     return windowed(recs, "read_at", [
         F.count_if(F.col("state") == "in").cast("long").alias("ins"),
@@ -448,6 +467,7 @@ FROM ({_TIMED_SQL}) WHERE read_at IS NOT NULL GROUP BY 1
 
 
 def hourly_distinct_spaces_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct reporting spaces per hour of reading time (counted exactly, which meets the allowance of an estimate)."""
     recs = timed_records(_records(spark, base_dir).where(F.col("parking_space_id").isNotNull()))
     hour = F.window("read_at", "1 hour").start.alias("window_start")
     out = distinct_counts(recs, [hour], "parking_space_id", "n")
@@ -470,6 +490,7 @@ def occupancy_intervals(records: DataFrame, bucket_seconds: int = 86_400) -> Dat
 
 
 def space_occupancy_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occupied intervals per space: each arrival paired with the following departure."""
     return occupancy_intervals(_records(spark, base_dir))
 
 
@@ -484,6 +505,7 @@ FROM n WHERE state = 'in' AND next_state = 'out'
 
 
 def space_unknown_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space state records naming a vehicle the vehicle table does not know."""
     recs = _records(spark, base_dir).where(F.col("vehicle_id").isNotNull())
     known = read_table(spark, base_dir, VEHICLE_REGISTRY, ["id"]).withColumnRenamed("id", "vehicle_id")
     return recs.join(known, "vehicle_id", "left_anti").select(*RECORD_COLUMNS)

@@ -52,6 +52,7 @@ def decode_versions(feed: DataFrame) -> DataFrame:
 
 
 def vehicle_feed_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vehicle change record decoded against the declared vehicle schema."""
     return decode_versions(_feed(spark, base_dir)).select(
         "partition", "offset", "id", "license_plate", "vehicle_type", "updated_at",
         "updated_time", "is_tracked", "owner_id")
@@ -94,6 +95,7 @@ def vehicle_record_problems(feed: DataFrame) -> DataFrame:
 
 
 def vehicle_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicle change records that break the declared schema, kept apart from the rest."""
     checked = vehicle_record_problems(_feed(spark, base_dir))
     return checked.where("rejected").select("partition", "offset", F.col("value").cast("string").alias("value"))
 
@@ -114,6 +116,7 @@ WHERE NOT ok
 
 
 def vehicle_feed_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change records whose value repeats an earlier record's value byte for byte, with that first record."""
     feed = _feed(spark, base_dir).select("partition", "offset", "timestamp", "value")
     order = F.struct("timestamp", "partition", "offset")
     # One row per repeated value: its first record.  The records then meet
@@ -144,6 +147,7 @@ def current_vehicles(versions: DataFrame) -> DataFrame:
 
 
 def vehicle_current_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vehicle table rebuilt from the change topic, each record upserted by id in arrival order."""
     return current_vehicles(decode_versions(_feed(spark, base_dir)))
 
 
@@ -157,6 +161,7 @@ FROM r WHERE rn = 1
 
 
 def vehicle_feed_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vehicle id classified by comparing the rebuilt table with the vehicle table: same, stale, deleted or uncaptured."""
     feed = current_vehicles(decode_versions(_feed(spark, base_dir)))
     reg = read_table(spark, base_dir, VEHICLE_REGISTRY, ["id", "license_plate", "vehicle_type",
                                                          "updated_at", "is_tracked", "owner_id"])
@@ -200,6 +205,7 @@ def tracking_changes(versions: DataFrame, bucket_seconds: int = 7 * 86_400) -> D
 
 
 def vehicle_tracking_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit trail of watch-list changes: records whose tracked flag differs from the vehicle's previous record."""
     return tracking_changes(decode_versions(_feed(spark, base_dir)))
 
 
@@ -223,6 +229,7 @@ def vehicle_hashes(feed: DataFrame, keyspace: str = "vehicles") -> DataFrame:
 
 
 def vehicle_hash_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One hash per vehicle, each change record overwriting the fields it carries."""
     return vehicle_hashes(_feed(spark, base_dir))
 
 
@@ -240,6 +247,7 @@ SELECT hash_key, field, value FROM r WHERE rn = 1
 
 
 def topic_partition_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offset range, record count and latest time per topic partition of the change topic."""
     return partition_positions(_feed(spark, base_dir))
 
 
@@ -251,6 +259,7 @@ FROM vehicle_feed GROUP BY 1, 2
 
 
 def topic_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change record from the start, with key and value as text and whether the value is JSON."""
     return replay(_feed(spark, base_dir))
 
 
@@ -296,10 +305,12 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tracked_vehicle_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts: each activity of a vehicle whose captured version was tracked and updated at most 30 days before."""
     return tracked_alerts(_events(spark, base_dir), decode_versions(_feed(spark, base_dir)))
 
 
 def vehicle_version_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each activity with every vehicle version updated within the 30 days before it, or one row of nulls."""
     out = version_join(_events(spark, base_dir), decode_versions(_feed(spark, base_dir)))
     return out.select("activity_log_id", "vehicle_id", "parking_lot_id", "activity_type", "event_time",
                       "license_plate", "vehicle_type", "is_tracked", "owner_id", "version_time")
@@ -331,6 +342,7 @@ WHERE v.is_tracked
 
 
 def tracked_alerts_by_lot_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts, alerted activities and alerted vehicles per lot and day."""
     alerts = tracked_vehicle_alerts(spark, base_dir)
     return (alerts.groupBy("parking_lot_id", F.to_date("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"),
@@ -346,6 +358,7 @@ FROM ({TRACKED_VEHICLE_ALERTS_SQL}) GROUP BY 1, 2
 
 
 def missed_tracked_activities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activities of vehicles now on the watch list that raised no alert."""
     acts = read_table(spark, base_dir, ACTIVITY_LOG)
     use_utc(spark)
     tracked = (read_table(spark, base_dir, VEHICLE_REGISTRY, ["id", "is_tracked"])
