@@ -62,9 +62,18 @@ def active_sensors(sensors: DataFrame) -> DataFrame:
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table's files read as a stream: each file is picked up once, and
-    files added later arrive in later micro-batches."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    files added later arrive in later micro-batches.
+
+    A table stored as a folder of files is streamed from that folder; a
+    table stored as one file is streamed from its parent folder, filtered
+    to that file name.
+    """
+    path = table_path(base_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    if single:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
