@@ -59,21 +59,23 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
-                       rows_per_block: int = 2_000_000) -> DataFrame:
+                       rows_per_block: int = 1_000_000) -> DataFrame:
     """Add ``name``: the largest ``value_col`` among rows with a smaller
     ``order_col`` (a unique integer), null for the first row.
 
-    The order column's range is cut into blocks of about ``rows_per_block``
-    rows.  Each block computes its own running maximum; the maximum of all
-    earlier blocks comes from a table with one row per block, whose size is
-    bounded by the row count divided by ``rows_per_block``, so it is
-    broadcast safely.
+    The order column's range is cut into blocks of at most about
+    ``rows_per_block`` rows, and into at least two blocks per core so that
+    every core has work.  Each block computes its own running maximum; the
+    maximum of all earlier blocks comes from a table with one row per
+    block, whose size is bounded by the larger of the row count divided by
+    ``rows_per_block`` and twice the core count, so it is broadcast safely.
     """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     if stats["n"] == 0:
         return df.withColumn(name, F.lit(None).cast(df.schema[value_col].dataType))
-    blocks = max(1, -(-stats["n"] // rows_per_block))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, min(stats["n"], max(-(-stats["n"] // rows_per_block), 2 * cores)))
     width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // blocks))
     staged = df.withColumn(_B, F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)))
     prior = (staged.groupBy(_B).agg(F.max(value_col).alias("__block_max"))
