@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.codecs import category_counts, count_equal, truncate_to_second
+from lotwise.functions.codecs import (category_counts, count_equal, encode_json, hour_key,
+                                      truncate_to_second)
 from lotwise.operators.aggregates import (arg_max, cumulative, distinct_counts, running_count,
                                           top_k, windowed)
 from lotwise.operators.joins import lookup
+from lotwise.operators.latest import fold_hashes
 from lotwise.operators.sequences import running_max_before, with_neighbour
 from lotwise.session import use_utc
 from lotwise.sources.tables import ACTIVITY_LOG, VEHICLE_REGISTRY, read_table
@@ -130,7 +132,8 @@ GROUP BY 1, 2
 
 # --- entries, exits and visits per lot ------------------------------------
 
-def entries_exits(df: DataFrame) -> list:
+def entries_exits() -> list:
+    """Counts of rows whose activity type is exactly ``in`` and ``out``."""
     return [count_equal("activity_type", "in").alias("entries"),
             count_equal("activity_type", "out").alias("exits")]
 
@@ -138,7 +141,7 @@ def entries_exits(df: DataFrame) -> list:
 def hourly_lot_entries_exits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries (``in``) and exits (``out``) per lot and event-time hour."""
     acts = _activities(spark, base_dir, "activity_type", "timestamp", "parking_lot_id")
-    return windowed(acts, "timestamp", entries_exits(acts), by=("parking_lot_id",))
+    return windowed(acts, "timestamp", entries_exits(), by=("parking_lot_id",))
 
 
 HOURLY_LOT_ENTRIES_EXITS_SQL = """
@@ -151,7 +154,7 @@ FROM activity_log GROUP BY 1, 2
 
 def net_occupancy(activities: DataFrame) -> DataFrame:
     """Entries, exits and net change per lot; on a stream, an update-mode aggregate."""
-    out = activities.groupBy("parking_lot_id").agg(*entries_exits(activities))
+    out = activities.groupBy("parking_lot_id").agg(*entries_exits())
     return out.withColumn("net", F.col("entries") - F.col("exits"))
 
 
@@ -433,7 +436,6 @@ COUNTS_KEYSPACE = "parking_lot_vehicle"
 def count_records(counts: DataFrame) -> DataFrame:
     """Hourly counts as keyed records: key is the hour start text, value the
     JSON object of the three counts."""
-    from lotwise.functions.codecs import encode_json, hour_key
     return counts.select(hour_key("window_start").alias("key"), encode_json(*VEHICLE_TYPES).alias("value"))
 
 
@@ -441,7 +443,6 @@ def counts_to_hashes(records: DataFrame, order=None) -> DataFrame:
     """Fold count records into one hash per hour.  ``order`` ranks records
     published more than once (later wins); in a single batch every hour has
     one record."""
-    from lotwise.operators.latest import fold_hashes
     fields = F.from_json("value", "map<string,string>")
     key = F.concat(F.lit(f"{COUNTS_KEYSPACE}:"), F.col("key"))
     return fold_hashes(records, key, fields, [order if order is not None else F.lit(0)])

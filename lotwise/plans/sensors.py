@@ -408,7 +408,7 @@ def space_sensor_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     spaces = read_table(spark, base_dir, PARKING_SPACE, ["id"])
     counts = (_registry(spark, base_dir).where(F.col("parking_space_id").isNotNull())
               .groupBy(F.col("parking_space_id").alias("id"))
-              .agg(F.count_if(F.col("is_active") == True).cast("long").alias("active_sensors"),  # noqa
+              .agg(F.count_if(F.coalesce(F.col("is_active"), F.lit(False))).cast("long").alias("active_sensors"),
                    F.count(F.lit(1)).alias("all_sensors")))
     return (spaces.join(counts, "id", "left")
             .select("id", F.coalesce("active_sensors", F.lit(0)).cast("long").alias("active_sensors"),
