@@ -190,3 +190,40 @@ def test_replay_resumes_after_commit(spark, small):
     again = ReplayConsumer(spark, root).poll(feed)
     assert again.count() == feed.count() - n_first
     assert again.where(F.col("offset") < 100).count() == 0
+
+
+def test_alerts_over_many_batches_in_event_time_order(spark, small):
+    """Both inputs arrive in event-time slices, one slice per trigger, so the
+    watermark advances and join state is evicted between batches."""
+    root = shared_folder(spark, "alerts-batches")
+    topics = f"{root}/topics"
+    acts = read_table(spark, small, "activity_log")
+    feed = read_table(spark, small, "vehicle_feed")
+    versions = V.decode_versions(feed)
+    bounds = [dt.datetime(2026, 3, 1) + dt.timedelta(days=15 * i) for i in range(1, 4)]
+
+    def slice_of(col):
+        s = F.lit(len(bounds))
+        for i, b in reversed(list(enumerate(bounds))):
+            s = F.when(col < F.lit(b), F.lit(i)).otherwise(s)
+        return s
+
+    act_slices = acts.withColumn("slice", slice_of(F.col("timestamp")))
+    feed_slices = (feed.join(versions.select("partition", "offset", "updated_time"), ["partition", "offset"])
+                   .withColumn("slice", F.when(F.col("updated_time").isNull(), F.lit(0))
+                               .otherwise(slice_of(F.col("updated_time")))))
+    for i in range(len(bounds) + 1):
+        capture_records(act_slices.where(F.col("slice") == i).drop("slice"), ACTIVITY_TOPIC) \
+            .coalesce(1).write.mode("overwrite").parquet(f"{topic_path(topics, ACTIVITY_TOPIC)}/slice={i}")
+        feed_slices.where(F.col("slice") == i).select("key", "value", "topic", "partition", "offset", "timestamp") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{topic_path(topics, 'jdbc_vehicles')}/slice={i}")
+    acts_stream = read_topic(spark, topics, ACTIVITY_TOPIC, max_files_per_trigger=1)
+    veh_stream = read_topic(spark, topics, "jdbc_vehicles", max_files_per_trigger=1)
+    out = f"{root}/alerts"
+    q = (P.alert_records(acts_stream, veh_stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 4
+    got = spark.read.parquet(out).select(F.col("key").cast("string").cast("long").alias("activity_log_id"))
+    expected = V.tracked_vehicle_alerts(spark, small).select("activity_log_id")
+    assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in expected.collect())
