@@ -539,3 +539,44 @@ SELECT id, vehicle_id, parking_lot_id, activity_type, ts AS timestamp, previous_
        (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 AS gap_seconds
 FROM p WHERE previous_id IS NOT NULL AND (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 <= 1.5
 """
+
+
+# --- visits lacking a row -------------------------------------------------------------
+
+def unpaired_visits(activities: DataFrame) -> DataFrame:
+    """Per lot and UTC day, entries not followed by an exit and exits not
+    preceded by an entry, for rows with a vehicle.
+
+    Each exit closes at most one stay, so the counts are the day's entries
+    (exits) minus the stays that entered (left) that day.  This reuses the
+    stay pairing and needs no second ordered pass.
+    """
+    rows = activities.where(F.col("vehicle_id").isNotNull())
+    s = stays(rows)
+    day = F.to_date("timestamp").alias("day")
+    counts = rows.groupBy("parking_lot_id", day).agg(
+        count_equal("activity_type", "in").alias("entries"), count_equal("activity_type", "out").alias("exits"))
+    entered = s.groupBy("parking_lot_id", F.to_date("entered_at").alias("day")).agg(F.count(F.lit(1)).alias("paired_in"))
+    left = s.groupBy("parking_lot_id", F.to_date("left_at").alias("day")).agg(F.count(F.lit(1)).alias("paired_out"))
+    out = counts.join(entered, ["parking_lot_id", "day"], "left").join(left, ["parking_lot_id", "day"], "left")
+    return out.select(
+        "parking_lot_id", "day",
+        (F.col("entries") - F.coalesce("paired_in", F.lit(0))).alias("entries_without_exit"),
+        (F.col("exits") - F.coalesce("paired_out", F.lit(0))).alias("exits_without_entry"))
+
+
+def lot_unpaired_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries without a following exit and exits without a preceding entry, per lot and day."""
+    return unpaired_visits(_activities(spark, base_dir))
+
+
+LOT_UNPAIRED_VISITS_SQL = """
+WITH t AS (SELECT parking_lot_id, activity_type, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
+                  lead(activity_type) OVER w AS next_type, lag(activity_type) OVER w AS prev_type
+           FROM activity_log WHERE vehicle_id IS NOT NULL
+           WINDOW w AS (PARTITION BY vehicle_id, parking_lot_id ORDER BY timestamp, id))
+SELECT parking_lot_id, day,
+       CAST(count(*) FILTER (WHERE activity_type = 'in' AND next_type IS DISTINCT FROM 'out') AS BIGINT) AS entries_without_exit,
+       CAST(count(*) FILTER (WHERE activity_type = 'out' AND prev_type IS DISTINCT FROM 'in') AS BIGINT) AS exits_without_entry
+FROM t GROUP BY 1, 2
+"""

@@ -22,6 +22,7 @@ CASES = [
     (A.late_activity_rows, A.LATE_ACTIVITY_ROWS_SQL),
     (A.parking_stay_durations, A.PARKING_STAY_DURATIONS_SQL),
     (A.activity_double_scans, A.ACTIVITY_DOUBLE_SCANS_SQL),
+    (A.lot_unpaired_visits, A.LOT_UNPAIRED_VISITS_SQL),
 ]
 
 
