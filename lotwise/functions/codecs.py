@@ -26,10 +26,12 @@ def decode_bytes(c: Column | str) -> Column:
 def decode_json(c: Column | str, schema: StructType) -> Column:
     """Parse JSON text or bytes against a fixed schema.
 
-    Malformed text gives a struct of nulls; a field of the wrong type or an
-    absent field is null alone; extra fields are ignored.
+    Malformed text, including an object followed by other text, gives
+    nulls; a field of the wrong type or an absent field is null alone; extra
+    fields are ignored.
     """
-    return F.from_json(decode_bytes(c), schema)
+    text = decode_bytes(c)
+    return F.when(F.rtrim(text).endswith("}"), F.from_json(text, schema))
 
 
 def encode_json(*cols: Column | str, keep_nulls: bool = False) -> Column:
@@ -101,9 +103,17 @@ def json_object(text: Column | str) -> Column:
     return F.try_parse_json(decode_bytes(text))
 
 
-def is_json_object(variant: Column) -> Column:
-    """True when the parsed variant is a JSON object."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def is_json_object(variant: Column, text: Column | str | None = None) -> Column:
+    """True when the parsed variant is a JSON object.
+
+    The parser stops after the first complete value, so with ``text`` the
+    check also requires the text to end with the object's closing brace,
+    rejecting trailing content such as a second, glued-on fragment.
+    """
+    ok = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+    if text is not None:
+        ok = ok & F.coalesce(F.rtrim(decode_bytes(text)).endswith("}"), F.lit(False))
+    return ok
 
 
 def field_type(variant: Column, field: str) -> Column:

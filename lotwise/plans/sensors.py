@@ -74,7 +74,7 @@ def sensor_gateway_daily_messages(spark: SparkSession, base_dir: str) -> DataFra
     """Per device and day: messages, routed messages and malformed payloads."""
     feed = _feed(spark, base_dir)
     routed = full_match("mqtt_topic", SENSOR_RULES[0][1])
-    malformed = ~is_json_object(json_object("payload"))
+    malformed = ~is_json_object(json_object("payload"), "payload")
     return feed.groupBy("client_id", F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(routed).cast("long").alias("routed"),
         F.count_if(malformed).cast("long").alias("malformed"))
@@ -125,7 +125,7 @@ def reading_problems(messages: DataFrame) -> DataFrame:
     field is absent, null or not text, or ``vehicle_id`` is present and
     neither null nor an integer."""
     v = json_object("payload")
-    ok = is_json_object(v)
+    ok = is_json_object(v, "payload")
     for name in ("id", "state", "created_at"):
         ok = ok & field_has_type(v, name, "string")
     ok = ok & (field_absent_or_null(v, "vehicle_id") | (field_type(v, "vehicle_id") == "BIGINT"))

@@ -86,7 +86,7 @@ def vehicle_record_problems(feed: DataFrame) -> DataFrame:
     v = json_object("value")
     required = [("id", "bigint"), ("license_plate", "string"), ("vehicle_type", "string"),
                 ("is_tracked", "boolean"), ("owner_id", "bigint")]
-    ok = is_json_object(v)
+    ok = is_json_object(v, "value")
     for name, t in required:
         ok = ok & field_has_type(v, name, t)
     u = field_type(v, "updated_at")
@@ -222,7 +222,7 @@ def vehicle_hashes(feed: DataFrame, keyspace: str = "vehicles") -> DataFrame:
     ident = F.from_json(F.col("value").cast("string"), "id bigint").getField("id")
     fields = F.from_json(F.col("value").cast("string"), "map<string,string>")
     recs = feed.select("timestamp", "partition", "offset", ident.alias("vid"), fields.alias("fields"),
-                       is_json_object(json_object("value")).alias("is_object"))
+                       is_json_object(json_object("value"), "value").alias("is_object"))
     recs = recs.where(F.col("vid").isNotNull() & F.col("is_object"))
     key = F.concat(F.lit(f"{keyspace}:"), F.col("vid").cast("string"))
     return fold_hashes(recs, key, F.col("fields"), arrival_order(recs))

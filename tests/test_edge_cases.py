@@ -102,7 +102,7 @@ def test_json_decode_malformed_and_mistyped(spark):
                                  ' "parking_lot_id": 2}',), ('{"id": 1, "activity',)], "t string")
     rows = df.select(decode_json("t", ACTIVITY_RECORD).alias("r")).collect()
     assert (rows[0].r.id, rows[0].r.vehicle_id, rows[0].r.parking_lot_id) == (1, None, 2)
-    assert all(v is None for v in rows[1].r)
+    assert rows[1].r is None or all(v is None for v in rows[1].r)
 
 
 def test_event_time_truncates_to_second(spark):
