@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 # Wire form of sensor times; the six fraction digits are microseconds.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# An object's text ends with its closing brace, then only whitespace.
+_OBJECT_END = "}\\s*\\z"
 # Key form of an hour window start.
 HOUR_KEY_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -31,7 +33,7 @@ def decode_json(c: Column | str, schema: StructType) -> Column:
     fields are ignored.
     """
     text = decode_bytes(c)
-    return F.when(F.rtrim(text).endswith("}"), F.from_json(text, schema))
+    return F.when(text.rlike(_OBJECT_END), F.from_json(text, schema))
 
 
 def encode_json(*cols: Column | str, keep_nulls: bool = False) -> Column:
@@ -103,6 +105,18 @@ def json_object(text: Column | str) -> Column:
     return F.try_parse_json(decode_bytes(text))
 
 
+def is_json_document(text: Column | str) -> Column:
+    """True when the text parses as one JSON document.
+
+    The parser stops after the first complete value, so the text must also
+    end where a JSON value can end (a closing bracket or quote, a digit, or
+    the last letter of true, false or null), which rejects trailing text.
+    """
+    t = decode_bytes(text)
+    ends = t.rlike('[}\\]"0-9el]\\s*\\z')
+    return F.coalesce(json_object(t).isNotNull() & ends, F.lit(False))
+
+
 def is_json_object(variant: Column, text: Column | str | None = None) -> Column:
     """True when the parsed variant is a JSON object.
 
@@ -112,7 +126,7 @@ def is_json_object(variant: Column, text: Column | str | None = None) -> Column:
     """
     ok = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
     if text is not None:
-        ok = ok & F.coalesce(F.rtrim(decode_bytes(text)).endswith("}"), F.lit(False))
+        ok = ok & F.coalesce(decode_bytes(text).rlike(_OBJECT_END), F.lit(False))
     return ok
 
 

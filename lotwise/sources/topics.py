@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.codecs import decode_bytes, json_object
+from lotwise.functions.codecs import decode_bytes, is_json_document
 from lotwise.functions.schemas import TOPIC_RECORD
 
 
@@ -81,7 +81,7 @@ def replay(records: DataFrame, committed: DataFrame | Mapping[tuple[str, int], i
     return records.select("topic", "partition", "offset",
                           decode_bytes("key").alias("record_key"),
                           decode_bytes("value").alias("record_value"),
-                          json_object("value").isNotNull().alias("is_json"))
+                          is_json_document("value").alias("is_json"))
 
 
 def commit_positions(replayed: DataFrame) -> DataFrame:
