@@ -76,3 +76,19 @@ def test_rounds_resume_after_stop(spark, small):
     assert len(rows) == table.count() == len({r.id for r in rows})
     ranked = sorted(rows, key=lambda r: r.id)
     assert all(r.poll == k // 700 + 1 for k, r in enumerate(ranked))
+
+
+def test_change_capture_respects_safety_lag(spark):
+    from lotwise.sources.capture import CursorStore, poll_changes
+    rows = [(1, "2026-01-01 00:00:00", None), (2, "2026-01-01 00:00:00", "2026-01-05 00:00:00")]
+    df = (spark.createDataFrame(rows, "id long, c string, u string")
+          .select("id", F.col("c").cast("timestamp").alias("created_at"),
+                  F.col("u").cast("timestamp").alias("updated_at")))
+    root = shared_folder(spark, "lag-test")
+    store = CursorStore(spark, f"{root}/cursor")
+    written = {}
+    poll_changes(df, "id", store, lambda rows, poll: written.update({poll: sorted(r.id for r in rows.collect())}),
+                 until=F.lit("2026-01-02 00:00:00").cast("timestamp"))
+    assert written == {1: [1]}
+    poll_changes(df, "id", store, lambda rows, poll: written.update({poll: sorted(r.id for r in rows.collect())}))
+    assert written == {1: [1], 2: [2]}
