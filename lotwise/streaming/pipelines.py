@@ -16,7 +16,7 @@ from lotwise.operators.joins import lookup
 from lotwise.plans.activity import VEHICLE_TYPES
 from lotwise.plans.capture import activity_records_to_rows
 from lotwise.plans.sensors import decode_readings
-from lotwise.plans.vehicles import decode_versions, tracked_alerts
+from lotwise.plans.vehicles import current_vehicles, decode_versions, tracked_alerts
 from lotwise.sinks.topics import stream_records
 from lotwise.sources.tables import active_sensors
 
@@ -118,3 +118,12 @@ def envelope_rejects(raw_records: DataFrame) -> DataFrame:
     key_text = F.col("key").cast("string")
     valid = key_text.try_cast("long").isNotNull() & F.try_parse_json(F.col("value").cast("string")).isNotNull()
     return raw_records.where(~valid)
+
+
+def fold_vehicle_changes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of vehicle change records into the vehicle table: the
+    last record per id in arrival order replaces the row or inserts it."""
+    new = current_vehicles(decode_versions(batch))
+    if current is None:
+        return new
+    return current.join(new.select("id"), "id", "left_anti").unionByName(new)

@@ -212,18 +212,64 @@ def test_alerts_over_many_batches_in_event_time_order(spark, small):
     feed_slices = (feed.join(versions.select("partition", "offset", "updated_time"), ["partition", "offset"])
                    .withColumn("slice", F.when(F.col("updated_time").isNull(), F.lit(0))
                                .otherwise(slice_of(F.col("updated_time")))))
+    out = f"{root}/alerts"
+    batches = 0
+
+    def run():
+        acts_stream = read_topic(spark, topics, ACTIVITY_TOPIC, max_files_per_trigger=1)
+        veh_stream = read_topic(spark, topics, "jdbc_vehicles", max_files_per_trigger=1)
+        q = (P.alert_records(acts_stream, veh_stream).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+        q.awaitTermination()
+        return len([p for p in q.recentProgress if p["numInputRows"] > 0])
+
+    # Two slices, a stop, then the rest: the restart resumes from the checkpoint.
     for i in range(len(bounds) + 1):
         capture_records(act_slices.where(F.col("slice") == i).drop("slice"), ACTIVITY_TOPIC) \
             .coalesce(1).write.mode("overwrite").parquet(f"{topic_path(topics, ACTIVITY_TOPIC)}/slice={i}")
         feed_slices.where(F.col("slice") == i).select("key", "value", "topic", "partition", "offset", "timestamp") \
             .coalesce(1).write.mode("overwrite").parquet(f"{topic_path(topics, 'jdbc_vehicles')}/slice={i}")
-    acts_stream = read_topic(spark, topics, ACTIVITY_TOPIC, max_files_per_trigger=1)
-    veh_stream = read_topic(spark, topics, "jdbc_vehicles", max_files_per_trigger=1)
-    out = f"{root}/alerts"
-    q = (P.alert_records(acts_stream, veh_stream).writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 4
+        if i == 1:
+            batches += run()
+    batches += run()
+    assert batches >= 4
     got = spark.read.parquet(out).select(F.col("key").cast("string").cast("long").alias("activity_log_id"))
     expected = V.tracked_vehicle_alerts(spark, small).select("activity_log_id")
     assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in expected.collect())
+
+
+def test_vehicle_table_from_stream_in_two_runs(spark, small):
+    root = shared_folder(spark, "vehicle-table")
+    feed = read_table(spark, small, "vehicle_feed")
+    cut = dt.datetime(2025, 6, 1)
+    folder = f"{root}/feed"
+    table = VersionedTable(spark, f"{root}/vehicles")
+    for i, part in enumerate([feed.where(F.col("timestamp") <= cut), feed.where(F.col("timestamp") > cut)]):
+        part.write.mode("overwrite").parquet(f"{folder}/part={i}")
+        q = (read_topic(spark, root, "feed").writeStream.option("checkpointLocation", f"{root}/ck")
+             .trigger(availableNow=True).foreachBatch(table.sink(P.fold_vehicle_changes)).start())
+        q.awaitTermination()
+    assert spark_rows(table.read()) == spark_rows(V.vehicle_current_from_feed(spark, small))
+    # Replaying the whole feed into the final table changes nothing.
+    assert spark_rows(P.fold_vehicle_changes(table.read(), feed)) == spark_rows(table.read())
+
+
+def test_hash_store_and_latest_states_replay(spark, small):
+    counts = A.count_records(A.hourly_vehicle_counts(spark, small)).withColumn("timestamp", F.current_timestamp())
+    store = App.fold_count_records(None, counts)
+    assert spark_rows(App.fold_count_records(store, counts)) == spark_rows(store)
+    recs = S._records(spark, small)
+    latest = S.latest_states(recs)
+    assert spark_rows(S.latest_states(recs, latest)) == spark_rows(latest)
+
+
+def test_quarantine_split(spark, small):
+    from lotwise.sinks.tables import write_split
+    root = shared_folder(spark, "quarantine")
+    feed = read_table(spark, small, "vehicle_feed")
+    write_split(V.vehicle_record_problems(feed), "rejected", f"{root}/ok", f"{root}/bad")
+    ok, bad = spark.read.parquet(f"{root}/ok"), spark.read.parquet(f"{root}/bad")
+    assert ok.count() + bad.count() == feed.count()
+    assert spark_rows(bad.select("partition", "offset")) == spark_rows(
+        V.vehicle_feed_quarantine(spark, small).select("partition", "offset"))
+    assert spark_rows(ok.unionByName(bad)) == spark_rows(feed)
