@@ -515,3 +515,38 @@ SPACE_UNKNOWN_VEHICLES_SQL = f"""
 SELECT parking_space_id, vehicle_id, state, updated_at FROM ({_RECORDS_SQL}) r
 WHERE vehicle_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM vehicle_registry v WHERE v.id = r.vehicle_id)
 """
+
+
+# --- faulty sensors ----------------------------------------------------------------------
+
+def state_flaps(records: DataFrame, min_changes: int = 3, bucket_seconds: int = 3600) -> DataFrame:
+    """Space-hours in which the reported state changed at least
+    ``min_changes`` times: a sensor toggling that often is likely faulty.
+
+    Records are ordered per space by reading time, then state, then vehicle
+    (nulls first); a change is a record whose state text differs from the
+    space's previous record, which may lie in an earlier hour.
+    """
+    recs = timed_records(records.where(F.col("parking_space_id").isNotNull()))
+    bucket = F.floor(F.unix_seconds("read_at") / F.lit(bucket_seconds))
+    order = [F.col("read_at"), F.col("state"), F.col("vehicle_id")]
+    prev = with_neighbour(recs, ["parking_space_id"], order, bucket, ["state"], "prev_", direction="previous")
+    changed = F.col("prev_state").isNotNull() & (F.col("state") != F.col("prev_state"))
+    hourly = windowed(prev, "read_at", [F.count_if(changed).cast("long").alias("changes")],
+                      by=("parking_space_id",))
+    return hourly.where(F.col("changes") >= F.lit(min_changes))
+
+
+def sensor_state_flaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parking spaces whose state toggled three or more times within an hour."""
+    return state_flaps(_records(spark, base_dir))
+
+
+SENSOR_STATE_FLAPS_SQL = f"""
+WITH t AS (SELECT * FROM ({_TIMED_SQL}) WHERE parking_space_id IS NOT NULL AND read_at IS NOT NULL),
+p AS (SELECT *, lag(state) OVER (PARTITION BY parking_space_id ORDER BY read_at, state, vehicle_id NULLS FIRST) AS prev FROM t)
+SELECT parking_space_id, date_trunc('hour', read_at) AS window_start,
+       CAST(count(*) FILTER (WHERE prev IS NOT NULL AND state <> prev) AS BIGINT) AS changes
+FROM p GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE prev IS NOT NULL AND state <> prev) >= 3
+"""

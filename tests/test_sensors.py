@@ -25,6 +25,7 @@ CASES = [
     (S.hourly_sensor_readings, S.HOURLY_SENSOR_READINGS_SQL),
     (S.space_occupancy_intervals, S.SPACE_OCCUPANCY_INTERVALS_SQL),
     (S.space_unknown_vehicles, S.SPACE_UNKNOWN_VEHICLES_SQL),
+    (S.sensor_state_flaps, S.SENSOR_STATE_FLAPS_SQL),
 ]
 
 
