@@ -55,18 +55,17 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     registered as the checkpoint directory; a cluster session must name a
     shared, durable location, because executors may be lost at any time.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: point it at a shared folder "
                 "(for example on HDFS or object storage) before running jobs "
                 "that keep state")
-        root = tempfile.mkdtemp(prefix="lotwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # A local session only: register a fresh folder as the checkpoint
+        # directory, where later calls find it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lotwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     root = root.rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
