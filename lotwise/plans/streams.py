@@ -18,7 +18,7 @@ from pyspark.sql.types import (BinaryType, StringType, StructField, StructType,
 from lotwise.functions.schemas import TOPIC_RECORD
 from lotwise.plans.activity import COUNTS_KEYSPACE, VEHICLE_TYPES
 from lotwise.plans.capture import ACTIVITY_TOPIC, VEHICLE_TOPIC, Capture
-from lotwise.session import shared_folder, use_utc
+from lotwise.session import shared_folder, state_partitions, use_utc
 from lotwise.sinks.tables import VersionedTable
 from lotwise.sources.tables import (ACTIVITY_LOG, PARKING_SPACE, SENSOR_FEED, SENSOR_REGISTRY,
                                     VEHICLE_FEED, VEHICLE_REGISTRY, read_table, stream_table)
@@ -107,9 +107,10 @@ def hourly_counts_update_mode(spark: SparkSession, base_dir: str, polls: int = 4
         before = cap.cursor()
         cap.run(batch)
         records = P.count_records(P.hourly_counts(read_topic(spark, topics, ACTIVITY_TOPIC), vehicles))
-        q = (records.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).foreachBatch(store.sink(App.fold_count_records)).start())
-        q.awaitTermination()
+        with state_partitions(spark):
+            q = (records.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
+                 .trigger(availableNow=True).foreachBatch(store.sink(App.fold_count_records)).start())
+            q.awaitTermination()
         if cap.cursor() == before:
             break
     return hashes_to_counts(store.read())

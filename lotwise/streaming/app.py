@@ -33,6 +33,7 @@ from lotwise.functions.schemas import TOPIC_RECORD
 from lotwise.operators.latest import apply_updates
 from lotwise.plans.activity import counts_to_hashes
 from lotwise.plans.sensors import unwrap_envelopes
+from lotwise.session import state_partitions
 from lotwise.sinks.tables import VersionedTable
 from lotwise.sinks.topics import write_topic
 from lotwise.sources.topics import read_topic, topic_path
@@ -179,8 +180,9 @@ def run_available(spark: SparkSession, cfg: AppConfig, messages: DataFrame | Non
     """Process everything available once, stage by stage, then stop: the
     first run of the application over existing topics."""
     cfg.trigger = cfg.trigger or {"availableNow": True}
-    for stage in STAGES:
-        for q in start_stage(spark, cfg, stage, messages):
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise RuntimeError(f"query {q.name} failed: {q.exception()}")
+    with state_partitions(spark):
+        for stage in STAGES:
+            for q in start_stage(spark, cfg, stage, messages):
+                q.awaitTermination()
+                if q.exception() is not None:
+                    raise RuntimeError(f"query {q.name} failed: {q.exception()}")
