@@ -124,12 +124,13 @@ def reading_problems(messages: DataFrame) -> DataFrame:
     """Messages with ``rejected``: the payload is not one JSON object, a text
     field is absent, null or not text, or ``vehicle_id`` is present and
     neither null nor an integer."""
-    v = json_object("payload")
+    staged = messages.withColumn("__v", json_object("payload"))
+    v = F.col("__v")
     ok = is_json_object(v, "payload")
     for name in ("id", "state", "created_at"):
         ok = ok & field_has_type(v, name, "string")
     ok = ok & (field_absent_or_null(v, "vehicle_id") | (field_type(v, "vehicle_id") == "BIGINT"))
-    return messages.withColumn("rejected", ~F.coalesce(ok, F.lit(False)))
+    return staged.withColumn("rejected", ~F.coalesce(ok, F.lit(False))).drop("__v")
 
 
 def sensor_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,7 +83,9 @@ def vehicle_record_problems(feed: DataFrame) -> DataFrame:
     """Records with ``rejected`` telling whether the value breaks the schema:
     not one JSON object, a required field absent, null or mistyped, or
     ``updated_at`` present but not an integer."""
-    v = json_object("value")
+    # Parse once into a column; every check below reads that one variant.
+    staged = feed.withColumn("__v", json_object("value"))
+    v = F.col("__v")
     required = [("id", "bigint"), ("license_plate", "string"), ("vehicle_type", "string"),
                 ("is_tracked", "boolean"), ("owner_id", "bigint")]
     ok = is_json_object(v, "value")
@@ -91,7 +93,7 @@ def vehicle_record_problems(feed: DataFrame) -> DataFrame:
         ok = ok & field_has_type(v, name, t)
     u = field_type(v, "updated_at")
     ok = ok & (u.isNull() | u.isin("VOID", "BIGINT"))
-    return feed.withColumn("rejected", ~F.coalesce(ok, F.lit(False)))
+    return staged.withColumn("rejected", ~F.coalesce(ok, F.lit(False))).drop("__v")
 
 
 def vehicle_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
