@@ -35,6 +35,9 @@ def write_topic(records: DataFrame, root: str, topic: str, checkpoint: str, mode
     exactly once, or, in complete mode (where every trigger republishes the
     whole result), through ``foreachBatch`` into one folder per batch.
     """
+    if brokers:
+        # The broker assigns partitions by key hash, offsets and times itself.
+        records = records.select("key", "value")
     writer = records.writeStream.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
