@@ -47,8 +47,10 @@ class AppConfig:
     """Where the application reads and writes, and how it behaves.
 
     ``topics``, ``checkpoints`` and ``tables`` must be shared, durable
-    folders.  ``vehicles`` and ``sensors`` are the static lookups (read
-    again by every micro-batch); ``spaces`` seeds the space table.
+    folders.  ``vehicles`` and ``sensors`` are the static lookups, read
+    again by every micro-batch: a JDBC table is queried again, so each batch
+    sees the table as it is then (a Parquet table's file list is fixed when
+    its DataFrame is created).  ``spaces`` seeds the space table.
     """
 
     topics: str
