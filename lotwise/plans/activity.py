@@ -580,3 +580,40 @@ SELECT parking_lot_id, day,
        CAST(count(*) FILTER (WHERE activity_type = 'out' AND prev_type IS DISTINCT FROM 'in') AS BIGINT) AS exits_without_entry
 FROM t GROUP BY 1, 2
 """
+
+
+# --- stays by vehicle type ----------------------------------------------------------
+
+def stays_by_type(activities: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Stays per lot and vehicle type (text exact), with their mean and
+    longest duration; stays of vehicles the table does not know drop.
+
+    Stays are paired first and aggregated per vehicle and lot, so the
+    lookup joins one row per vehicle and lot, not one per stay.
+    """
+    s = stays(activities)
+    # Durations are summed as whole microseconds, so the mean is exact up to
+    # its final division, whatever order the partial sums arrive in.
+    micros = F.unix_micros("left_at") - F.unix_micros("entered_at")
+    per_vehicle = s.groupBy("vehicle_id", "parking_lot_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(micros).alias("total"),
+        F.max("duration_seconds").alias("longest"))
+    typed = typed_activity(per_vehicle, vehicles)
+    return (typed.groupBy("parking_lot_id", "vehicle_type")
+            .agg(F.sum("n").cast("long").alias("stays"),
+                 (F.sum("total") / F.sum("n") / F.lit(1_000_000.0)).alias("mean_duration_seconds"),
+                 F.max("longest").alias("max_duration_seconds")))
+
+
+def lot_stay_by_vehicle_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stays per lot and vehicle type, with mean and longest duration: do trucks occupy a lot longer than cars?"""
+    return stays_by_type(_activities(spark, base_dir), _vehicles(spark, base_dir, "id", "vehicle_type"))
+
+
+LOT_STAY_BY_VEHICLE_TYPE_SQL = f"""
+SELECT s.parking_lot_id, v.vehicle_type, CAST(count(*) AS BIGINT) AS stays,
+       CAST(sum(epoch_us(s.left_at) - epoch_us(s.entered_at)) AS DOUBLE) / count(*) / 1000000.0 AS mean_duration_seconds,
+       max(s.duration_seconds) AS max_duration_seconds
+FROM ({PARKING_STAY_DURATIONS_SQL}) s JOIN vehicle_registry v ON s.vehicle_id = v.id
+GROUP BY 1, 2
+"""

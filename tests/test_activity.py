@@ -23,6 +23,7 @@ CASES = [
     (A.parking_stay_durations, A.PARKING_STAY_DURATIONS_SQL),
     (A.activity_double_scans, A.ACTIVITY_DOUBLE_SCANS_SQL),
     (A.lot_unpaired_visits, A.LOT_UNPAIRED_VISITS_SQL),
+    (A.lot_stay_by_vehicle_type, A.LOT_STAY_BY_VEHICLE_TYPE_SQL),
 ]
 
 
