@@ -273,3 +273,25 @@ def test_quarantine_split(spark, small):
     assert spark_rows(bad.select("partition", "offset")) == spark_rows(
         V.vehicle_feed_quarantine(spark, small).select("partition", "offset"))
     assert spark_rows(ok.unionByName(bad)) == spark_rows(feed)
+
+
+def test_application_ends_when_any_query_ends(spark, small):
+    root = shared_folder(spark, "fan-out")
+    topics = f"{root}/topics"
+    ST.publish_inputs(spark, small, topics, f"{root}/state").run()
+    cfg = App.AppConfig(topics=topics, checkpoints=f"{root}/ck", tables=f"{root}/tables",
+                        vehicles=read_table(spark, small, "vehicle_registry", ["id", "vehicle_type"]),
+                        sensors=read_table(spark, small, "sensor_registry"),
+                        spaces=read_table(spark, small, "parking_space"), on_reject="drop",
+                        trigger={"processingTime": "2 seconds"})
+    spark.streams.resetTerminated()
+    queries = App.start_all(spark, cfg)
+    try:
+        assert len(queries) == 8  # no raw message source, so no router
+        assert all(q.isActive for q in queries)
+        queries[0].stop()
+        assert spark.streams.awaitAnyTermination(120) is True
+    finally:
+        for q in queries:
+            q.stop()
+        spark.streams.resetTerminated()
