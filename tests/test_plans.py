@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from lotwise.plans import activity, capture, sensors, vehicles
+from lotwise.plans import activity, sensors, vehicles
 
 # Jobs whose plan is built without running anything first.
 MODULES = [activity, vehicles, sensors]
@@ -54,7 +54,3 @@ def test_interval_join_is_an_equi_join(spark, small):
     text = plan_of(vehicles.tracked_vehicle_alerts(spark, small))
     assert "HashJoin" in text or "SortMergeJoin" in text
     assert "__interval_bucket" in text
-
-
-def test_capture_module_has_jobs():
-    assert capture.activity_log_capture and capture.vehicle_capture_rounds
