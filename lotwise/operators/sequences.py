@@ -87,3 +87,24 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     out = inside.join(F.broadcast(prior), _B, "left")
     return (out.withColumn(name, F.greatest("__in_block", "__before_block"))
             .drop(_B, "__in_block", "__before_block"))
+
+
+def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+                name: str) -> DataFrame:
+    """Add ``name``: the row's position (from 1) within its key in ``order``.
+
+    Rows are numbered inside each (key, bucket); the number of rows in the
+    key's earlier buckets comes from a table with one row per key and
+    bucket, so no task numbers a whole key.  ``bucket`` must not decrease
+    along ``order`` within a key; keys must not be null.
+    """
+    keys = list(keys)
+    staged = df.withColumn(_B, bucket)
+    inside = staged.withColumn("__n", F.row_number().over(Window.partitionBy(*keys, _B).orderBy(*order)))
+    before = (staged.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__c"))
+              .withColumn("__before", F.coalesce(F.sum("__c").over(
+                  Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(_B).alias("__kb"), "__before"))
+    cond = [inside[k] == before[f"__k_{k}"] for k in keys] + [inside[_B] == before["__kb"]]
+    joined = inside.join(before, cond, "left")
+    return joined.select(*df.columns, (F.col("__before") + F.col("__n")).cast("int").alias(name))

@@ -17,7 +17,7 @@ from lotwise.functions.codecs import (decode_json, event_time, field_has_type, f
 from lotwise.functions.schemas import VEHICLE_VERSION
 from lotwise.operators.joins import interval_join
 from lotwise.operators.latest import fold_hashes, latest_per_key
-from lotwise.operators.sequences import with_neighbour
+from lotwise.operators.sequences import row_numbers, with_neighbour
 from lotwise.session import use_utc
 from lotwise.sources.tables import ACTIVITY_LOG, VEHICLE_FEED, VEHICLE_REGISTRY, read_table
 from lotwise.sources.topics import partition_positions, replay
@@ -376,3 +376,30 @@ FROM activity_log a
 WHERE a.vehicle_id IN (SELECT id FROM vehicle_registry WHERE is_tracked)
   AND a.id NOT IN (SELECT activity_log_id FROM ({TRACKED_VEHICLE_ALERTS_SQL}))
 """
+
+
+def daily_routes(activities: DataFrame, tracked: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each tracked vehicle's activity per UTC day as numbered steps (by
+    time, then id), giving the order of lots it visited."""
+    acts = activities.join(tracked, "vehicle_id", "left_semi").withColumn("day", F.to_date("timestamp"))
+    bucket = F.floor(F.unix_seconds("timestamp") / F.lit(bucket_seconds))
+    ranked = row_numbers(acts, ["vehicle_id", "day"], [F.col("timestamp"), F.col("id")], bucket, "step")
+    return ranked.select("vehicle_id", "day", "step", "parking_lot_id", "activity_type", "timestamp",
+                         F.col("id").alias("activity_log_id"))
+
+
+def tracked_vehicle_daily_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ordered lots each watched vehicle visited per day, one row per activity."""
+    use_utc(spark)
+    tracked = (read_table(spark, base_dir, VEHICLE_REGISTRY, ["id", "is_tracked"])
+               .where("is_tracked = true").select(F.col("id").alias("vehicle_id")))
+    return daily_routes(read_table(spark, base_dir, ACTIVITY_LOG), tracked)
+
+
+TRACKED_VEHICLE_DAILY_ROUTE_SQL = """
+SELECT a.vehicle_id, CAST(a.timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(row_number() OVER (PARTITION BY a.vehicle_id, CAST(a.timestamp AT TIME ZONE 'UTC' AS DATE)
+                               ORDER BY a.timestamp, a.id) AS INTEGER) AS step,
+       a.parking_lot_id, a.activity_type, a.timestamp AT TIME ZONE 'UTC' AS timestamp, a.id AS activity_log_id
+FROM activity_log a WHERE a.vehicle_id IN (SELECT id FROM vehicle_registry WHERE is_tracked)
+"""

@@ -64,3 +64,19 @@ def test_running_max_matches_prefix_max(spark, values, block):
         expected[i] = best
         best = t if best is None else max(best, t)
     assert got == expected
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(keys, times), min_size=1, max_size=40),
+       bucket=st.sampled_from([60, 3600, 86_400]))
+def test_row_numbers_match_sorted_positions(spark, rows, bucket):
+    from lotwise.operators.sequences import row_numbers
+    data = [(i, k, BASE + dt.timedelta(seconds=t)) for i, (k, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, k int, t timestamp")
+    b = F.floor(F.unix_seconds("t") / F.lit(bucket))
+    got = {r.id: r.pos for r in row_numbers(df, ["k"], [F.col("t"), F.col("id")], b, "pos").collect()}
+    expected = {}
+    for k in {r[1] for r in data}:
+        for pos, r in enumerate(sorted((r for r in data if r[1] == k), key=lambda r: (r[2], r[0])), start=1):
+            expected[r[0]] = pos
+    assert got == expected

@@ -17,6 +17,7 @@ CASES = [
     (V.tracked_vehicle_alerts, V.TRACKED_VEHICLE_ALERTS_SQL),
     (V.tracked_alerts_by_lot_daily, V.TRACKED_ALERTS_BY_LOT_DAILY_SQL),
     (V.missed_tracked_activities, V.MISSED_TRACKED_ACTIVITIES_SQL),
+    (V.tracked_vehicle_daily_route, V.TRACKED_VEHICLE_DAILY_ROUTE_SQL),
 ]
 
 
