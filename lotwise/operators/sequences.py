@@ -108,3 +108,29 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buc
     cond = [inside[k] == before[f"__k_{k}"] for k in keys] + [inside[_B] == before["__kb"]]
     joined = inside.join(before, cond, "left")
     return joined.select(*df.columns, (F.col("__before") + F.col("__n")).cast("int").alias(name))
+
+
+def ranks(df: DataFrame, order_col: str, name: str, rows_per_block: int = 1_000_000) -> DataFrame:
+    """Add ``name``: the position (from 1) of each row by ``order_col``, a
+    unique integer, over the whole table.
+
+    The column's range is cut into blocks as in ``running_max_before``; rows
+    are numbered inside each block and offset by the row counts of earlier
+    blocks, from a table with one row per block (broadcast, size bounded by
+    the block count).
+    """
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                   F.count(F.lit(1)).alias("n")).first()
+    if stats["n"] == 0:
+        return df.withColumn(name, F.lit(None).cast("long"))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, min(stats["n"], max(-(-stats["n"] // rows_per_block), 2 * cores)))
+    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // blocks))
+    staged = df.withColumn(_B, F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)))
+    before = (staged.groupBy(_B).agg(F.count(F.lit(1)).alias("__c"))
+              .withColumn("__before", F.coalesce(F.sum("__c").over(
+                  Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .drop("__c"))
+    inside = staged.withColumn("__n", F.row_number().over(Window.partitionBy(_B).orderBy(order_col)))
+    out = inside.join(F.broadcast(before), _B, "left")
+    return out.withColumn(name, (F.col("__before") + F.col("__n")).cast("long")).drop(_B, "__n", "__before")

@@ -80,3 +80,13 @@ def test_row_numbers_match_sorted_positions(spark, rows, bucket):
         for pos, r in enumerate(sorted((r for r in data if r[1] == k), key=lambda r: (r[2], r[0])), start=1):
             expected[r[0]] = pos
     assert got == expected
+
+
+@SETTINGS
+@given(ids=st.sets(st.integers(min_value=-10**12, max_value=10**12), min_size=1, max_size=40),
+       block=st.integers(min_value=1, max_value=10))
+def test_ranks_match_sorted_order(spark, ids, block):
+    from lotwise.operators.sequences import ranks
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = {r.id: r.pos for r in ranks(df, "id", "pos", rows_per_block=block).collect()}
+    assert got == {i: p for p, i in enumerate(sorted(ids), start=1)}
