@@ -52,7 +52,8 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
 
 
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
-          "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+          "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
+          "array<double>": pa.list_(pa.float64())}
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
