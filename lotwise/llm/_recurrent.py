@@ -162,23 +162,28 @@ def gradients(p: dict[str, np.ndarray], words: np.ndarray, f, labels: np.ndarray
     return loss, g
 
 
-def train(windows: list[list[str]], labels: np.ndarray, epochs: int = 5, batch: int = 256, rate: float = 0.01,
-          seed: int = 0) -> dict[str, np.ndarray]:
-    """Fit the network to windows of ``WINDOW`` words by stochastic gradients (Adam)."""
+def train(windows: list[list[str]], labels: np.ndarray, steps: int = 450, batch: int = 256, rate: float = 0.01,
+          unknown: float = 0.5, decay: float = 1e-4, seed: int = 0) -> dict[str, np.ndarray]:
+    """Fit the network to windows of ``WINDOW`` words by stochastic gradients (Adam).
+
+    In each step a share ``unknown`` of the words counts as never seen before, so
+    that the network also learns from their characters.
+    """
     p, random = new_parameters(seed), np.random.default_rng(seed)
-    first, second, step = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
-    steps = epochs * -(-len(windows) // batch)
-    for _ in range(epochs):
-        order = random.permutation(len(windows))
-        for at in range(0, len(order), batch):
-            part = order[at:at + batch]
-            numbers: dict[str, int] = {}
-            rows = np.array([[numbers.setdefault(w, len(numbers)) for w in windows[i]] for i in part])
-            _, grad = gradients(p, rows, features(list(numbers)), labels[part])
-            step += 1
-            now = rate * (1 - step / (steps + 1))
-            for k, g in grad.items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                p[k] -= now * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
+    first, second = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}
+    order = np.concatenate([random.permutation(len(windows)) for _ in range(-(-steps * batch // len(windows)))])
+    for step in range(1, steps + 1):
+        part = order[(step - 1) * batch:step * batch]
+        numbers: dict[str, int] = {}
+        rows = np.array([[numbers.setdefault(w, len(numbers)) for w in windows[i]] for i in part])
+        word, grams, starts = features(list(numbers))
+        word[random.random(len(word)) < unknown] = 0
+        _, grad = gradients(p, rows, (word, grams, starts), labels[part])
+        now = rate * (1 - step / (steps + 1))
+        for k, g in grad.items():
+            if k in ("words", "grams"):
+                g += decay * p[k]
+            first[k] += 0.1 * (g - first[k])
+            second[k] += 0.01 * (g * g - second[k])
+            p[k] -= now * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
     return p

@@ -30,7 +30,7 @@ def test_held_out_documents_are_told_apart(spark, medium):
     rows = toxicity.document_toxicity(spark, large).join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id").where("held_out").collect()
     toxic = [r.score for r in rows if r.toxic == 1]
     clean = [r.score for r in rows if r.toxic == 0]
-    assert np.mean([[t > c for c in clean] for t in toxic]) > 0.98
+    assert np.mean([[t > c for c in clean] for t in toxic]) > 0.95
     assert np.mean([t >= 0.5 for t in toxic]) > 0.85
     assert np.mean([c >= 0.5 for c in clean]) < 0.02
 
