@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.common import materialize
+from lotwise.llm.common import attach, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         # Neighbours above a node move to the smallest node around it.
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "least")
+        edges = attach(both.where("v > u"), least, "u", "inner").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         # A node and its neighbours below move to the smallest of these.
         edges = materialize(edges, "links")
         least = edges.groupBy("u").agg(F.min("v").alias("m"))

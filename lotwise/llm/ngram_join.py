@@ -223,7 +223,8 @@ def similar_documents(documents: DataFrame, group_shingles: int = GROUP_SHINGLES
     firsts = sets.where("n_shingles > 0").join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     keys = firsts.select("doc_id", F.explode("bands").alias("key"))
     leads = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a != z").select("key", "a")
-    candidates = keys.join(leads, "key").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    # Joined from files, so that a key shared by very many documents can be split.
+    candidates = attach(keys, materialize(leads, "shared-keys"), "key", "inner").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     groups = connected_components(candidates)
     weighed = groups.join(classes.select(F.col("first_id").alias("node"), "n"), "node")
     blocks = weighed.groupBy("component").agg(F.sum("n").alias("n")).select(
