@@ -25,6 +25,9 @@ PERCENT = 75
 BANDS, ROWS = 60, 5
 # Shingles that one task compares at once; larger groups are split into blocks.
 GROUP_SHINGLES = 6_000_000
+# A node of the prefix tree gets children once it holds this many symbols, for tails
+# of which this many begin alike.
+FLAT_SYMBOLS, ALIKE = 1 << 16, 32
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _SETS = "doc_id long, n_shingles long, set_key binary, bands array<long>"
@@ -96,14 +99,63 @@ def _members(batches):
 
 
 class _Node:
-    """Sets that share a path; ``part`` is what this node adds to it."""
+    """Sets that share a path.  ``part`` is what this node adds to it.
 
-    __slots__ = ("part", "children", "ends", "shortest", "longest", "roots")
+    What follows the path is kept flat, tail after tail, and compared with a set in
+    one go; tails that begin alike move to a child once there are many of them.
+    """
+
+    __slots__ = ("part", "depth", "children", "flat", "ends", "sets", "sizes", "used", "count", "limit", "shortest", "longest", "roots")
 
-    def __init__(self, part, shortest, longest, roots):
-        self.part, self.shortest, self.longest, self.roots = part, shortest, longest, roots
+    def __init__(self, part: np.ndarray, depth: int):
+        self.part, self.depth, self.limit = part, depth, FLAT_SYMBOLS
         self.children: dict[int, _Node] = {}
-        self.ends: list[int] = []
+        self.shortest, self.longest, self.roots = 1 << 60, 0, set()
+        self._clear(256, 8)
+
+    def _clear(self, symbols: int, tails: int) -> None:
+        self.flat, self.used, self.count = np.empty(symbols, np.int32), 0, 0
+        self.ends, self.sets, self.sizes = (np.zeros(tails + 1, np.int64) for _ in range(3))
+
+    def keep(self, tail: np.ndarray, i: int, size: int) -> None:
+        end = self.used + len(tail)
+        if end > len(self.flat):
+            self.flat = np.concatenate((self.flat[:self.used], np.empty(end, np.int32)))
+        if self.count + 1 == len(self.ends):
+            self.ends, self.sets, self.sizes = (np.concatenate((x, np.zeros(len(x), np.int64))) for x in (self.ends, self.sets, self.sizes))
+        self.flat[self.used:end] = tail
+        self.sets[self.count], self.sizes[self.count] = i, size
+        self.used, self.count = end, self.count + 1
+        self.ends[self.count] = end
+
+    def tails(self):
+        for k in range(self.count):
+            yield self.flat[self.ends[k]:self.ends[k + 1]], int(self.sets[k]), int(self.sizes[k])
+
+    def spread(self, root) -> None:
+        """Move tails that begin alike to children."""
+        alike: dict[int, list] = {}
+        for tail in self.tails():
+            alike.setdefault(int(tail[0][0]) if len(tail[0]) else -1, []).append(tail)
+        self._clear(self.used, self.count)
+        for first, tails in alike.items():
+            if first < 0 or first in self.children or len(tails) < ALIKE:
+                for tail in tails:
+                    self.keep(*tail)
+                continue
+            shared = min(len(t) for t, _, _ in tails)
+            for t, _, _ in tails:
+                differ = np.flatnonzero(t[:shared] != tails[0][0][:shared])
+                shared = int(differ[0]) if len(differ) else shared
+            child = self.children[first] = _Node(tails[0][0][:shared].copy(), self.depth + shared)
+            for t, i, size in tails:
+                child.keep(t[shared:], i, size)
+                child.note(size, root(i))
+        self.limit = max(self.limit, 2 * self.used)
+
+    def note(self, size: int, root: int) -> None:
+        self.shortest, self.longest = min(self.shortest, size), max(self.longest, size)
+        self.roots.add(root)
 
 
 class PrefixTree:
@@ -112,10 +164,9 @@ class PrefixTree:
 
     def __init__(self, n_symbols: int, percent: int = PERCENT):
         self.percent = percent
-        self.top = _Node(np.empty(0, np.int64), 1 << 60, 0, set())
+        self.top = _Node(np.empty(0, np.int32), 0)
         self.held = np.zeros(n_symbols, bool)
         self.owner: list[int] = []
-        self.sizes: list[int] = []
         self.links: list[tuple[int, int]] = []
 
     def root(self, i: int) -> int:
@@ -123,66 +174,50 @@ class PrefixTree:
             self.owner[i] = i = self.owner[self.owner[i]]
         return i
 
-    def _reachable(self, overlap: int, n: int, m: int) -> bool:
+    def _reachable(self, overlap, n: int, m):
         return 100 * overlap >= self.percent * (n + m - overlap)
 
     def add(self, symbols: np.ndarray) -> None:
         """Link a set (ascending symbols) with those before it, then store it."""
         me, n = len(self.owner), len(symbols)
         self.owner.append(me)
-        self.sizes.append(n)
         self.held[symbols] = True
-        stack = [(self.top, 0, 0)]  # node, overlap and depth above it
+        stack = [(self.top, 0)]  # node and overlap above it
         while stack:
-            node, overlap, depth = stack.pop()
-            mine = self.root(me)
-            if len(node.roots) > 1:
-                node.roots = set(map(self.root, node.roots))
-            if len(node.roots) == 1 and self.root(next(iter(node.roots))) == mine:
+            node, overlap = stack.pop()
+            node.roots = set(map(self.root, node.roots))
+            if node.roots == {self.root(me)}:
                 continue
-            part = node.part
-            if len(part):
-                overlap += int(np.count_nonzero(self.held[part]))
-                depth += len(part)
-                left = n - int(np.searchsorted(symbols, part[-1], side="right"))
+            if len(node.part):
+                overlap += int(np.count_nonzero(self.held[node.part]))
+                left = n - int(symbols.searchsorted(node.part[-1], side="right"))
                 # The best set below shares all that is left on the shorter side.
-                most = overlap + min(left, node.longest - depth)
-                if not self._reachable(most, n, max(node.shortest, depth + most - overlap)):
+                most = overlap + min(left, node.longest - node.depth)
+                if not self._reachable(most, n, max(node.shortest, node.depth + most - overlap)):
                     continue
-            for other in node.ends:
-                if self.root(other) != self.root(me) and self._reachable(overlap, n, self.sizes[other]):
-                    self.owner[self.root(me)] = self.root(other)
-                    self.links.append((other, me))
-            following = int(symbols[depth]) if depth < n else -1
-            stack.extend((child, overlap, depth) for first, child in node.children.items() if first != following)
-            if following in node.children:
-                stack.append((node.children[following], overlap, depth))  # likeliest, so searched first
+            if node.count:
+                sums = np.zeros(node.used + 1, np.int64)
+                np.cumsum(self.held[node.flat[:node.used]], out=sums[1:])
+                overlaps = overlap + np.diff(sums[node.ends[:node.count + 1]])
+                for other in node.sets[:node.count][self._reachable(overlaps, n, node.sizes[:node.count])].tolist():
+                    if self.root(other) != self.root(me):
+                        self.owner[self.root(me)] = self.root(other)
+                        self.links.append((other, me))
+            stack.extend((child, overlap) for child in node.children.values())
         self.held[symbols] = False
         self._store(symbols, me)
 
     def _store(self, symbols: np.ndarray, me: int) -> None:
-        node, depth, n = self.top, 0, len(symbols)
+        node, n = self.top, len(symbols)
         while True:
-            node.shortest, node.longest = min(node.shortest, n), max(node.longest, n)
-            node.roots.add(self.root(me))
-            if depth == n:
-                node.ends.append(me)
-                return
-            child = node.children.get(int(symbols[depth]))
-            if child is None:
-                new = _Node(symbols[depth:], n, n, {self.root(me)})
-                new.ends.append(me)
-                node.children[int(symbols[depth])] = new
-                return
-            rest = symbols[depth:depth + len(child.part)]
-            same = child.part[:len(rest)] == rest
-            shared = len(rest) if same.all() else int(np.argmin(same))
-            if shared < len(child.part):  # split the node where the paths part
-                upper = _Node(child.part[:shared], child.shortest, child.longest, set(child.roots))
-                child.part = child.part[shared:]
-                upper.children[int(child.part[0])] = child
-                node.children[int(symbols[depth])] = child = upper
-            node, depth = child, depth + shared
+            node.note(n, self.root(me))
+            child = node.children.get(int(symbols[node.depth])) if node.depth < n else None
+            if child is None or not np.array_equal(symbols[node.depth:child.depth], child.part):
+                break
+            node = child
+        node.keep(symbols[node.depth:], me, n)
+        if node.used > node.limit:
+            node.spread(self.root)
 
 
 def connect(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:

@@ -42,7 +42,10 @@ def test_components(spark):
     assert {r.node: r.component for r in rows} == expected and len(rows) == len(expected)
 
 
-def test_prefix_tree_equals_all_comparisons():
+@pytest.mark.parametrize("flat, alike", [(1 << 16, 32), (40, 2)])
+def test_prefix_tree_equals_all_comparisons(monkeypatch, flat, alike):
+    monkeypatch.setattr(ngram_join, "FLAT_SYMBOLS", flat)
+    monkeypatch.setattr(ngram_join, "ALIKE", alike)
     pick = np.random.default_rng(6)
     for _ in range(40):
         base = pick.choice(60, 24, replace=False)
