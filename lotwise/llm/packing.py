@@ -11,8 +11,10 @@ lengths.  What remains is packed best-fit, longest first.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +24,7 @@ from lotwise.llm.common import attach, batch_of, materialize, slices, table
 
 CAPACITY = 2048
 SEPARATOR = 0
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 250_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 _PLACED = _PIECES + ", sequence_id long, offset long"
 
@@ -106,32 +108,80 @@ def _slots(patterns: Iterable[Pattern]) -> dict[int, np.ndarray]:
     return {length: np.array(rows, np.int64).T for length, rows in slots.items()}
 
 
-def _tokenized(tokenizer_path: str, capacity: int, keep_ids: bool):
-    """Pieces of each document.  White space only separates words for these
-    tokenizers, so each distinct word is tokenized once and remembered."""
+class WordTokenizer:
+    """Token ids of texts, little-endian, word by word.
 
-    def run(batches):
+    White space only separates words for these tokenizers and case is ignored, so
+    each distinct word is tokenized once.  The first ``_CACHED_WORDS`` words, among them
+    all frequent ones, are remembered for good, others for one call.
+    """
+
+    _FOLD = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 10 else c for c in range(256))
+    # Lower-case letters, ASCII or not, then ASCII marks without apostrophes.
+    _MARKED = re.compile(rb"((?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+)([!-&(-/:-;=?@\[-`{}~]+)").fullmatch
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        known: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        words = [(text or "").encode() for text in texts]
+        # Texts that may name a special token keep their case.
+        words = [(data.replace(b"\n", b" ") if b"<|" in data else data.translate(self._FOLD)).split(b" ") for data in words]
+        new = set().union(*words).difference(self.known)
+        self._learn(new)
+        out = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if len(self.known) > _CACHED_WORDS:
+            for word in new.intersection(self.known):
+                del self.known[word]
+        return out
+
+    def _learn(self, new: set[bytes]) -> None:
+        # Marks after a word are a token of their own, or several, whatever the word.
+        marked = {w: m.groups() for w in new if (m := self._MARKED(w))}
+        bare = set(chain(new.difference(marked), *marked.values())).difference(self.known)
+        texts = [w.decode() for w in bare]
+        plain = [t for t in texts if t.isalpha()]
+        for at in range(0, len(plain), 2000):
+            part = plain[at:at + 2000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.word_ends[ids]) + 1)).tolist()
+            if len(ends) != len(part):
+                self._learn_each(part)
+                continue
+            data = ids.tobytes()
+            for text, start, end in zip(part, [0, *ends], ends):
+                self.known[text.encode()] = data[start:end]
+        self._learn_each([t for t in texts if not t.isalpha()])
+        for word, (letters, marks) in marked.items():
+            self.known[word] = self.known[letters] + self.known[marks]
+        if len(self.known) > _CACHED_WORDS:
+            new |= bare  # forgotten again with the words they are part of
+
+    def _learn_each(self, texts: list[str]) -> None:
+        for text, encoded in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[text.encode()] = np.array(encoded.ids, "<u4").tobytes()
+
+
+def _tokenized(tokenizer_path: str, capacity: int, keep_ids: bool):
+    """Pieces of each document."""
+
+    def run(batches):
+        tokenizer, end = WordTokenizer(tokenizer_path), SEPARATOR.to_bytes(4, "little")
         for rows in slices(batches):
-            texts = [(text or "").replace("\n", " ").split(" ") for text in rows["text"]]
-            new = list(set().union(*texts).difference(known))
-            for at in range(0, len(new), 20_000):
-                part = new[at:at + 20_000]
-                for word, encoded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(encoded.ids, "<u4").tobytes()
-            out, end = [], SEPARATOR.to_bytes(4, "little")
-            for doc_id, words in zip(rows["doc_id"], texts):
-                ids = b"".join(map(known.__getitem__, words)) + end
+            out = []
+            for doc_id, ids in zip(rows["doc_id"], tokenizer(rows["text"])):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     out.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
             yield batch_of(out, _PIECES)
-            if len(known) > _CACHED_WORDS:
-                known.clear()
 
     return run
 

@@ -19,7 +19,7 @@ from lotwise.llm.common import batch_of, materialize, slices, table
 # Labelled documents of each class to learn from, and windows taken from each.
 SAMPLE_PER_CLASS = 3000
 WINDOWS_PER_DOCUMENT = 12
-_KNOWN_WORDS = 150_000
+_KNOWN_WORDS = 80_000
 _WINDOWS_AT_ONCE = 1024
 _TRIM = ".,;:!?\"'()[]{}"
 

@@ -4,6 +4,8 @@ import zlib
 from itertools import groupby
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 from lotwise.llm import packing
@@ -53,10 +55,21 @@ def test_plan_against_every_arrangement():
     assert extra <= 3
 
 
+@pytest.mark.parametrize("cached", [packing._CACHED_WORDS, 10])
+def test_words_are_tokenized_as_in_their_texts(odd, monkeypatch, cached):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", cached)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = pq.read_table(f"{odd}/documents.parquet", columns=["text"])["text"].to_pylist()[:300]
+    by_word, tokenizer = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    for part in (texts[:100], texts[100:200], texts[200:], texts[:100]):
+        expected = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in part]
+        assert by_word(part) == expected
+
+
 def test_pieces_round_trip(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").union(spark.createDataFrame(
-        [(-1, None), (-2, ""), (-3, " It's\t\x1cÉ́ x1 <|endoftext|>y\n\nİ ΑΣ Σ́ "), (-4, "ab " * 5000)], "doc_id long, text string"))
+        [(-1, None), (-2, ""), (-3, " It's\t\x1cÉ́ x1 <|endoftext|>y\n\nİ ΑΣ Σ́ "), (-4, "ab " * 5000), (-5, "A.B, c!, «D», É. e\u0301, x-Y. <|ENDOFTEXT|> <|endoftext|> , . .. ９, Ǆ.")], "doc_id long, text string"))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     rows = packing.pack_documents(docs, path).collect()
     tokenizer, got = Tokenizer.from_file(path), {}
