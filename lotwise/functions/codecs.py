@@ -6,12 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 # Wire form of sensor times; the six fraction digits are microseconds.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# An object's text ends with its closing brace, then only whitespace.
-_OBJECT_END = "}\\s*\\z"
+# Epoch milliseconds of the years 1 to 9999.
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 # Key form of an hour window start.
 HOUR_KEY_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -28,12 +28,37 @@ def decode_bytes(c: Column | str) -> Column:
 def decode_json(c: Column | str, schema: StructType) -> Column:
     """Parse JSON text or bytes against a fixed schema.
 
-    Malformed text, including an object followed by other text, gives
-    nulls; a field of the wrong type or an absent field is null alone; extra
-    fields are ignored.
+    The text must be exactly one JSON object, else the result is null; a field
+    of the wrong type or an absent field is null alone; extra fields are
+    ignored.
     """
     text = decode_bytes(c)
-    return F.when(text.rlike(_OBJECT_END), F.from_json(text, schema))
+    # Text fields are read as variants: as strings they would take any value.
+    wrapped = StructType([StructField("v", _untyped_text(schema))])
+    parsed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), wrapped, {"allowSingleQuotes": "false"}).getField("v")
+    return F.when(parsed.isNotNull() & _in_brackets(text), _typed_text(parsed, schema))
+
+
+def _untyped_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _untyped_text(f.dataType)) for f in kind.fields])
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _typed_text(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        fields = [_typed_text(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
+
+
+def _in_brackets(text: Column) -> Column:
+    """True when the text is a list of JSON values.  The parser stops after the
+    first complete value, so text that must be one value alone has to parse
+    within brackets and as the value of a field: no other text does both."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
 
 
 def encode_json(*cols: Column | str, keep_nulls: bool = False) -> Column:
@@ -47,8 +72,10 @@ def encode_json(*cols: Column | str, keep_nulls: bool = False) -> Column:
 
 
 def event_time(millis: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp truncated to the whole second."""
-    return F.timestamp_seconds(F.floor(_col(millis) / F.lit(1000)))
+    """Epoch milliseconds to a timestamp truncated to the whole second; null
+    outside the years 1 to 9999."""
+    value = _col(millis)
+    return F.when(value.between(_FIRST_MILLIS, _LAST_MILLIS), F.timestamp_seconds(F.floor(value / F.lit(1000))))
 
 
 def truncate_to_second(ts: Column | str) -> Column:
@@ -62,8 +89,11 @@ def epoch_millis(ts: Column | str) -> Column:
 
 
 def parse_wire_time(text: Column | str, fmt: str = WIRE_TIME_FORMAT) -> Column:
-    """Wire text to a timestamp (UTC session), null when the text does not fit."""
-    return F.try_to_timestamp(_col(text), F.lit(fmt))
+    """Wire text to a timestamp (UTC session), null when the text does not fit.
+    All fraction digits of the format must be there."""
+    digits = len(fmt) - len(fmt.rstrip("S"))
+    parsed = F.try_to_timestamp(_col(text), F.lit(fmt))
+    return F.when(_col(text).rlike(f"[.][0-9]{{{digits}}}\\z"), parsed) if digits else parsed
 
 
 def format_wire_time(ts: Column | str, fmt: str = WIRE_TIME_FORMAT) -> Column:
@@ -106,27 +136,18 @@ def json_object(text: Column | str) -> Column:
 
 
 def is_json_document(text: Column | str) -> Column:
-    """True when the text parses as one JSON document.
-
-    The parser stops after the first complete value, so the text must also
-    end where a JSON value can end (a closing bracket or quote, a digit, or
-    the last letter of true, false or null), which rejects trailing text.
-    """
+    """True when the text is exactly one JSON value."""
     t = decode_bytes(text)
-    ends = t.rlike('[}\\]"0-9el]\\s*\\z')
-    return F.coalesce(json_object(t).isNotNull() & ends, F.lit(False))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    return F.coalesce(as_field & _in_brackets(t), F.lit(False))
 
 
 def is_json_object(variant: Column, text: Column | str | None = None) -> Column:
-    """True when the parsed variant is a JSON object.
-
-    The parser stops after the first complete value, so with ``text`` the
-    check also requires the text to end with the object's closing brace,
-    rejecting trailing content such as a second, glued-on fragment.
-    """
+    """True when the parsed variant is a JSON object and, if ``text`` is given,
+    nothing else is in the text."""
     ok = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
     if text is not None:
-        ok = ok & F.coalesce(decode_bytes(text).rlike(_OBJECT_END), F.lit(False))
+        ok = ok & is_json_document(text)
     return ok
 
 

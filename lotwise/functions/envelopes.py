@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from lotwise.functions.codecs import decode_json
+
 
 def envelope_schema(name: str, fields: Sequence[tuple[str, str, bool]]) -> str:
     """Schema JSON of a struct: ``fields`` are (field, type, optional)."""
@@ -56,7 +58,7 @@ def unwrap(envelope: Column | str, fields: Sequence[tuple[str, str, bool]]) -> C
     """The payload of an envelope as a typed struct (null for invalid JSON)."""
     col = F.col(envelope) if isinstance(envelope, str) else envelope
     schema = StructType([StructField("payload", payload_struct(fields))])
-    return F.from_json(col.cast("string"), schema).getField("payload")
+    return decode_json(col, schema).getField("payload")
 
 
 def payload_complete(payload: Column, fields: Sequence[tuple[str, str, bool]]) -> Column:

@@ -472,30 +472,27 @@ def forecast_hourly(activities: DataFrame, horizon_hours: int = 24, weeks: int =
     after the last observed hour.
 
     The forecast of an hour is the mean of the lot's counts at the same hour
-    of the week over the previous ``weeks`` weeks that the history covers;
+    of the week over the previous ``weeks`` weeks since the lot's first row;
     hours without rows count as zero.  Each past count is sent forward to
     the future hours it predicts (at most ``weeks`` of them), and every lot
     with history gets one row per future hour.
     """
     hour = F.date_trunc("hour", "timestamp")
-    # The first and last hour, as epoch seconds: two numbers for the driver.
-    bounds = activities.agg(F.unix_seconds(F.min(hour)).alias("f"), F.unix_seconds(F.max(hour)).alias("l")).first()
-    if bounds["l"] is None:
+    # The last hour, as epoch seconds: one number for the driver.
+    last_s = activities.agg(F.unix_seconds(F.max(hour))).first()[0]
+    if last_s is None:
         return activities.sparkSession.createDataFrame(
             [], "parking_lot_id int, window_start timestamp, forecast double, weeks_used int")
-    first_s, last_s = bounds["f"], bounds["l"]
     week = WEEK_HOURS * 3600
-    counts = (activities.groupBy("parking_lot_id", F.unix_seconds(hour).alias("h"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("h") > F.lit(last_s - weeks * week)))
-    ahead = (counts.withColumn("w", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    counts = activities.groupBy("parking_lot_id", F.unix_seconds(hour).alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    ahead = (counts.where(F.col("h") > F.lit(last_s - weeks * week)).withColumn("w", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
              .withColumn("t", F.col("h") + F.col("w") * F.lit(week))
              .where((F.col("t") > F.lit(last_s)) & (F.col("t") <= F.lit(last_s + horizon_hours * 3600)))
              .groupBy("parking_lot_id", "t").agg(F.sum("n").alias("total")))
-    lots = counts.select("parking_lot_id").distinct()
+    lots = counts.groupBy("parking_lot_id").agg(F.min("h").alias("first"))
     grid = lots.withColumn("t", F.explode(F.sequence(F.lit(last_s + 3600),
                                                      F.lit(last_s + horizon_hours * 3600), F.lit(3600))))
-    used = F.least(F.lit(weeks), F.floor((F.col("t") - F.lit(first_s)) / F.lit(week))).cast("int")
+    used = F.least(F.lit(weeks), F.floor((F.col("t") - F.col("first")) / F.lit(week))).cast("int")
     out = grid.join(ahead, ["parking_lot_id", "t"], "left").withColumn("weeks_used", used)
     forecast = F.when(F.col("weeks_used") > 0,
                       F.coalesce(F.col("total"), F.lit(0)) / F.col("weeks_used")).otherwise(F.lit(None))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
 import tempfile
 import uuid
 
@@ -69,22 +68,3 @@ def shared_folder(spark: SparkSession, name: str) -> str:
         root = spark.sparkContext.getCheckpointDir()
     root = root.rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-
-@contextlib.contextmanager
-def state_partitions(spark: SparkSession, per_core: int = 2):
-    """Within the block, cap shuffle partitions at ``per_core`` per core.
-
-    A stateful streaming query keeps one state store per shuffle partition
-    for its whole life, fixed at its first run; more stores than cores only
-    add per-batch overhead.  The previous setting is restored afterwards.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    cap = max(1, per_core * spark.sparkContext.defaultParallelism)
-    spark.conf.set(key, str(min(int(before), cap)))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

@@ -33,7 +33,6 @@ from lotwise.functions.schemas import TOPIC_RECORD
 from lotwise.operators.latest import apply_updates
 from lotwise.plans.activity import counts_to_hashes
 from lotwise.plans.sensors import unwrap_envelopes
-from lotwise.session import state_partitions
 from lotwise.sinks.tables import VersionedTable
 from lotwise.sinks.topics import write_topic
 from lotwise.sources.topics import read_topic, topic_path
@@ -173,18 +172,27 @@ def start_all(spark: SparkSession, cfg: AppConfig, messages: DataFrame | None =
 
 
 def run(spark: SparkSession, cfg: AppConfig, messages: DataFrame | None = None) -> None:
-    """Start the application and block until any of its queries ends."""
-    start_all(spark, cfg, messages)
-    spark.streams.awaitAnyTermination()
+    """Start the application and block until any of its queries ends; then stop
+    the others.  A query that failed raises its error."""
+    queries = start_all(spark, cfg, messages)
+    try:
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
 
 
 def run_available(spark: SparkSession, cfg: AppConfig, messages: DataFrame | None = None) -> None:
     """Process everything available once, stage by stage, then stop: the
     first run of the application over existing topics."""
     cfg.trigger = cfg.trigger or {"availableNow": True}
-    with state_partitions(spark):
-        for stage in STAGES:
-            for q in start_stage(spark, cfg, stage, messages):
-                q.awaitTermination()
-                if q.exception() is not None:
-                    raise RuntimeError(f"query {q.name} failed: {q.exception()}")
+    for stage in STAGES:
+        for q in start_stage(spark, cfg, stage, messages):
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise RuntimeError(f"query {q.name} failed: {q.exception()}")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.codecs import category_counts, encode_json, hour_key
+from lotwise.functions.codecs import category_counts, encode_json, hour_key, is_json_document
 from lotwise.functions.envelopes import SPACE_KEY_SCHEMA, SPACE_VALUE_SCHEMA, wrap
 from lotwise.functions.routing import SENSOR_RULES, route
 from lotwise.operators.aggregates import windowed
@@ -95,7 +95,7 @@ def envelope_records(raw_records: DataFrame, on_reject: str = "error") -> DataFr
     key_text = F.col("key").cast("string")
     value_text = F.col("value").cast("string")
     ident = key_text.try_cast("long")
-    valid = ident.isNotNull() & F.try_parse_json(value_text).isNotNull()
+    valid = ident.isNotNull() & is_json_document(value_text)
     key_env = wrap(F.to_json(F.struct(ident.alias("id"))), SPACE_KEY_SCHEMA)
     value_env = wrap(value_text, SPACE_VALUE_SCHEMA)
     if on_reject == "error":
