@@ -148,10 +148,11 @@ def remove_repeats(documents: DataFrame, length: int = 400, windows: tuple[int,
         runs = materialize(open_texts.mapInArrow(_ranked_runs(length, window), _RUNS), "runs")
         ranks = (runs.groupBy("prefix").agg(F.count("*").alias("n"), F.min("reach").alias("a"), F.max("reach").alias("b"))
                  .where("n > 1").select("prefix", (F.col("a") != F.col("b")).alias("mixed")))
-        alive = materialize(runs.join(ranks, "prefix").drop("prefix"), "repeated-prefixes")
-        classes = alive.groupBy("reach").agg(
-            F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
-        settled.append(alive.join(classes.where("n > 1").select("reach"), "reach").select("doc_id", "first", "last"))
+        # Joined from files, so that a prefix with very many positions can be split.
+        alive = materialize(attach(runs, materialize(ranks, "ranks"), "prefix", "inner").drop("prefix"), "repeated-prefixes")
+        classes = materialize(alive.groupBy("reach").agg(
+            F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "reaches")
+        settled.append(attach(alive, classes.where("n > 1").select("reach"), "reach", "inner").select("doc_id", "first", "last"))
         if window > 1:
             # One run stands for all that reach the same bytes.
             still_open = (classes.where("mixed").select("one.*").groupBy("doc_id")
