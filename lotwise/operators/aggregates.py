@@ -55,16 +55,11 @@ def cumulative(df: DataFrame, keys: Sequence[str], order: str, value: str, name:
     return df.withColumn(name, F.sum(value).over(w))
 
 
-def distinct_counts(df: DataFrame, keys: Sequence[Column | str], value: str, name: str) -> DataFrame:
-    """Exact number of distinct non-null ``value`` per group, in two phases.
-
-    The first aggregation reduces the rows to distinct (group, value) pairs,
-    combining map-side, so a hot group is spread over the values it holds;
-    the second counts pairs per group.  No task ever holds a whole group's
-    set of values, and the count is exact, so it meets any error allowance
-    a sketch would be given.
+def approx_distinct(value: Column | str) -> Column:
+    """Estimated number of distinct non-null values, as a double.
+
+    Each task keeps one sketch of at most 16 KB a group, and only sketches are
+    shuffled, so a hot group costs no more than any other.  Small groups are
+    counted almost exactly; the standard error of large ones is below 1%.
     """
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    pairs = df.where(F.col(value).isNotNull()).select(*key_cols, value).distinct()
-    names = [c for c in pairs.columns if c != value]
-    return pairs.groupBy(*names).agg(F.count(F.lit(1)).alias(name))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(14))).cast("double")

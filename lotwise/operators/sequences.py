@@ -134,3 +134,25 @@ def ranks(df: DataFrame, order_col: str, name: str, rows_per_block: int = 1_000_
     inside = staged.withColumn("__n", F.row_number().over(Window.partitionBy(_B).orderBy(order_col)))
     out = inside.join(F.broadcast(before), _B, "left")
     return out.withColumn(name, (F.col("__before") + F.col("__n")).cast("long")).drop(_B, "__n", "__before")
+
+
+def nth_smallest(df: DataFrame, col: str, n: int, buckets: int = 1024) -> tuple[int, int]:
+    """The ``n``-th smallest value (from 1) of an integer column that holds at
+    least ``n``, and the number of rows with smaller values.
+
+    Counts per bucket of the column's range narrow it down to one value.  Each
+    pass brings at most ``buckets`` counts to the driver and sorts nothing, so
+    clustered and repeated values cost no more than others.
+    """
+    low, high = df.agg(F.min(col), F.max(col)).first()
+    below = 0
+    while low < high:
+        width = -(-(high - low + 1) // buckets)
+        bucket = F.expr(f"(`{col}` - {low}L) div {width}L")
+        counts = df.where(F.col(col).between(low, high)).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n"))
+        for b, count in sorted(map(tuple, counts.collect())):
+            if below + count >= n:
+                low, high = low + b * width, min(high, low + (b + 1) * width - 1)
+                break
+            below += count
+    return low, below

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.codecs import (category_counts, count_equal, encode_json, hour_key,
                                       truncate_to_second)
-from lotwise.operators.aggregates import (arg_max, cumulative, distinct_counts, running_count,
+from lotwise.operators.aggregates import (approx_distinct, arg_max, cumulative, running_count,
                                           top_k, windowed)
 from lotwise.operators.joins import lookup
 from lotwise.operators.latest import fold_hashes
@@ -297,7 +297,8 @@ WHERE a.vehicle_id IS NULL OR NOT EXISTS (SELECT 1 FROM vehicle_registry v WHERE
 
 def vehicles_never_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registered vehicles without any activity row."""
-    seen = _activities(spark, base_dir, "vehicle_id").where(F.col("vehicle_id").isNotNull())
+    # Reduced to distinct vehicles first: an anti join cannot split a vehicle with many rows.
+    seen = _activities(spark, base_dir, "vehicle_id").where(F.col("vehicle_id").isNotNull()).distinct()
     vehicles = _vehicles(spark, base_dir, "id", "license_plate", "vehicle_type", "is_tracked")
     return vehicles.join(seen, vehicles["id"] == seen["vehicle_id"], "left_anti")
 
@@ -310,11 +311,11 @@ WHERE NOT EXISTS (SELECT 1 FROM activity_log a WHERE a.vehicle_id = v.id)
 
 def tracked_vehicle_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest activity (time, lot, type) of every vehicle on the watch list; null when it has none."""
-    acts = _activities(spark, base_dir).where(F.col("vehicle_id").isNotNull())
-    last = arg_max(acts, ["vehicle_id"], [F.col("timestamp"), F.col("id")],
-                   ["timestamp", "parking_lot_id", "activity_type"])
     tracked = (_vehicles(spark, base_dir, "id", "is_tracked").where("is_tracked = true")
                .select(F.col("id").alias("vehicle_id")))
+    acts = _activities(spark, base_dir).join(tracked, "vehicle_id", "left_semi")
+    last = arg_max(acts, ["vehicle_id"], [F.col("timestamp"), F.col("id")],
+                   ["timestamp", "parking_lot_id", "activity_type"])
     return (tracked.join(last, "vehicle_id", "left")
             .select("vehicle_id", F.col("timestamp").alias("last_seen"), "parking_lot_id", "activity_type"))
 
@@ -401,11 +402,9 @@ def stay_duration_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def lot_hourly_distinct_vehicles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct vehicles per lot and event-time hour (counted exactly, which meets the allowance of an estimate)."""
-    acts = _activities(spark, base_dir, "vehicle_id", "timestamp", "parking_lot_id")
-    hour = F.window("timestamp", "1 hour").start.alias("window_start")
-    out = distinct_counts(acts, ["parking_lot_id", hour], "vehicle_id", "n")
-    return out.select("parking_lot_id", "window_start", F.col("n").cast("double").alias("approx_vehicles"))
+    """Distinct vehicles per lot and event-time hour, estimated from mergeable sketches."""
+    acts = _activities(spark, base_dir, "vehicle_id", "timestamp", "parking_lot_id").where(F.col("vehicle_id").isNotNull())
+    return windowed(acts, "timestamp", [approx_distinct("vehicle_id").alias("approx_vehicles")], by=["parking_lot_id"])
 
 
 def heavy_hitters(activities: DataFrame, support: float = 0.001) -> DataFrame:
@@ -614,3 +613,20 @@ SELECT s.parking_lot_id, v.vehicle_type, CAST(count(*) AS BIGINT) AS stays,
 FROM ({PARKING_STAY_DURATIONS_SQL}) s JOIN vehicle_registry v ON s.vehicle_id = v.id
 GROUP BY 1, 2
 """
+
+
+def stay_quantiles_by_type(activities: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Number of stays per lot and vehicle type (text exact) and approximate
+    median and 95th percentile of their duration; stays of unknown vehicles drop.
+
+    Each quantile is a duration that occurs, at most 0.01% of the stays off in rank.
+    """
+    typed = typed_activity(stays(activities), vehicles)
+    q = F.percentile_approx("duration_seconds", [0.5, 0.95], 10_000)
+    return (typed.groupBy("parking_lot_id", "vehicle_type").agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))
+            .select("parking_lot_id", "vehicle_type", "stays", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
+
+
+def lot_stay_quantiles_by_vehicle_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical and long stays per lot and vehicle type: their number, median and 95th percentile."""
+    return stay_quantiles_by_type(_activities(spark, base_dir), _vehicles(spark, base_dir, "id", "vehicle_type"))

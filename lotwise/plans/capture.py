@@ -50,7 +50,9 @@ class Capture:
         capture_records(rows, self.topic).write.mode("overwrite").parquet(folder)
 
     def start_at(self, cursor) -> None:
-        """Set the cursor before the first run (None: before all rows)."""
+        """Set the cursor before the first run (None: before all rows).  The topic
+        starts empty, so that it can be read even if nothing is captured."""
+        self._write(self.table.limit(0), 0)
         self.store.save({"cursor": cursor, "poll": 0, "pending": None})
 
     def run(self, batch: int | None = None) -> dict:
@@ -141,6 +143,8 @@ def capture_rounds(spark: SparkSession, table: DataFrame, id_col: str, state_dir
     def write(rows: DataFrame, poll: int) -> None:
         rows.select(id_col).write.mode("overwrite").parquet(poll_folder(out_dir, poll))
 
+    if store.load() is None:
+        write(table.limit(0), 0)  # the output exists even if nothing is captured
     polls = 0
     if not by_change_time:
         # Finish a poll a stop interrupted, then take the bounds of all

@@ -19,12 +19,13 @@ from lotwise.functions.codecs import (decode_json, field_absent_or_null, field_h
                                       parse_wire_time)
 from lotwise.functions.envelopes import (SPACE_KEY_FIELDS, SPACE_KEY_SCHEMA, SPACE_VALUE_FIELDS,
                                          SPACE_VALUE_SCHEMA, payload_complete, unwrap, wrap)
-from lotwise.functions.routing import SENSOR_RULES, full_match, route, unrouted
+from lotwise.functions.routing import SENSOR_RULES, route, route_topic, unrouted
 from lotwise.functions.schemas import SENSOR_READING
-from lotwise.operators.aggregates import distinct_counts, windowed
+from lotwise.operators.aggregates import approx_distinct, windowed
 from lotwise.operators.latest import apply_updates, upsert
 from lotwise.operators.sequences import with_neighbour
-from lotwise.session import use_utc
+from lotwise.session import shared_folder, use_utc
+from lotwise.sinks.tables import write_split
 from lotwise.sources.tables import (PARKING_SPACE, SENSOR_FEED, SENSOR_REGISTRY, VEHICLE_REGISTRY,
                                     active_sensors as keep_active, read_table)
 
@@ -73,7 +74,7 @@ FROM sensor_feed WHERE NOT {_ROUTED} GROUP BY 1
 def sensor_gateway_daily_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device and day: messages, routed messages and malformed payloads."""
     feed = _feed(spark, base_dir)
-    routed = full_match("mqtt_topic", SENSOR_RULES[0][1])
+    routed = route_topic("mqtt_topic", SENSOR_RULES).isNotNull()
     malformed = ~is_json_object(json_object("payload"), "payload")
     return feed.groupBy("client_id", F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(routed).cast("long").alias("routed"),
@@ -134,9 +135,10 @@ def reading_problems(messages: DataFrame) -> DataFrame:
 
 
 def sensor_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Routed device messages whose payload breaks the reading schema, kept apart."""
-    checked = reading_problems(route(_feed(spark, base_dir)))
-    return checked.where("rejected").select("received_at", "client_id",
+    """Routed device messages whose payload breaks the reading schema, written apart from the accepted ones."""
+    root = shared_folder(spark, "sensor-quarantine")
+    write_split(reading_problems(route(_feed(spark, base_dir))), "rejected", f"{root}/accepted", f"{root}/rejected")
+    return spark.read.parquet(f"{root}/rejected").select("received_at", "client_id",
                                             F.col("payload").cast("string").alias("payload"))
 
 
@@ -468,11 +470,9 @@ FROM ({_TIMED_SQL}) WHERE read_at IS NOT NULL GROUP BY 1
 
 
 def hourly_distinct_spaces_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct reporting spaces per hour of reading time (counted exactly, which meets the allowance of an estimate)."""
+    """Distinct reporting spaces per hour of reading time (estimated from mergeable sketches)."""
     recs = timed_records(_records(spark, base_dir).where(F.col("parking_space_id").isNotNull()))
-    hour = F.window("read_at", "1 hour").start.alias("window_start")
-    out = distinct_counts(recs, [hour], "parking_space_id", "n")
-    return out.select("window_start", F.col("n").cast("double").alias("approx_spaces"))
+    return windowed(recs, "read_at", [approx_distinct("parking_space_id").alias("approx_spaces")])
 
 
 def occupancy_intervals(records: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
@@ -505,6 +505,26 @@ FROM n WHERE state = 'in' AND next_state = 'out'
 """
 
 
+def hourly_occupancy(intervals: DataFrame) -> DataFrame:
+    """The share of each UTC hour that a space's intervals cover.
+
+    Intervals are split at hour edges and added up in whole microseconds;
+    hours without occupied time give no row.
+    """
+    hour = F.sequence(F.date_trunc("hour", "started_at"), F.date_trunc("hour", "ended_at"), F.expr("INTERVAL 1 HOUR"))
+    parts = intervals.select("parking_space_id", "started_at", "ended_at", F.explode(hour).alias("window_start"))
+    start = F.unix_micros("window_start")
+    covered = F.least(F.unix_micros("ended_at"), start + 3_600_000_000) - F.greatest(F.unix_micros("started_at"), start)
+    return (parts.groupBy("parking_space_id", "window_start").agg(F.sum(covered).alias("covered"))
+            .where("covered > 0")
+            .select("parking_space_id", "window_start", (F.col("covered") / F.lit(3_600_000_000.0)).alias("occupied_share")))
+
+
+def space_hourly_occupancy_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each hour every parking space was occupied."""
+    return hourly_occupancy(occupancy_intervals(_records(spark, base_dir)))
+
+
 def space_unknown_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Space state records naming a vehicle the vehicle table does not know."""
     recs = _records(spark, base_dir).where(F.col("vehicle_id").isNotNull())

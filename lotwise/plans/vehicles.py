@@ -8,6 +8,7 @@ audits below work on the decoded records and the topic's own positions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from lotwise.functions.codecs import (decode_json, event_time, field_has_type, f
                                       is_json_object, json_object, truncate_to_second)
 from lotwise.functions.schemas import VEHICLE_VERSION
 from lotwise.operators.joins import interval_join
-from lotwise.operators.latest import fold_hashes, latest_per_key
+from lotwise.operators.latest import fold_hashes, latest_per_key, merge_hashes
 from lotwise.operators.sequences import row_numbers, with_neighbour
-from lotwise.session import use_utc
+from lotwise.session import shared_folder, use_utc
+from lotwise.sinks.tables import VersionedTable, write_split
 from lotwise.sources.tables import ACTIVITY_LOG, VEHICLE_FEED, VEHICLE_REGISTRY, read_table
 from lotwise.sources.topics import partition_positions, replay
 
@@ -97,9 +99,10 @@ def vehicle_record_problems(feed: DataFrame) -> DataFrame:
 
 
 def vehicle_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Vehicle change records that break the declared schema, kept apart from the rest."""
-    checked = vehicle_record_problems(_feed(spark, base_dir))
-    return checked.where("rejected").select("partition", "offset", F.col("value").cast("string").alias("value"))
+    """Vehicle change records that break the declared schema, written apart from the accepted ones."""
+    root = shared_folder(spark, "vehicle-quarantine")
+    write_split(vehicle_record_problems(_feed(spark, base_dir)), "rejected", f"{root}/accepted", f"{root}/rejected")
+    return spark.read.parquet(f"{root}/rejected").select("partition", "offset", F.col("value").cast("string").alias("value"))
 
 
 VEHICLE_FEED_QUARANTINE_SQL = """
@@ -148,9 +151,20 @@ def current_vehicles(versions: DataFrame) -> DataFrame:
                        F.timestamp_millis("updated_at").alias("updated_at"), "is_tracked", "owner_id")
 
 
+def fold_vehicle_changes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of vehicle change records into the vehicle table: the
+    last record per id in arrival order replaces the row or inserts it."""
+    new = current_vehicles(decode_versions(batch))
+    if current is None:
+        return new
+    return current.join(new.select("id"), "id", "left_anti").unionByName(new)
+
+
 def vehicle_current_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The vehicle table rebuilt from the change topic, each record upserted by id in arrival order."""
-    return current_vehicles(decode_versions(_feed(spark, base_dir)))
+    """The keyed vehicle table built from the change topic, each record upserted by id in arrival order."""
+    vehicles = VersionedTable(spark, shared_folder(spark, "vehicles"))
+    vehicles.update(fold_vehicle_changes, _feed(spark, base_dir), 0)
+    return vehicles.read()
 
 
 VEHICLE_CURRENT_FROM_FEED_SQL = f"""
@@ -230,9 +244,16 @@ def vehicle_hashes(feed: DataFrame, keyspace: str = "vehicles") -> DataFrame:
     return fold_hashes(recs, key, F.col("fields"), arrival_order(recs))
 
 
+def fold_vehicle_hashes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Write a batch of vehicle change records to the store of vehicle hashes."""
+    return merge_hashes(current, vehicle_hashes(batch))
+
+
 def vehicle_hash_cache(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One hash per vehicle, each change record overwriting the fields it carries."""
-    return vehicle_hashes(_feed(spark, base_dir))
+    """The store of one hash per vehicle, each change record overwriting the fields it carries."""
+    hashes = VersionedTable(spark, shared_folder(spark, "vehicle-hashes"))
+    hashes.update(fold_vehicle_hashes, _feed(spark, base_dir), 0)
+    return hashes.read()
 
 
 VEHICLE_HASH_CACHE_SQL = """
@@ -260,9 +281,10 @@ FROM vehicle_feed GROUP BY 1, 2
 """
 
 
-def topic_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every change record from the start, with key and value as text and whether the value is JSON."""
-    return replay(_feed(spark, base_dir))
+def topic_replay(spark: SparkSession, base_dir: str, committed: Mapping[tuple[str, int], int] | None = None) -> DataFrame:
+    """Change records from the committed offset of each (topic, partition) on, or all, with
+    key and value as text and whether the value is JSON."""
+    return replay(_feed(spark, base_dir), committed)
 
 
 TOPIC_REPLAY_SQL = """
@@ -365,8 +387,9 @@ def missed_tracked_activities(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     tracked = (read_table(spark, base_dir, VEHICLE_REGISTRY, ["id", "is_tracked"])
                .where("is_tracked = true").select(F.col("id").alias("vehicle_id")))
-    alerted = tracked_vehicle_alerts(spark, base_dir).select(F.col("activity_log_id").alias("id"))
-    return (acts.join(tracked, "vehicle_id", "left_semi").join(alerted, "id", "left_anti")
+    acts = acts.join(tracked, "vehicle_id", "left_semi")
+    alerts = tracked_alerts(activity_events(acts), decode_versions(_feed(spark, base_dir)))
+    return (acts.join(alerts.select(F.col("activity_log_id").alias("id")), "id", "left_anti")
             .select("id", "activity_type", "vehicle_id", "timestamp", "parking_lot_id"))
 
 

@@ -22,6 +22,7 @@ Topics chain the queries: a query's output topic is the next one's input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.functions.codecs import parse_wire_time
+from lotwise.functions.routing import SENSOR_RULES
 from lotwise.functions.schemas import TOPIC_RECORD
-from lotwise.operators.latest import apply_updates
+from lotwise.operators.latest import apply_updates, merge_hashes
 from lotwise.plans.activity import counts_to_hashes
 from lotwise.plans.sensors import unwrap_envelopes
 from lotwise.sinks.tables import VersionedTable
@@ -49,7 +51,8 @@ class AppConfig:
     folders.  ``vehicles`` and ``sensors`` are the static lookups, read
     again by every micro-batch: a JDBC table is queried again, so each batch
     sees the table as it is then (a Parquet table's file list is fixed when
-    its DataFrame is created).  ``spaces`` seeds the space table.
+    its DataFrame is created).  ``spaces`` seeds the space table.  ``rules``
+    say which topic a device message goes to.
     """
 
     topics: str
@@ -64,6 +67,7 @@ class AppConfig:
     trigger: dict | None = None
     max_files_per_trigger: int | None = None
     visit_counts: bool = True
+    rules: Sequence[tuple[str, str]] = tuple(SENSOR_RULES)
 
 
 def ensure_topic(spark: SparkSession, root: str, topic: str) -> None:
@@ -92,10 +96,7 @@ def fold_count_records(current: DataFrame | None, batch: DataFrame) -> DataFrame
     new = counts_to_hashes(batch.select(F.col("key").cast("string").alias("key"),
                                         F.col("value").cast("string").alias("value"), "timestamp"),
                            order=F.col("timestamp"))
-    if current is None:
-        return new
-    kept = current.join(new.select("hash_key", "field"), ["hash_key", "field"], "left_anti")
-    return kept.unionByName(new)
+    return merge_hashes(current, new)
 
 
 def _topic(spark: SparkSession, cfg: AppConfig, name: str) -> DataFrame:
@@ -124,7 +125,9 @@ def start_stage(spark: SparkSession, cfg: AppConfig, stage: str,
             ensure_topic(spark, cfg.topics, t)
         queries = []
         if messages is not None:
-            queries.append(topic_write(P.routed_messages(messages), "sensors"))
+            # Each topic of the rules has its own writer and checkpoint.
+            queries += [topic_write(P.routed_messages(messages, cfg.rules, topic), topic)
+                        for topic in dict.fromkeys(topic for topic, _ in cfg.rules)]
         acts = _topic(spark, cfg, "jdbc_activity_logs")
         vehs = _topic(spark, cfg, "jdbc_vehicles")
         queries.append(topic_write(P.alert_records(acts, vehs), "tracked_vehicles"))

@@ -16,7 +16,7 @@ from lotwise.operators.joins import lookup
 from lotwise.plans.activity import VEHICLE_TYPES
 from lotwise.plans.capture import activity_records_to_rows
 from lotwise.plans.sensors import decode_readings
-from lotwise.plans.vehicles import current_vehicles, decode_versions, tracked_alerts
+from lotwise.plans.vehicles import decode_versions, tracked_alerts
 from lotwise.sinks.topics import stream_records
 from lotwise.sources.tables import active_sensors
 
@@ -67,11 +67,11 @@ def visit_count_records(activity_records: DataFrame) -> DataFrame:
                           "parking_lot_agg")
 
 
-def routed_messages(messages: DataFrame, rules=SENSOR_RULES) -> DataFrame:
-    """Device messages routed by topic rule, as records timed by receipt."""
-    return stream_records(route(messages, "mqtt_topic", rules).select(
+def routed_messages(messages: DataFrame, rules=SENSOR_RULES, topic: str = "sensors") -> DataFrame:
+    """Device messages that the rules send to ``topic``, as records timed by receipt."""
+    return stream_records(route(messages, "mqtt_topic", rules).where(F.col("topic") == topic).select(
         F.lit(None).cast("string").alias("key"), F.col("payload").alias("value"), "received_at"),
-        "sensors", key=None, time_col="received_at")
+        topic, key=None, time_col="received_at")
 
 
 def space_state_records(sensor_records: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -116,14 +116,5 @@ def envelope_rejects(raw_records: DataFrame) -> DataFrame:
     """Raw state records that cannot be wrapped (key not an integer, value
     not JSON), kept apart instead of failing the envelope query."""
     key_text = F.col("key").cast("string")
-    valid = key_text.try_cast("long").isNotNull() & F.try_parse_json(F.col("value").cast("string")).isNotNull()
-    return raw_records.where(~valid)
-
-
-def fold_vehicle_changes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of vehicle change records into the vehicle table: the
-    last record per id in arrival order replaces the row or inserts it."""
-    new = current_vehicles(decode_versions(batch))
-    if current is None:
-        return new
-    return current.join(new.select("id"), "id", "left_anti").unionByName(new)
+    valid = key_text.try_cast("long").isNotNull() & is_json_document(F.col("value").cast("string"))
+    return raw_records.where(~F.coalesce(valid, F.lit(False)))

@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.plans import activity as A
+from lotwise.operators.sequences import nth_smallest
 from lotwise.plans import capture as C
 from lotwise.session import shared_folder
 from lotwise.sources.tables import read_table
@@ -92,3 +95,28 @@ def test_change_capture_respects_safety_lag(spark):
     assert written == {1: [1]}
     poll_changes(df, "id", store, lambda rows, poll: written.update({poll: sorted(r.id for r in rows.collect())}))
     assert written == {1: [1], 2: [2]}
+
+
+def test_nothing_to_capture_gives_empty_results(spark, small):
+    last = read_table(spark, small, "activity_log").agg(F.max("id")).first()[0]
+    assert C.activity_log_capture(spark, small, cursor=last).collect() == []
+    assert C.vehicle_change_capture(spark, small, cursor=(4_000_000_000_000_000, 0)).collect() == []
+    for by_time in (False, True):
+        root = shared_folder(spark, "empty-rounds")
+        table = read_table(spark, small, "vehicle_registry").limit(0)
+        assert C.capture_rounds(spark, table, "id", f"{root}/s", f"{root}/o", 10, by_change_time=by_time).collect() == []
+
+
+@pytest.mark.parametrize("values", [[5], [3, 3, 3, 3], [1, 2, 2, 9_000_000_000_000, 9_000_000_000_001, -7, 2]])
+def test_nth_smallest_with_clusters_and_ties(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for n, value in enumerate(sorted(values), 1):
+        assert nth_smallest(df, "v", n, buckets=4) == (value, sum(v < value for v in values))
+
+
+def test_change_polls_split_rows_changed_at_once(spark):
+    rows = [(i, dt.datetime(2026, 1, 1 + (i > 7)), None) for i in range(1, 11)]
+    table = spark.createDataFrame(rows, "id long, created_at timestamp, updated_at timestamp")
+    root = shared_folder(spark, "ties")
+    got = C.capture_rounds(spark, table, "id", f"{root}/s", f"{root}/o", 3, by_change_time=True)
+    assert sorted(map(tuple, got.collect())) == [(i, -(-i // 3)) for i in range(1, 11)]

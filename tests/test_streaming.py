@@ -247,11 +247,11 @@ def test_vehicle_table_from_stream_in_two_runs(spark, small):
     for i, part in enumerate([feed.where(F.col("timestamp") <= cut), feed.where(F.col("timestamp") > cut)]):
         part.write.mode("overwrite").parquet(f"{folder}/part={i}")
         q = (read_topic(spark, root, "feed").writeStream.option("checkpointLocation", f"{root}/ck")
-             .trigger(availableNow=True).foreachBatch(table.sink(P.fold_vehicle_changes)).start())
+             .trigger(availableNow=True).foreachBatch(table.sink(V.fold_vehicle_changes)).start())
         q.awaitTermination()
     assert spark_rows(table.read()) == spark_rows(V.vehicle_current_from_feed(spark, small))
     # Replaying the whole feed into the final table changes nothing.
-    assert spark_rows(P.fold_vehicle_changes(table.read(), feed)) == spark_rows(table.read())
+    assert spark_rows(V.fold_vehicle_changes(table.read(), feed)) == spark_rows(table.read())
 
 
 def test_hash_store_and_latest_states_replay(spark, small):
@@ -295,3 +295,25 @@ def test_application_ends_when_any_query_ends(spark, small):
         for q in queries:
             q.stop()
         spark.streams.resetTerminated()
+
+
+def test_each_message_reaches_the_topic_its_rule_names(spark):
+    rows = [("sensors", b"a"), ("gate/7", b"b"), ("other", b"c")]
+    messages = spark.createDataFrame(rows, "mqtt_topic string, payload binary").withColumn("received_at", F.current_timestamp())
+    rules = [("sensors", "sensors*"), ("gates", "gate/.*"), ("sensors", "gate/7")]
+    got = {t: [bytes(r.value) for r in P.routed_messages(messages, rules, t).where(F.col("topic") == t).collect()]
+           for t in ("sensors", "gates")}
+    assert got == {"sensors": [b"a"], "gates": [b"b"]}
+
+
+def test_replay_from_committed_offsets(spark, small):
+    every = V.topic_replay(spark, small).select("topic", "partition", "offset").collect()
+    middle = sorted(r.offset for r in every if r.partition == 1)[5]
+    got = V.topic_replay(spark, small, {(every[0].topic, 1): middle}).select("topic", "partition", "offset").collect()
+    assert sorted(got) == sorted(r for r in every if r.partition != 1 or r.offset >= middle)
+
+
+def test_vehicle_hashes_replay_changes_nothing(spark, small):
+    feed = read_table(spark, small, "vehicle_feed")
+    store = V.vehicle_hash_cache(spark, small)
+    assert spark_rows(V.fold_vehicle_hashes(store, feed)) == spark_rows(store)
