@@ -5,13 +5,16 @@ block of text, with the number of tags seen since the line before.  The ratio
 of text to tags, smoothed over neighbouring lines, is high in running text and
 low in menus and notices.  Lines above a threshold select the page's content
 region: the closest section that holds most of them.  Parts of that region
-whose markup names them as navigation, forms, comments and the like are left out.
+whose markup names them as navigation, forms, comments and the like are left out,
+unless they hold the article or most of the page's dense text: then the name tells of
+the page's layout, as in ``has-sidebar``.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -25,7 +28,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre section select summary
 table tbody td tfoot th thead tr ul""".split())
 # Elements whose text is never shown as content.
-HIDDEN = frozenset("""head title script style noscript template svg math iframe object canvas audio video nav footer aside form
+HIDDEN = frozenset("""head title script style noscript template svg math iframe object canvas audio video nav footer aside
 button select textarea dialog menu""".split())
 # Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,10 +36,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
 REGIONS = frozenset("article main section div body table td".split())
-# Words in class, id or role that name a part that isn't content.
-NOT_CONTENT = re.compile(r"""(?ix)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|
+# Words in class, id or role that suggest a part that isn't content.
+NOT_CONTENT = re.compile(r"""(?ix)(?<![^\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|
     nav\w*|newsletter|notice|popup|modal|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|
-    complementary|contentinfo|search|alert)(?:$|[\s_-])""")
+    complementary|contentinfo|search|alert)(?![^\s_-])""")
+# Of these, words for parts that may be longer than the article they come with.
+LONG_EXTRAS = re.compile(r"(?i)(?:comments?|disqus|repl(?:y|ies)|cookies?|consent)\Z")
+# Words that page builders also give to the blocks that hold the text itself.
+LAYOUT = re.compile(r"(?i)(?:^<form.*|sidebar|widget)\Z")
 _SPACE = re.compile(r"\s+")
 
 
@@ -46,6 +53,15 @@ class Line:
     tags: int
     region: tuple[int, ...]  # the open regions, outermost first
     hidden: bool
+    doubted: tuple[int, ...]  # the open elements that may not be content, outermost first
+
+
+def telling_names(marks: str) -> dict[str, bool]:
+    """The names in ``marks`` up to each word that suggests other things than
+    content: ``x-widget-nav-bar`` gives ``x-widget`` and ``x-widget-nav``."""
+    if not marks or not NOT_CONTENT.search(marks):
+        return {}
+    return {mark[:m.end()].lower(): True for mark in marks.split() for m in NOT_CONTENT.finditer(mark)}
 
 
 class LineReader(HTMLParser):
@@ -54,16 +70,21 @@ class LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, region number or 0
+        # Tag, hidden, region number or 0, and the doubted elements it is in or is.
+        self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []
         self.parts: list[str] = []
         self.tags = self.regions = 0
         self.articles: set[int] = set()
+        # For each doubted element its telling names, and whether no element inside it has the same one.
+        self.names: list[dict[str, bool]] = []
+        self.named_articles: set[int] = set()
 
     def flush(self):
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts = []
         if text:
-            self.lines.append(Line(text, self.tags, tuple(n for _, _, n in self.open if n), bool(self.open) and self.open[-1][1]))
+            self.lines.append(Line(text, self.tags, tuple(n for _, _, n, _ in self.open if n),
+                                   *((self.open[-1][1], self.open[-1][3]) if self.open else (False, ()))))
             self.tags = 0
 
     def handle_starttag(self, tag, attrs):
@@ -74,22 +95,38 @@ class LineReader(HTMLParser):
             if tag == "hr":
                 self.flush()
             return
-        hidden = bool(self.open) and self.open[-1][1]
+        hidden, doubted = (self.open[-1][1], self.open[-1][3]) if self.open else (False, ())
+        names: dict[str, bool] = {}
         if tag in BLOCKS or tag in HIDDEN:
             self.flush()
             if tag == "p" or tag in CLOSED_BY:
                 self._close_open({"p"} if tag == "p" else CLOSED_BY[tag])
             marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            inside_article = any(n in self.articles for _, _, n in self.open)
-            hidden = bool(self.open) and self.open[-1][1] or tag in HIDDEN or tag == "header" and not inside_article or \
-                any(k == "hidden" for k, _ in attrs) or bool(marks) and tag not in ("html", "body") and bool(NOT_CONTENT.search(marks))
+            inside_article = any(n in self.articles for _, _, n, _ in self.open)
+            hidden, doubted = (self.open[-1][1], self.open[-1][3]) if self.open else (False, ())
+            hidden = hidden or tag in HIDDEN or tag == "header" and not inside_article or any(k == "hidden" for k, _ in attrs)
+            if not hidden and tag not in ("html", "body", "main"):
+                names = telling_names(marks)
+                if tag == "form":
+                    names[f"<form {len(self.names)}>"] = True
+                if names:
+                    doubted = self._doubt(names, doubted)
         number = 0
         if tag in REGIONS:
             self.regions += 1
             number = self.regions
             if tag in ("article", "main"):
                 self.articles.add(number)
-        self.open.append((tag, hidden, number))
+                if names:
+                    self.named_articles.add(number)
+        self.open.append((tag, hidden, number, doubted))
+
+    def _doubt(self, names: dict[str, bool], around: tuple[int, ...]) -> tuple[int, ...]:
+        for outer in around:
+            for name in names.keys() & self.names[outer].keys():
+                self.names[outer][name] = False
+        self.names.append(names)
+        return (*around, len(self.names) - 1)
 
     def _close_open(self, tags: set[str]):
         """Close an element that the next one implies to have ended."""
@@ -124,21 +161,71 @@ def smoothed(values: Sequence[float], sigma: float = 1.0) -> list[float]:
     return out
 
 
+def dense(lines: Sequence[Line]) -> list[bool]:
+    """Whether each line lies in running text."""
+    ratios = smoothed([len(line.text) / max(1, line.tags) for line in lines])
+    threshold = sum(ratios) / len(ratios) / 2
+    return [ratio >= threshold for ratio in ratios]
+
+
+def visible_lines(reader: LineReader) -> list[Line]:
+    """The lines less those in parts that aren't content.
+
+    A doubted element is content after all if it holds the page's article or most
+    of the dense text, or if the elements that share its name do so together, like
+    the blocks that a page builder puts all text in.
+    """
+    lines = [line for line in reader.lines if not line.hidden]
+    if not any(line.doubted for line in lines):
+        return lines
+    held: Counter[int | str] = Counter()  # dense text by doubted element and by name
+    articles: Counter[int] = Counter()
+    around: dict[int, tuple[int, ...]] = {}
+    total = free = 0
+    for line, is_dense in zip(lines, dense(lines)):
+        if not is_dense:
+            continue
+        size = len(line.text)
+        total += size
+        free += 0 if line.doubted else size
+        for element in line.doubted:
+            held[element] += size
+            for name, innermost in reader.names[element].items():
+                held[name] += size if innermost else 0
+        for region in line.region:
+            if region in reader.articles and region not in reader.named_articles:
+                articles[region] += size
+                # What all lines of the article are in is around it.
+                around[region] = tuple(e for e in around.get(region, line.doubted) if e in line.doubted)
+    article = max(articles, key=articles.__getitem__, default=0)
+    holders = around.get(article, ())
+
+    def is_content(element: int) -> bool:
+        if element in holders and articles[article] > free:
+            return True
+        names = reader.names[element]
+        if article and element not in holders and not all(map(LAYOUT.search, names)):
+            return False
+        most = total * (0.9 if any(map(LONG_EXTRAS.search, names)) else 0.5)
+        return held[element] > most or all(held[name] > most for name in names)
+
+    content = {element for element in held if isinstance(element, int) and is_content(element)}
+    return [line for line in lines if content.issuperset(line.doubted)]
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's main text, in order, joined by line feeds."""
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
     reader.flush()
-    lines = [line for line in reader.lines if not line.hidden]
+    lines = visible_lines(reader)
     if not lines:
         return ""
-    ratios = smoothed([len(line.text) / max(1, line.tags) for line in lines])
-    threshold = sum(ratios) / len(ratios) / 2
     weight: dict[int, int] = {}
     chosen = 0
-    for line, ratio in zip(lines, ratios):
-        if ratio >= threshold:
+    for line, is_dense in zip(lines, dense(lines)):
+        if is_dense:
             chosen += len(line.text)
             for region in line.region:
                 weight[region] = weight.get(region, 0) + len(line.text)
