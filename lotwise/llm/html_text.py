@@ -4,7 +4,8 @@ The standard library's parser streams a page's events into lines, one for each
 block of text, with the number of tags seen since the line before.  The ratio
 of text to tags, smoothed over neighbouring lines, is high in running text and
 low in menus and notices.  Lines above a threshold select the page's content
-region: the closest section that holds most of them.  Parts of that region
+region: the closest section that holds most of them.  Dense lines elsewhere belong
+to the content too, with the headings and paragraphs that adjoin them.  Parts
 whose markup names them as navigation, forms, comments and the like are left out,
 unless they hold the article or most of the page's dense text: then the name tells of
 the page's layout, as in ``has-sidebar``.
@@ -27,6 +28,7 @@ from lotwise.llm.common import batch_of, slices, table
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre section select summary
 table tbody td tfoot th thead tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose text is never shown as content.
 HIDDEN = frozenset("""head title script style noscript template svg math iframe object canvas audio video nav footer aside
 button select textarea dialog menu""".split())
@@ -54,6 +56,8 @@ class Line:
     region: tuple[int, ...]  # the open regions, outermost first
     hidden: bool
     doubted: tuple[int, ...]  # the open elements that may not be content, outermost first
+    block: str  # the closest block element
+    linked: bool  # mostly links
 
 
 def telling_names(marks: str) -> dict[str, bool]:
@@ -70,6 +74,8 @@ class LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.link_chars = 0
+        self.in_link = False
         # Tag, hidden, region number or 0, and the doubted elements it is in or is.
         self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []
         self.parts: list[str] = []
@@ -81,14 +87,19 @@ class LineReader(HTMLParser):
 
     def flush(self):
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
+        linked = 2 * self.link_chars > len(text)
         self.parts = []
+        self.link_chars = 0
         if text:
             self.lines.append(Line(text, self.tags, tuple(n for _, _, n, _ in self.open if n),
-                                   *((self.open[-1][1], self.open[-1][3]) if self.open else (False, ()))))
+                                   *((self.open[-1][1], self.open[-1][3]) if self.open else (False, ())),
+                                   next((tag for tag, *_ in reversed(self.open) if tag in BLOCKS), ""), linked))
             self.tags = 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
+        if tag == "a":
+            self.in_link = any(k == "href" for k, _ in attrs)
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -141,6 +152,8 @@ class LineReader(HTMLParser):
         self.tags += 1
         if tag in BLOCKS or tag in HIDDEN:
             self.flush()
+        if tag == "a" or tag in BLOCKS:
+            self.in_link = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
@@ -148,6 +161,8 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data):
         self.parts.append(data)
+        if self.in_link:
+            self.link_chars += len(data.strip())
 
 
 def smoothed(values: Sequence[float], sigma: float = 1.0) -> list[float]:
@@ -213,6 +228,26 @@ def visible_lines(reader: LineReader) -> list[Line]:
     return [line for line in lines if content.issuperset(line.doubted)]
 
 
+def widened(lines: Sequence[Line], kept: Sequence[bool]) -> list[bool]:
+    """``kept`` and what adjoins it: back to the first heading or paragraph, and on
+    to the last paragraph before another heading.  Lines of links end both."""
+    out = list(kept)
+    for order, ends in ((range(len(lines) - 1, -1, -1), HEADINGS | {"p"}), (range(len(lines)), {"p"})):
+        adjoins, between = False, []
+        for i in order:
+            if kept[i]:
+                adjoins, between = True, []
+            elif lines[i].linked or lines[i].block in HEADINGS - ends:
+                adjoins = False
+            elif adjoins:
+                between.append(i)
+                if lines[i].block in ends:
+                    for k in between:
+                        out[k] = True
+                    between = []
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's main text, in order, joined by line feeds."""
     reader = LineReader()
@@ -233,7 +268,12 @@ def main_text(html: str | None) -> str:
     articles = [r for r in weight if r in reader.articles]
     best = max((r for r in articles if 2 * weight[r] > chosen), default=0) or \
         max((r for r in weight if 10 * weight[r] > 9 * chosen), default=0)
-    return "\n".join(line.text for line in lines if not best or best in line.region)
+    if not best:
+        return "\n".join(line.text for line in lines)
+    # Outside the region a line must be dense by itself, not by its neighbours.
+    least = sum(len(line.text) / max(1, line.tags) for line in lines) / len(lines) / 2
+    kept = [best in line.region or not line.linked and len(line.text) / max(1, line.tags) >= least for line in lines]
+    return "\n".join(line.text for line, keep in zip(lines, widened(lines, kept)) if keep)
 
 
 _RESULT = "page_id long, url string, text string, n_chars long"
