@@ -3,7 +3,9 @@
 Each distinct value found in the corpus gets one surrogate, made from a keyed
 hash and shaped like the value: digits stand for digits, letters for letters of
 the same script and case, names for names of the same gender.  The same value
-has the same surrogate everywhere, so mentions still belong together.  Surrogates that
+has the same surrogate everywhere, so mentions still belong together.  Given and family
+names are replaced each by itself: "Mr John Smith" and "Mr Smith" keep one family name,
+and so do "John Smith" and "Smith" without a title in the same text.  Surrogates that
 two values share, or that are a value of the corpus themselves, are made again
 until none are left.
 """
@@ -28,7 +30,8 @@ GIVEN = {("latin", "f"): "Ada Clara Elena Greta Helen Ines Julia Karin Laura Mar
 FAMILY = {"latin": "Abel Berg Costa Duran Engel Fabre Grant Hansen Keller Lambert Moreno Novak Ortiz Peters Roth Santos".split(),
           "cyrillic": "Бондаренко Гончар Доценко Коваль Кравец Мельник Пономар Шевченко".split()}
 
-_NAME = r"\p{Lu}[\p{L}'-]+"
+# Without the ending of "Smith's".
+_NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
 _TITLED = rf"(?<![\p{{L}}])(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {_NAME}(?: {_NAME})?"
 # Kinds of personal data, most specific first.
 PATTERNS = {
@@ -82,24 +85,19 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     digests = F.array(*[F.sha2(F.concat(F.lit(str(i)), seed), 256) for i in range(4)])
     digest = F.element_at(digests, 1)
     shaped = _same_shape(value, digests)
-    title = F.regexp_extract(value, r"^\p{L}+\.? ", 0)
-    female = F.regexp_extract(value, r"^\p{L}+", 0).isin(TITLES["f"])
-    cyrillic = F.regexp_replace(value, r"^\p{L}+\.? ", "").rlike(r"\p{IsCyrillic}")
-
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)  # stays as it is
 
-    def given(script):
-        return F.when(female, _pick(GIVEN[script, "f"], _number(digest, 0))).otherwise(_pick(GIVEN[script, "m"], _number(digest, 0)))
-
-    def family(script):
-        # Two family names joined by a hyphen once the plain ones run short.
-        one, two = _pick(FAMILY[script], _number(digest, 1)), _pick(FAMILY[script], _number(digest, 2))
+    def name(words):
+        # Two names joined by a hyphen once the plain ones run short.
+        one, two = _pick(words, _number(digest, 1)), _pick(words, _number(digest, 2))
         return F.when(attempt > 3, F.concat_ws("-", one, two, F.initcap(F.substring(shaped, -4, 4)))).when(attempt > 0, F.concat_ws("-", one, two)).otherwise(one)
 
-    def name(script):
-        return F.when(value.rlike(rf"^\p{{L}}+\.? {_NAME} "), F.concat_ws(" ", given(script), family(script))).otherwise(family(script))
+    def in_script(latin, cyrillic):
+        return F.when(value.rlike(r"\p{IsCyrillic}"), name(cyrillic)).otherwise(name(latin))
 
-    return (F.when(kind == "name", F.concat(title, F.when(cyrillic, name("cyrillic")).otherwise(name("latin"))))
+    return (F.when(kind == "family", in_script(FAMILY["latin"], FAMILY["cyrillic"]))
+            .when(kind == "given f", in_script(GIVEN["latin", "f"], GIVEN["cyrillic", "f"]))
+            .when(kind == "given m", in_script(GIVEN["latin", "m"], GIVEN["cyrillic", "m"]))
             # The top-level domain "example" belongs to nobody.
             .when(kind == "email", F.regexp_replace(shaped, r"\.\p{L}+$", ".example"))
             .when(kind == "ip", F.concat_ws(".", *[(_number(digest, i) % 256).cast("string") for i in range(4)]))
@@ -111,26 +109,61 @@ def _after(text: Column, n: Column) -> Column:
     return F.substring(text, n + 1, F.length(text))
 
 
+def _name_parts(value: Column) -> Column:
+    """The given name, if there is one, and the family name of a name with a title."""
+    words = F.split(value, " ")
+    given = F.when(F.regexp_extract(value, r"^\p{L}+", 0).isin(TITLES["f"]), "given f").otherwise("given m")
+    last = F.struct(F.lit("family").alias("kind"), F.element_at(words, -1).alias("value"))
+    return F.when(F.size(words) > 2, F.array(F.struct(given.alias("kind"), F.get(words, F.lit(1)).alias("value")), last)).otherwise(F.array(last))
+
+
 def surrogates(values: DataFrame, key: str, attempts: int = 20) -> DataFrame:
     """Map distinct values (kind, value) to distinct surrogates that are no values."""
-    values = values.select("kind", "value").distinct().withColumn("attempt", F.lit(0))
+    values = values.select("kind", "value").distinct()
+    parts = values.where("kind = 'name'").select(F.col("value").alias("whole"), F.posexplode(_name_parts(F.col("value"))).alias("at", "part")).select("whole", "at", "part.*")
+    made = _part_surrogates(values.where("kind != 'name'").union(parts.select("kind", "value").distinct()), key, attempts)
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda p: p["surrogate"])
+    names = parts.join(made, ["kind", "value"]).groupBy(F.col("whole").alias("value")).agg(ordered.alias("parts")).select(
+        "value", F.concat(F.regexp_extract("value", r"^\p{L}+\.? ", 0), F.array_join("parts", " ")).alias("surrogate"))
+    return made.where(~F.col("kind").isin("family", "given f", "given m")).select("value", "surrogate").union(names)
+
+
+def _part_surrogates(values: DataFrame, key: str, attempts: int) -> DataFrame:
+    values = values.withColumn("attempt", F.lit(0))
+    owner = F.struct("kind", "value")
     for _ in range(attempts):
         made = materialize(values.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)), "surrogates")
-        first = made.groupBy("surrogate").agg(F.min("value").alias("owner"), F.count("*").alias("n"))
+        first = made.groupBy("surrogate").agg(F.min(owner).alias("owner"), F.count("*").alias("n"))
         taken = made.select(F.col("value").alias("surrogate")).distinct().withColumn("taken", F.lit(True))
         clash = materialize(first.join(taken, "surrogate", "left").where("n > 1 or taken"), "clashes")
         if clash.isEmpty():
-            return made.select("value", "surrogate")
+            return made.select("kind", "value", "surrogate")
         values = made.join(clash, "surrogate", "left").select(
-            "kind", "value", (F.col("attempt") + F.when(F.col("taken") | (F.col("value") != F.col("owner")), 1).otherwise(0)).alias("attempt"))
+            "kind", "value", (F.col("attempt") + F.when(F.col("taken") | (owner != F.col("owner")), 1).otherwise(0)).alias("attempt"))
     raise RuntimeError(f"surrogates still clash after {attempts} attempts")
 
 
+def _replace_names(gaps: Column, names: Column) -> tuple[Column, Column]:
+    """``gaps`` with each of ``names`` (name, surrogate) replaced, and how many were."""
+    # Longer names first; names hold only letters, hyphens and apostrophes.
+    words = F.transform(names, lambda n: n["name"])
+    by_length = F.reverse(F.array_sort(F.transform(words, lambda w: F.struct(F.length(w).alias("n"), w.alias("word")))))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.transform(by_length, lambda w: w["word"]), "|"), F.lit(r")(?!\p{L})"))
+
+    def replaced(gap: Column) -> Column:
+        new = F.transform(F.regexp_extract_all(gap, pattern, F.lit(0)), lambda w: F.get(names, F.array_position(words, w).cast("int") - 1)["surrogate"])
+        return F.array_join(F.flatten(F.zip_with(F.split(gap, pattern, -1), new, lambda g, n: F.array(g, F.coalesce(n, F.lit(""))))), "")
+
+    found = F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.size(F.regexp_extract_all(gap, pattern, F.lit(0))))
+    return F.when(F.size(names) > 0, F.transform(gaps, replaced)).otherwise(gaps), F.when(F.size(names) > 0, found).otherwise(0)
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with the personal data in ``text`` replaced, and ``n_replaced``.
 
     Finds e-mail and IP addresses, card and account numbers, phone and social
-    security numbers, and names after a title.  ``key`` decides the surrogates: keep it
+    security numbers, and names after a title; these names are then replaced wherever
+    else the text has them, counted word by word.  ``key`` decides the surrogates: keep it
     secret, and use one key where texts must stay linkable.  Null and empty texts
     stay as they are; repeated rows are replaced alike; all other columns are kept,
     except that an existing ``n_replaced`` is overwritten.
@@ -143,12 +176,16 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     mentions = materialize(
         with_data.select("__text_key", F.posexplode(found).alias("at", "value")).distinct().withColumn("kind", _kind(F.col("value"))),
         "mentions")
+    # The words of a name and of its surrogate, without the title.
+    pairs = F.slice(F.zip_with(F.split("value", " "), F.split("surrogate", " "), lambda n, s: F.struct(n.alias("name"), s.alias("surrogate"))), 2, 2)
     replaced = (mentions.join(surrogates(mentions, key), "value").groupBy("__text_key")
-                .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("__new")))
-    joined = attach(with_data, materialize(replaced, "replacements"), "__text_key", "inner", 3 * F.size("__new"))
+                .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("__new"),
+                     F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(F.col("kind") == "name", pairs))))).alias("__names")))
+    joined = attach(with_data, materialize(replaced, "replacements"), "__text_key", "inner", 3 * F.size("__new") + 2 * F.size("__names"))
+    gaps, n_names = _replace_names(F.split("text", ANY, -1), F.col("__names"))
     text = F.array_join(F.flatten(F.zip_with(
-        F.split("text", ANY, -1), F.col("__new"), lambda gap, new: F.array(gap, F.coalesce(new["surrogate"], F.lit(""))))), "")
-    changed = joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns], F.size("__new").alias("n_replaced"))
+        gaps, F.col("__new"), lambda gap, new: F.array(gap, F.coalesce(new["surrogate"], F.lit(""))))), "")
+    changed = joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns], (F.size("__new") + n_names).alias("n_replaced"))
     return documents.where(~likely).withColumn("n_replaced", F.lit(0)).union(changed)
 
 

@@ -21,6 +21,14 @@ def test_surrogates_have_the_shape_of_what_they_replace(spark):
         assert not any(value in (r.text or "") for r in rows)
 
 
+def test_names_belong_together_with_and_without_a_title(spark):
+    texts = ["Smith called. Mr John Smith came; Mr Smith's dog and John Smith left. Smith-led, Smithson, John's.", "Smith alone", "Frau Smith"]
+    rows = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    new = re.fullmatch(r"(?P<f>[\w-]+) called\. Mr (?P<g>[\w-]+) (?P=f) came; Mr (?P=f)'s dog and (?P=g) (?P=f) left\. (?P=f)-led, Smithson, (?P=g)'s\.", rows[0].text)
+    assert new and {new["f"], new["g"]}.isdisjoint({"John", "Smith"}) and rows[0].n_replaced == 7
+    assert rows[1].text == "Smith alone" and rows[2].text == f"Frau {new['f']}"
+
+
 def test_surrogates_stay_distinct(spark):
     names = [("name", f"Mr {chr(65 + i)}{chr(97 + j)}") for i in range(20) for j in range(20)]
     rows = surrogates(spark.createDataFrame(names, "kind string, value string"), "key").collect()
