@@ -33,13 +33,28 @@ FAMILY = {"latin": "Abel Berg Costa Duran Engel Fabre Grant Hansen Keller Lamber
 # Without the ending of "Smith's".
 _NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
 _TITLED = rf"(?<![\p{{L}}])(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {_NAME}(?: {_NAME})?"
+# One more digit of a phone number, and what may stand before it.
+_DIGIT = r"(?:[ ./-]?\(?|\)[ ./-]?)\d"
+_PHONES = [
+    # North American, with or without a country code.
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\d])",
+    # With a country code; first those with numbers of one length, so that no other number after them is taken along.
+    rf"(?<![\p{{L}}\d+.,])(?:\+|00)(?:3[34](?: ?\(0\))?(?:{_DIGIT}){{9}}|(?:1|44(?: ?\(0\))?)(?:{_DIGIT}){{10}}|[1-9](?:{_DIGIT}){{7,14}})(?![\p{{L}}\d]|\.\d)",
+    # French: 06 12 34 56 78.
+    r"(?<![\p{L}\d+.,])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?![\p{L}\d]|[.,]\d)",
+    # German and British: 0170 1234567, (030) 123 456, 030/123456, 020 7946 0958, and without gaps.
+    r"(?<![\p{L}\d+.,])(?=\(?0(?:[ ()/-]{0,3}\d){7})(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{2,5}){0,2}(?![\p{L}\d]|[.,]\d)",
+    r"(?<![\p{L}\d+.,])0[1-9]\d{8,10}(?![\p{L}\d]|[.,]\d)",
+    # Spanish: 612 345 678, 612 34 56 78, 612345678.
+    r"(?<![\p{L}\d+.,]|\d[ -])[6-9]\d\d(?:[ -]\d{3}[ -]\d{3}|(?:[ -]\d\d){3}|\d{6})(?![\p{L}\d]|[.,-]\d| \d{3}(?!\d))",
+]
 # Kinds of personal data, most specific first.
 PATTERNS = {
     "email": r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
-    "card": r"(?<![\d])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d])",
+    "card": r"(?<![\d])\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?![\d])",
     "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\d])",
+    "phone": "|".join(_PHONES),
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": _TITLED,
 }
@@ -85,7 +100,7 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     digests = F.array(*[F.sha2(F.concat(F.lit(str(i)), seed), 256) for i in range(4)])
     digest = F.element_at(digests, 1)
     shaped = _same_shape(value, digests)
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)  # stays as it is
+    prefix = F.regexp_extract(value, r"^(?:\+|00)\d{1,3}(?=\D)|^\+\d|^\(?0", 0)  # stays as it is
 
     def name(words):
         # Two names joined by a hyphen once the plain ones run short.
@@ -101,7 +116,7 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
             # The top-level domain "example" belongs to nobody.
             .when(kind == "email", F.regexp_replace(shaped, r"\.\p{L}+$", ".example"))
             .when(kind == "ip", F.concat_ws(".", *[(_number(digest, i) % 256).cast("string") for i in range(4)]))
-            .when((kind == "phone") & value.startswith("+"), F.concat(country, _after(shaped, F.length(country))))
+            .when(kind == "phone", F.concat(prefix, _after(shaped, F.length(prefix))))
             .otherwise(shaped))
 
 

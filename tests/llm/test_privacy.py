@@ -29,6 +29,19 @@ def test_names_belong_together_with_and_without_a_title(spark):
     assert rows[1].text == "Smith alone" and rows[2].text == f"Frau {new['f']}"
 
 
+def test_numbers_of_many_countries(spark):
+    numbers = ["+49 170 1234567", "+33 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+34 612 345 678", "612 345 678", "612 34 56 78",
+               "612345678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "0170 1234567", "(030) 1234567", "030/123456", "0049 30 123456",
+               "+358 40 1234567", "3782 822463 10005", "378282246310005"]
+    others = ["01.02.2023 10:15", "2023-01-02", "1 612 345 678", "1.234.567,89", "a0612345678f", "12 345", "0.123456789"]
+    docs = spark.createDataFrame([(i, f"x {n}, 12 y") for i, n in enumerate(numbers + others)], "doc_id long, text string")
+    rows = replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    for number, row in zip(numbers, rows):
+        shape = re.sub(r"\\?\d", r"\\d", re.escape(number))
+        assert row.n_replaced == 1 and number not in row.text and re.fullmatch(f"x {shape}, 12 y", row.text), (number, row.text)
+    assert [r.text for r in rows[len(numbers):]] == [f"x {n}, 12 y" for n in others]
+
+
 def test_surrogates_stay_distinct(spark):
     names = [("name", f"Mr {chr(65 + i)}{chr(97 + j)}") for i in range(20) for j in range(20)]
     rows = surrogates(spark.createDataFrame(names, "kind string, value string"), "key").collect()
