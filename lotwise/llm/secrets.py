@@ -2,7 +2,8 @@
 sensitive names.
 
 The second search reads source and configuration syntax as pairs of a name and
-a literal (``name = "..."``, ``"name": "..."``, ``NAME=...``, ``name: ...``).  A name
+a literal (``name = "..."``, ``"name": "..."``, ``NAME=...``, ``name: ...``),
+also with a type (``name: str = "..."``) or several names (``a = b = "..."``).  A name
 assigned from another name takes over that name's literal, so a secret is
 found through the constant that holds it.  A literal counts as secret by how
 sensitive its names are and how random it looks.
@@ -25,10 +26,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMED = re.compile("password|passwd|secret|token|api_?key", re.I | re.A)
 
-_PAIR = re.compile(r"""
-    (?<![\w$.-]) ["']? (?P<name>[A-Za-z_$][\w$.-]{0,80}) ["']? [ \t]* (?:=>|:=|=(?!=)|:(?!:)) [ \t]*
-    (?: "(?P<double>(?:[^"\\\n]|\\.)*)" | '(?P<single>(?:[^'\\\n]|\\.)*)' | (?P<bare>[^\s"',;(){}\[\]<>]+) )""", re.X | re.A)
+# A type such as str, Optional[str], string | null or &'static str.
+_TYPE = r"""[&*]?(?:'\w+[ ])?[A-Za-z_$][\w$.]{0,80}(?:[<\[][^"=\n]{0,80}?[>\]]+)?[?!]?(?:\[\])?"""
+_PAIR = re.compile(rf"""
+    (?<![\w$.-]) ["']? (?P<name>[A-Za-z_$][\w$.-]{{0,80}}) ["']?
+    # Types and further names, if another "=" follows that can't be the end of a value.
+    (?P<more> (?: (?: [?!]?[ \t]*:(?!:)[ \t]*{_TYPE}(?:[ ]?\|[ ]?{_TYPE}){{0,5}} | [ \t]*=(?!=)[ \t]*[A-Za-z_$][\w$.-]{{0,80}} | [ \t]+string )
+        (?= [ \t]+=(?![=>~]) | =["'][^\s"',;:(){{}}\[\]<>] ) ){{0,8}} )
+    [ \t]* (?:=>|:=|=(?!=)|:(?!:)) [ \t]*
+    (?: "(?P<double>(?:[^"\\\n]|\\.)*)" | '(?P<single>(?:[^'\\\n]|\\.)*)' | (?P<bare>[^\s"',;(){{}}\[\]<>]+) )""", re.X | re.A)
 _IDENTIFIER = re.compile(r"[A-Za-z_$][\w$.]*\Z", re.A)
+_CHAINED = re.compile(r"=[ \t]*([A-Za-z_$][\w$.-]*)", re.A)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
 
 # How strongly a part of a name suggests that its value is secret.
@@ -61,8 +69,10 @@ def assigned_literals(text: str, threshold: float = 5.0) -> list[tuple[int, int]
         span, value = m.span(kind), m[kind]
         if kind == "bare" and _IDENTIFIER.match(value) and value in literals:
             span = literals[value]
-        literals[name] = span
-        names[span] = max(names.get(span, 0), _name_score(name))
+        for target in (name, *_CHAINED.findall(m["more"])):
+            literals[target] = span
+        # What looks like a type can be a name, as in "note: password = ...".
+        names[span] = max(names.get(span, 0), *map(_name_score, (name, *re.findall(r"[\w$.-]+", m["more"]))))
     return sorted(s for s, score in names.items() if score >= 2 and score + _value_score(text[slice(*s)]) >= threshold)
 
 

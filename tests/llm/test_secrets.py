@@ -16,6 +16,16 @@ def test_literals_reach_sensitive_names_through_constants():
     assert found("The secret: nobody knows. A key = idea.") == []
 
 
+def test_literals_of_typed_and_chained_names():
+    secret = "q9Zt7LmP2wVb"
+    for code in ('api_token: str = "{}"', 'const secretKey: string = "{}"', 'password = pw = "{}"', 'pw = password="{}"', 'api_token: Optional[str] = "{}"',
+                 'token: str | None = "{}"', "let api_token: &'static str = \"{}\";", 'var apiToken string = "{}"', 'note: password = "{}"',
+                 'x = X1 = "{}"\nauth_token = X1', "auth_token: {}", "auth_token = {}"):
+        assert found(code.format(secret)) == [secret], code
+    assert found("auth_token = q9Zt7LmP2wVbA= # note") == ["q9Zt7LmP2wVbA="]
+    assert found('title: str = "q9Zt7LmP2wVb"\ntoken: str\n') == []
+
+
 def test_fixed_patterns():
     text = 'é Api_Key: "abc" TOKEN= \'abcdef\' AKIA' + "A1" * 8 + " AKIA1 " + "0a" * 12 + " " + "f" * 23 + " ſecret=abcdefg"
     spans = [(k, text[s:e]) for s, k, e in find_spans(text) if k < 3]
