@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
@@ -25,20 +25,42 @@ def decode_bytes(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns that are computed once a row, however often they are used.
+
+    The optimizer copies the expression of an ordinary column into every place that
+    reads it.  It doesn't copy what a generator gives, here one row for each row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in cols.items()]))))
+
+
+def _parse(text: Column, schema: StructType) -> Column:
+    # Text fields are read as variants: as strings they would take any value.
+    wrapped = StructType([StructField("v", _untyped_text(schema))])
+    return F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), wrapped, {"allowSingleQuotes": "false"}).getField("v")
+
+
 def decode_json(c: Column | str, schema: StructType) -> Column:
     """Parse JSON text or bytes against a fixed schema.
 
     The text must be exactly one JSON object, else the result is null; a field
     of the wrong type or an absent field is null alone; extra fields are
-    ignored.
+    ignored.  To read several fields, use ``with_json``, which parses once.
     """
     text = decode_bytes(c)
-    # Text fields are read as variants: as strings they would take any value.
-    wrapped = StructType([StructField("v", _untyped_text(schema))])
-    parsed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), wrapped, {"allowSingleQuotes": "false"}).getField("v")
+    parsed = _parse(text, schema)
     return F.when(parsed.isNotNull() & _in_brackets(text), _typed_text(parsed, schema))
 
 
+def with_json(df: DataFrame, name: str, c: Column | str, schema: StructType) -> DataFrame:
+    """Add ``name``: what ``decode_json`` gives, parsed once a row."""
+    text = decode_bytes(c)
+    parsed = computed_once(df, __parsed=_parse(text, schema), __alone=_in_brackets(text))
+    value = F.col("__parsed")
+    typed = F.when(value.isNotNull() & F.col("__alone"), _typed_text(value, schema))
+    return computed_once(parsed, **{name: typed}).drop("__parsed", "__alone")
+
+
 def _untyped_text(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return StructType([StructField(f.name, _untyped_text(f.dataType)) for f in kind.fields])
@@ -78,6 +100,12 @@ def event_time(millis: Column | str) -> Column:
     return F.when(value.between(_FIRST_MILLIS, _LAST_MILLIS), F.timestamp_seconds(F.floor(value / F.lit(1000))))
 
 
+def millis_time(millis: Column | str) -> Column:
+    """Epoch milliseconds to a timestamp; null outside the years 1 to 9999."""
+    value = _col(millis)
+    return F.when(value.between(_FIRST_MILLIS, _LAST_MILLIS), F.timestamp_millis(value))
+
+
 def truncate_to_second(ts: Column | str) -> Column:
     """A timestamp truncated to the whole second (event-time precision)."""
     return F.timestamp_seconds(F.unix_seconds(_col(ts)))

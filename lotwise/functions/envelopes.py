@@ -54,11 +54,13 @@ def payload_struct(fields: Sequence[tuple[str, str, bool]]) -> StructType:
     return StructType([StructField(f, _SPARK_TYPES[t]) for f, t, _ in fields])
 
 
+def envelope_type(fields: Sequence[tuple[str, str, bool]]) -> StructType:
+    return StructType([StructField("payload", payload_struct(fields))])
+
+
 def unwrap(envelope: Column | str, fields: Sequence[tuple[str, str, bool]]) -> Column:
     """The payload of an envelope as a typed struct (null for invalid JSON)."""
-    col = F.col(envelope) if isinstance(envelope, str) else envelope
-    schema = StructType([StructField("payload", payload_struct(fields))])
-    return decode_json(col, schema).getField("payload")
+    return decode_json(envelope, envelope_type(fields)).getField("payload")
 
 
 def payload_complete(payload: Column, fields: Sequence[tuple[str, str, bool]]) -> Column:

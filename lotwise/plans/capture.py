@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.codecs import decode_json, event_time
+from lotwise.functions.codecs import event_time, with_json
 from lotwise.functions.schemas import ACTIVITY_RECORD, VEHICLE_RECORD
 from lotwise.session import shared_folder, use_utc
 from lotwise.sources.capture import (CursorStore, id_poll_bounds, json_record, poll_changes,
@@ -67,8 +67,7 @@ class Capture:
 
 
 def _decoded(records: DataFrame, schema) -> DataFrame:
-    data = decode_json("value", schema)
-    return records.select(data.alias("r")).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
+    return with_json(records.select("value"), "r", "value", schema).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def activity_log_capture(spark: SparkSession, base_dir: str, cursor: int | None = None) -> DataFrame:
@@ -109,8 +108,7 @@ FROM vehicle_registry
 def activity_records_to_rows(records: DataFrame) -> DataFrame:
     """Activity records decoded back to typed rows, event time truncated to
     the second: the form the alert and count jobs read."""
-    r = decode_json("value", ACTIVITY_RECORD)
-    return records.select(r.alias("r")).select(
+    return with_json(records.select("value"), "r", "value", ACTIVITY_RECORD).select(
         F.col("r.id").alias("activity_log_id"), F.col("r.activity_type").alias("activity_type"),
         F.col("r.vehicle_id").alias("vehicle_id"), event_time("r.timestamp").alias("event_time"),
         F.col("r.parking_lot_id").alias("parking_lot_id"))

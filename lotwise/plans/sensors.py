@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.codecs import (decode_json, field_absent_or_null, field_has_type,
-                                      field_type, format_wire_time, is_json_object, json_object,
-                                      parse_wire_time)
+from lotwise.functions.codecs import (computed_once, field_absent_or_null, field_has_type,
+                                      field_type, format_wire_time, is_json_document, is_json_object,
+                                      json_object, parse_wire_time, with_json)
 from lotwise.functions.envelopes import (SPACE_KEY_FIELDS, SPACE_KEY_SCHEMA, SPACE_VALUE_FIELDS,
-                                         SPACE_VALUE_SCHEMA, payload_complete, unwrap, wrap)
+                                         SPACE_VALUE_SCHEMA, envelope_type, payload_complete, wrap)
 from lotwise.functions.routing import SENSOR_RULES, route, route_topic, unrouted
 from lotwise.functions.schemas import SENSOR_READING
 from lotwise.operators.aggregates import approx_distinct, windowed
@@ -93,8 +93,7 @@ FROM s GROUP BY 1, 2
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Messages with payload fields ``id``, ``vehicle_id``, ``state`` and the
     reading time ``updated_at`` (the payload's ``created_at`` text)."""
-    r = decode_json("payload", SENSOR_READING)
-    return (messages.withColumn("__r", r)
+    return (with_json(messages, "__r", "payload", SENSOR_READING)
             .withColumn("id", F.col("__r.id")).withColumn("vehicle_id", F.col("__r.vehicle_id"))
             .withColumn("state", F.col("__r.state")).withColumn("updated_at", F.col("__r.created_at"))
             .drop("__r"))
@@ -125,13 +124,13 @@ def reading_problems(messages: DataFrame) -> DataFrame:
     """Messages with ``rejected``: the payload is not one JSON object, a text
     field is absent, null or not text, or ``vehicle_id`` is present and
     neither null nor an integer."""
-    staged = messages.withColumn("__v", json_object("payload"))
+    staged = computed_once(messages, __v=json_object("payload"), __one=is_json_document("payload"))
     v = F.col("__v")
-    ok = is_json_object(v, "payload")
+    ok = F.col("__one") & is_json_object(v)
     for name in ("id", "state", "created_at"):
         ok = ok & field_has_type(v, name, "string")
     ok = ok & (field_absent_or_null(v, "vehicle_id") | (field_type(v, "vehicle_id") == "BIGINT"))
-    return staged.withColumn("rejected", ~F.coalesce(ok, F.lit(False))).drop("__v")
+    return staged.withColumn("rejected", ~F.coalesce(ok, F.lit(False))).drop("__v", "__one")
 
 
 def sensor_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,10 +312,11 @@ def unwrap_envelopes(wrapped: DataFrame, on_reject: str = "error") -> DataFrame:
     default; with ``on_reject="drop"`` it gives no row.  Other columns of
     ``wrapped`` are kept.
     """
-    key = unwrap("key_json", SPACE_KEY_FIELDS)
-    value = unwrap("value_json", SPACE_VALUE_FIELDS)
+    staged = with_json(wrapped, "__key", "key_json", envelope_type(SPACE_KEY_FIELDS))
+    staged = with_json(staged, "__value", "value_json", envelope_type(SPACE_VALUE_FIELDS))
+    key, value = F.col("__key.payload"), F.col("__value.payload")
     ok = payload_complete(key, SPACE_KEY_FIELDS) & payload_complete(value, SPACE_VALUE_FIELDS)
-    staged = wrapped.withColumn("__k", key).withColumn("__v", value).withColumn("__ok", ok)
+    staged = staged.withColumn("__k", key).withColumn("__v", value).withColumn("__ok", ok)
     if on_reject == "error":
         staged = staged.withColumn("__k", F.when(~F.col("__ok"), F.raise_error(
             F.lit("envelope without a required field"))).otherwise(F.col("__k")))
@@ -345,17 +345,17 @@ def arrival(df: DataFrame) -> list:
 
 
 def sync_spaces(spaces: DataFrame, records: DataFrame) -> DataFrame:
-    """The space table after applying the records' envelopes in arrival
-    order: the last change of each existing space sets its state, vehicle
-    and time; unknown spaces are ignored and nothing is inserted."""
-    changes = unwrap_envelopes(envelopes(records, on_reject="drop"))
-    changes = changes.withColumn("updated_at", parse_wire_time("updated_at"))
+    """The space table after applying the records in arrival order: the last
+    change of each existing space sets its state, vehicle and time; unknown
+    spaces are ignored and nothing is inserted."""
+    changes = (records.where(F.col("parking_space_id").isNotNull()).withColumnRenamed("parking_space_id", "id")
+               .withColumn("updated_at", parse_wire_time("updated_at")))
     return apply_updates(spaces.select("id", "state", "vehicle_id", "updated_at"), changes, "id",
                          ["state", "vehicle_id", "updated_at"], arrival(changes))
 
 
 def parking_space_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The parking-space table after applying the envelopes: last change wins, existing rows only."""
+    """The parking-space table after applying the state records: last change wins, existing rows only."""
     return sync_spaces(read_table(spark, base_dir, PARKING_SPACE), _records(spark, base_dir))
 
 

@@ -13,8 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.codecs import (decode_json, event_time, field_has_type, field_type,
-                                      is_json_object, json_object, truncate_to_second)
+from lotwise.functions.codecs import (computed_once, event_time, field_has_type, field_type,
+                                      is_json_document, is_json_object, json_object, millis_time,
+                                      truncate_to_second, with_json)
 from lotwise.functions.schemas import VEHICLE_VERSION
 from lotwise.operators.joins import interval_join
 from lotwise.operators.latest import fold_hashes, latest_per_key, merge_hashes
@@ -46,8 +47,7 @@ def decode_versions(feed: DataFrame) -> DataFrame:
     another type is null alone.  ``updated_time`` is ``updated_at`` truncated
     to the second, the precision of event time.
     """
-    data = decode_json("value", VEHICLE_VERSION)
-    return (feed.select("topic", "partition", "offset", "timestamp", data.alias("v"))
+    return (with_json(feed.select("topic", "partition", "offset", "timestamp", "value"), "v", "value", VEHICLE_VERSION)
             .select("topic", "partition", "offset", "timestamp",
                     *[F.col(f"v.{f}").alias(f) for f in VERSION_FIELDS])
             .withColumn("updated_time", event_time("updated_at")))
@@ -86,16 +86,16 @@ def vehicle_record_problems(feed: DataFrame) -> DataFrame:
     not one JSON object, a required field absent, null or mistyped, or
     ``updated_at`` present but not an integer."""
     # Parse once into a column; every check below reads that one variant.
-    staged = feed.withColumn("__v", json_object("value"))
+    staged = computed_once(feed, __v=json_object("value"), __one=is_json_document("value"))
     v = F.col("__v")
     required = [("id", "bigint"), ("license_plate", "string"), ("vehicle_type", "string"),
                 ("is_tracked", "boolean"), ("owner_id", "bigint")]
-    ok = is_json_object(v, "value")
+    ok = F.col("__one") & is_json_object(v)
     for name, t in required:
         ok = ok & field_has_type(v, name, t)
     u = field_type(v, "updated_at")
     ok = ok & (u.isNull() | u.isin("VOID", "BIGINT"))
-    return staged.withColumn("rejected", ~F.coalesce(ok, F.lit(False))).drop("__v")
+    return staged.withColumn("rejected", ~F.coalesce(ok, F.lit(False))).drop("__v", "__one")
 
 
 def vehicle_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def current_vehicles(versions: DataFrame) -> DataFrame:
     fields = ["license_plate", "vehicle_type", "updated_at", "is_tracked", "owner_id"]
     last = latest_per_key(versions.where(F.col("id").isNotNull()), ["id"], arrival_order(versions), fields)
     return last.select("id", "license_plate", "vehicle_type",
-                       F.timestamp_millis("updated_at").alias("updated_at"), "is_tracked", "owner_id")
+                       millis_time("updated_at").alias("updated_at"), "is_tracked", "owner_id")
 
 
 def fold_vehicle_changes(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -54,3 +54,10 @@ def test_interval_join_is_an_equi_join(spark, small):
     text = plan_of(vehicles.tracked_vehicle_alerts(spark, small))
     assert "HashJoin" in text or "SortMergeJoin" in text
     assert "__interval_bucket" in text
+
+
+@pytest.mark.parametrize("job, values", [(sensors.parking_space_sync, 1), (sensors.space_turnover_daily, 1), (sensors.envelope_decode, 3),
+                                         (vehicles.vehicle_feed_decode, 1)], ids=lambda v: getattr(v, "__name__", None))
+def test_each_json_value_is_parsed_once(spark, small, job, values):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == values

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lotwise.functions.codecs import decode_json, event_time, is_json_document, is_json_object, json_object, parse_wire_time
+from lotwise.functions.codecs import decode_json, event_time, is_json_document, is_json_object, json_object, parse_wire_time, with_json
 from lotwise.functions.envelopes import SPACE_VALUE_FIELDS, unwrap
 from lotwise.functions.schemas import SENSOR_READING
 
@@ -17,6 +17,12 @@ def test_only_one_object_is_decoded(spark):
     assert all(r.r is None and not r.ok for r in rows[1:])
 
 
+def test_decoded_column_is_the_same(spark):
+    texts = spark.createDataFrame([(t,) for t in ['{"id":"a","state":1,"vehicle_id":7}', *NOT_ONE_OBJECT]], "t string")
+    rows = with_json(texts.withColumn("r", decode_json("t", SENSOR_READING)), "once", "t", SENSOR_READING).collect()
+    assert len(rows) == 1 + len(NOT_ONE_OBJECT) and all(r.r == r.once for r in rows)
+
+
 def test_mistyped_fields_are_null_alone(spark):
     text = '{"id":5,"state":true,"vehicle_id":7,"created_at":{"a":1}}'
     r = spark.createDataFrame([(text,)], "t string").select(decode_json("t", SENSOR_READING).alias("r")).first().r
