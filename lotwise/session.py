@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Event time is defined in UTC, so the session
 # zone is pinned; AQE re-plans joins and coalesces small partitions at run
@@ -68,3 +68,11 @@ def shared_folder(spark: SparkSession, name: str) -> str:
         root = spark.sparkContext.getCheckpointDir()
     root = root.rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back, so that
+    it is computed once and later steps survive the loss of executors."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,10 +7,10 @@ import io
 
 import pytest
 
-from lotwise.plans import activity, sensors, vehicles
+from lotwise.plans import activity, history, sensors, stays, vehicles
 
 # Jobs whose plan is built without running anything first.
-MODULES = [activity, vehicles, sensors]
+MODULES = [activity, vehicles, sensors, history, stays]
 JOBS = [(m.__name__.split(".")[-1], name, fn) for m in MODULES
         for name, fn in inspect.getmembers(m, inspect.isfunction)
         if fn.__module__ == m.__name__ and not name.startswith("_")
