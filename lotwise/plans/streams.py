@@ -9,17 +9,20 @@ vehicle change records and device messages as they were received.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, StringType, StructField, StructType,
                                TimestampType)
 
+from lotwise.functions.routing import route
 from lotwise.functions.schemas import TOPIC_RECORD
 from lotwise.plans.activity import COUNTS_KEYSPACE, VEHICLE_TYPES
 from lotwise.plans.capture import ACTIVITY_TOPIC, VEHICLE_TOPIC, Capture
 from lotwise.session import shared_folder, use_utc
 from lotwise.sinks.tables import VersionedTable
+from lotwise.sinks.topics import archive_topics, read_archive
 from lotwise.sources.tables import (ACTIVITY_LOG, PARKING_SPACE, SENSOR_FEED, SENSOR_REGISTRY,
                                     VEHICLE_FEED, VEHICLE_REGISTRY, read_table, stream_table)
 from lotwise.sources.topics import read_topic, topic_path
@@ -78,6 +81,19 @@ def parking_streaming_app(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary(spark, outputs)
 
 
+def topic_archive(spark: SparkSession, base_dir: str, topics: str = "jdbc_vehicles,sensors") -> DataFrame:
+    """Every record of the listed topics, read in one job and kept in a table split by topic and day."""
+    use_utc(spark)
+    messages = route(stream_table(spark, base_dir, SENSOR_FEED, SENSOR_MESSAGE))
+    received = {VEHICLE_TOPIC: stream_table(spark, base_dir, VEHICLE_FEED, TOPIC_RECORD).select("topic", "timestamp", "value"),
+                "sensors": messages.select("topic", F.col("received_at").alias("timestamp"), F.col("payload").alias("value"))}
+    records = reduce(DataFrame.unionByName, [received[t.strip()] for t in topics.split(",")])
+    root = shared_folder(spark, "archive")
+    query = archive_topics(records, f"{root}/table", f"{root}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    return read_archive(spark, f"{root}/table")
+
+
 def hashes_to_counts(hashes: DataFrame) -> DataFrame:
     """Hourly count hashes back to rows: window_start and the three counts."""
     start = F.to_timestamp(F.substring("hash_key", len(COUNTS_KEYSPACE) + 2, 19))

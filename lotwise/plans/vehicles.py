@@ -20,10 +20,10 @@ from lotwise.functions.schemas import VEHICLE_VERSION
 from lotwise.operators.joins import interval_join
 from lotwise.operators.latest import fold_hashes, latest_per_key, merge_hashes
 from lotwise.operators.sequences import row_numbers, with_neighbour
-from lotwise.session import shared_folder, use_utc
+from lotwise.session import shared_folder, use_utc, written
 from lotwise.sinks.tables import VersionedTable, write_split
 from lotwise.sources.tables import ACTIVITY_LOG, VEHICLE_FEED, VEHICLE_REGISTRY, read_table
-from lotwise.sources.topics import partition_positions, replay
+from lotwise.sources.topics import ReplayConsumer, partition_positions
 
 # How long a captured vehicle version stays valid for alerts.
 ALERT_HORIZON = dt.timedelta(days=30)
@@ -281,10 +281,21 @@ FROM vehicle_feed GROUP BY 1, 2
 """
 
 
-def topic_replay(spark: SparkSession, base_dir: str, committed: Mapping[tuple[str, int], int] | None = None) -> DataFrame:
+def topic_replay(spark: SparkSession, base_dir: str, committed: Mapping[tuple[str, int], int] | None = None,
+                 state_dir: str | None = None) -> DataFrame:
     """Change records from the committed offset of each (topic, partition) on, or all, with
-    key and value as text and whether the value is JSON."""
-    return replay(_feed(spark, base_dir), committed)
+    key and value as text and whether the value is JSON.
+
+    The replayed records are written, then the new positions are committed in
+    ``state_dir``; a later run with the same folder resumes there.  ``committed``
+    sets positions first.
+    """
+    consumer = ReplayConsumer(spark, state_dir or shared_folder(spark, "replay"))
+    if committed:
+        consumer.seek(committed)
+    replayed = written(consumer.poll(_feed(spark, base_dir)), "replayed")
+    consumer.commit()
+    return replayed
 
 
 TOPIC_REPLAY_SQL = """

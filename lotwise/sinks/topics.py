@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,3 +56,26 @@ def write_topic(records: DataFrame, root: str, topic: str, checkpoint: str, mode
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return writer.outputMode(mode).foreachBatch(publish).start()
+
+
+# The table ``archive_topics`` writes, as it is read back.
+ARCHIVE = "topic string, day date, record_time timestamp, value binary"
+
+
+def archive_topics(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep every record (topic, timestamp, value) of a stream in the table at ``path``,
+    split by topic and by the UTC day of its time.
+
+    Values are kept as they are, repeated and malformed ones too; a late record
+    goes to its own day.  The file sink logs the files of each micro-batch when
+    it is complete, so a run that stops and starts again with the same
+    checkpoint loses and doubles nothing.
+    """
+    rows = records.select("topic", F.to_date("timestamp").alias("day"), F.col("timestamp").alias("record_time"), "value")
+    writer = rows.writeStream.format("parquet").partitionBy("topic", "day").option("path", path)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 minute"})).start()
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archived records; conditions on topic and day skip the files of others."""
+    return spark.read.schema(ARCHIVE).parquet(path).select("topic", "day", "record_time", "value")

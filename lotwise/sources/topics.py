@@ -9,7 +9,9 @@ sink that writes it commits files exactly once through its own log.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,21 @@ def read_topic(spark: SparkSession, root: str, topic: str, stream: bool = True,
     return reader.parquet(path)
 
 
+def read_topics(spark: SparkSession, root: str, topics: Sequence[str], brokers: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records of several topics as one stream, each from its earliest record."""
+    if brokers:  # one subscription for all of them
+        return read_topic(spark, root, ",".join(topics), brokers=brokers)
+    streams = [read_topic(spark, root, t, max_files_per_trigger=max_files_per_trigger) for t in topics]
+    return reduce(DataFrame.unionByName, streams)
+
+
+def starting_offsets(positions: Mapping[tuple[str, int], int], topic: str, partitions: int) -> str:
+    """Committed positions as a broker read takes them: the next offset of each of the
+    topic's partitions, or -2 (the earliest record) where none is committed."""
+    return json.dumps({topic: {str(p): positions.get((topic, p), -2) for p in range(partitions)}})
+
+
 def as_records(df: DataFrame, topic: str, key: str | None, value: str,
                partitions: int = 3) -> DataFrame:
     """Shape rows as topic records: binary key and value, the topic, a
@@ -63,32 +80,33 @@ def write_records(records: DataFrame, root: str, topic: str) -> None:
     records.write.mode("append").parquet(topic_path(root, topic))
 
 
-def replay(records: DataFrame, committed: DataFrame | Mapping[tuple[str, int], int] | None = None) -> DataFrame:
+def _positions(records: DataFrame, positions: Mapping[tuple[str, int], int], name: str) -> DataFrame:
+    """``positions`` as a table to look up by topic and partition.  It has one row per
+    topic partition, so it is broadcast, however many records there are."""
+    rows = [(t, p, o) for (t, p), o in positions.items()]
+    return F.broadcast(records.sparkSession.createDataFrame(rows, f"topic string, partition int, {name} bigint"))
+
+
+def replay(records: DataFrame, committed: Mapping[tuple[str, int], int] | None = None,
+           ends: Mapping[tuple[str, int], int] | None = None) -> DataFrame:
     """Records at or after each partition's committed offset, with key and
-    value as text and ``is_json`` telling whether the value parses as JSON.
+    value as text and ``is_json`` telling whether the value is one JSON value.
 
-    ``committed`` has one row per topic partition, so it is broadcast: its
-    size is bounded by the number of partitions, not by the records.
+    With ``ends``, only records before each partition's end are given, and none
+    of partitions that aren't listed.
     """
-    if committed is not None:
-        if isinstance(committed, Mapping):
-            spark = records.sparkSession
-            committed = spark.createDataFrame(
-                [(t, p, o) for (t, p), o in committed.items()],
-                "topic string, partition int, committed bigint")
-        records = (records.join(F.broadcast(committed), ["topic", "partition"], "left")
+    if committed:
+        records = (records.join(_positions(records, committed, "committed"), ["topic", "partition"], "left")
                    .where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))))
+    if ends is not None:
+        records = (records.join(_positions(records, ends, "end"), ["topic", "partition"])
+                   .where(F.col("offset") < F.col("end")))
     return records.select("topic", "partition", "offset",
                           decode_bytes("key").alias("record_key"),
                           decode_bytes("value").alias("record_value"),
                           is_json_document("value").alias("is_json"))
 
 
-def commit_positions(replayed: DataFrame) -> DataFrame:
-    """The offsets to commit after a replay: the next offset per partition."""
-    return replayed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed"))
-
-
 def partition_positions(records: DataFrame) -> DataFrame:
     """Offset range, record count and latest time per topic partition."""
     return records.groupBy("topic", "partition").agg(
@@ -100,32 +118,52 @@ class ReplayConsumer:
     """Replays topics from committed offsets and commits the new positions.
 
     Positions are kept in a cursor store in a shared folder: one offset per
-    topic partition, a handful of values however large the topics are.
-    Each run returns the records at or after the committed offsets and then
-    commits, per partition, the largest replayed offset plus one; the next
-    run resumes there.
+    topic partition, a handful of values however large the topics are.  A
+    poll fixes where it ends before anything is read; records that arrive
+    while it runs are left to the next one.  ``commit`` saves these ends, so
+    it commits exactly what the poll gives and reads nothing again.  A
+    consumer that stops between the two replays the same records.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         from lotwise.sources.capture import CursorStore
         self.store = CursorStore(spark, f"{state_dir.rstrip('/')}/replay-positions")
+        self.ends: dict[tuple[str, int], int] = {}
 
     def committed(self) -> dict[tuple[str, int], int]:
         state = self.store.load() or {"positions": []}
         return {(t, p): o for t, p, o in state["positions"]}
 
+    def seek(self, positions: Mapping[tuple[str, int], int]) -> None:
+        """Resume from ``positions`` instead of the committed ones."""
+        self._save({**self.committed(), **positions})
+
+    def _save(self, positions: Mapping[tuple[str, int], int]) -> None:
+        self.store.save({"positions": [[t, p, o] for (t, p), o in sorted(positions.items())]})
+
+    def read(self, root: str, topic: str, brokers: str | None = None, partitions: int = 1) -> DataFrame:
+        """The records of ``topic`` for a poll.  A broker sends only those after the
+        committed positions; ``partitions`` says how many the topic has there."""
+        spark = self.store.spark
+        if brokers:
+            return read_topic(spark, root, topic, stream=False, brokers=brokers,
+                              starting_offsets=starting_offsets(self.committed(), topic, partitions))
+        return read_topic(spark, root, topic, stream=False)
+
     def poll(self, records: DataFrame) -> DataFrame:
-        """The records after the committed positions, decoded for reading.
+        """The records from the committed positions to the present ends, decoded.
 
-        Call ``commit`` with the result once it has been consumed.
+        Call ``commit`` once they have been consumed.
         """
-        return replay(records, self.committed() or None)
+        # One row per partition comes to the driver.
+        self.ends = {(r["topic"], r["partition"]): r["last_offset"] + 1
+                     for r in records.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset")).collect()}
+        return replay(records, self.committed(), self.ends)
 
-    def commit(self, replayed: DataFrame) -> dict[tuple[str, int], int]:
-        """Commit the positions after ``replayed`` (one row per partition
-        comes back to the driver)."""
+    def commit(self) -> dict[tuple[str, int], int]:
+        """Commit the ends of the last poll; positions never go back."""
         positions = self.committed()
-        for row in commit_positions(replayed).collect():
-            positions[(row["topic"], row["partition"])] = row["committed"]
-        self.store.save({"positions": [[t, p, o] for (t, p), o in sorted(positions.items())]})
+        for at, end in self.ends.items():
+            positions[at] = max(end, positions.get(at, end))
+        self._save(positions)
         return positions

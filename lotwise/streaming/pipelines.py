@@ -16,7 +16,7 @@ from lotwise.operators.joins import lookup
 from lotwise.plans.activity import VEHICLE_TYPES
 from lotwise.plans.capture import activity_records_to_rows
 from lotwise.plans.sensors import decode_readings
-from lotwise.plans.vehicles import decode_versions, tracked_alerts
+from lotwise.plans.vehicles import decode_versions, tracked_alerts, version_join
 from lotwise.sinks.topics import stream_records
 from lotwise.sources.tables import active_sensors
 
@@ -43,6 +43,15 @@ def alert_records(activity_records: DataFrame, vehicle_records: DataFrame) -> Da
                           "tracked_vehicles")
 
 
+def version_matches(activity_records: DataFrame, vehicle_records: DataFrame) -> DataFrame:
+    """Each activity with every vehicle version updated within the 30 days before it.
+
+    An activity without any is given once, with nulls, as soon as the watermark
+    has passed it and no version can come any more.
+    """
+    return version_join(activity_events(activity_records), vehicle_versions(vehicle_records), how="left")
+
+
 def hourly_counts(activity_records: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Car, motorbike and truck counts per event-time hour, joined to the
     vehicle table as it is when each micro-batch runs."""

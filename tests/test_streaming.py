@@ -185,7 +185,7 @@ def test_replay_resumes_after_commit(spark, small):
     cut = feed.where(F.col("offset") < 100)
     first = consumer.poll(cut)
     n_first = first.count()
-    positions = consumer.commit(first)
+    positions = consumer.commit()
     assert all(o <= 100 for o in positions.values())
     again = ReplayConsumer(spark, root).poll(feed)
     assert again.count() == feed.count() - n_first
