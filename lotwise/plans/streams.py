@@ -48,14 +48,11 @@ def publish_inputs(spark: SparkSession, base_dir: str, topics: str, state: str,
     return cap
 
 
-def summary(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
-    """Records per output folder."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("records"))
-             .select(F.lit(name).alias("output"), "records") for name, path in outputs.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def summary(outputs: dict[str, DataFrame]) -> DataFrame:
+    """Records per output."""
+    counts = [df.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("output"), "records")
+              for name, df in outputs.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def parking_streaming_app(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,12 +70,10 @@ def parking_streaming_app(spark: SparkSession, base_dir: str) -> DataFrame:
     App.run_available(spark, cfg, messages)
     names = ["sensors", "tracked_vehicles", "parking_lot_vehicle", "parking_lot_agg", "parking_space_state_raw",
              "parking_space_state", "parking_space_state_rejects"]
-    outputs = {n: topic_path(topics, n) for n in names}
-    spaces = App.space_table(spark, cfg)
-    hashes = App.hash_store(spark, cfg)
-    outputs["parking_spaces"] = f"{spaces.path}/version={spaces.version()}"
-    outputs["parking_lot_vehicle_hashes"] = f"{hashes.path}/version={hashes.version()}"
-    return summary(spark, outputs)
+    outputs = {n: read_topic(spark, topics, n, stream=False) for n in names}
+    outputs["parking_spaces"] = App.space_table(spark, cfg).read()
+    outputs["parking_lot_vehicle_hashes"] = App.hash_store(spark, cfg).read()
+    return summary(outputs)
 
 
 def topic_archive(spark: SparkSession, base_dir: str, topics: str = "jdbc_vehicles,sensors") -> DataFrame:
@@ -119,13 +114,15 @@ def hourly_counts_update_mode(spark: SparkSession, base_dir: str, polls: int = 4
     vehicles = read_table(spark, base_dir, VEHICLE_REGISTRY, ["id", "vehicle_type"])
     store = VersionedTable(spark, f"{root}/tables/hashes")
     App.ensure_topic(spark, topics, ACTIVITY_TOPIC)
-    while True:
-        before = cap.cursor()
-        cap.run(batch)
-        records = P.count_records(P.hourly_counts(read_topic(spark, topics, ACTIVITY_TOPIC), vehicles))
-        q = (records.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).foreachBatch(store.sink(App.fold_count_records)).start())
-        q.awaitTermination()
-        if cap.cursor() == before:
-            break
+    records = P.count_records(P.hourly_counts(read_topic(spark, topics, ACTIVITY_TOPIC), vehicles))
+    query = (records.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(store.sink(App.fold_count_records)).start())
+    try:
+        before = None
+        while before is None or cap.cursor() != before:
+            before = cap.cursor()
+            cap.run(batch)
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return hashes_to_counts(store.read())

@@ -35,9 +35,10 @@ def read_topic(spark: SparkSession, root: str, topic: str, stream: bool = True,
         return (reader.format("kafka").option("kafka.bootstrap.servers", brokers)
                 .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
     path = topic_path(root, topic)
+    # Some writers put each batch into a folder of its own; its name is no column.
+    reader = (spark.readStream if stream else spark.read).schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
     if not stream:
-        return spark.read.schema(TOPIC_RECORD).parquet(path)
-    reader = spark.readStream.schema(TOPIC_RECORD)
+        return reader.parquet(path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -31,7 +31,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.functions.codecs import parse_wire_time
 from lotwise.functions.routing import SENSOR_RULES
-from lotwise.functions.schemas import TOPIC_RECORD
 from lotwise.operators.latest import apply_updates, merge_hashes
 from lotwise.plans.activity import counts_to_hashes
 from lotwise.plans.sensors import unwrap_envelopes
@@ -71,8 +70,13 @@ class AppConfig:
 
 
 def ensure_topic(spark: SparkSession, root: str, topic: str) -> None:
-    """Create an empty topic folder so that readers can start before writers."""
-    spark.createDataFrame([], TOPIC_RECORD).write.mode("append").parquet(topic_path(root, topic))
+    """Create the folder of a topic so that readers can start before its writer.
+
+    It must hold no file: a reader that found one would not look for the writer's
+    log of complete files, and could read a file that is still being written.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(topic_path(root, topic))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
 
 
 def space_table(spark: SparkSession, cfg: AppConfig) -> VersionedTable:
@@ -114,8 +118,7 @@ def _sink(df: DataFrame, cfg: AppConfig, name: str, fn) -> StreamingQuery:
 def start_stage(spark: SparkSession, cfg: AppConfig, stage: str,
                 messages: DataFrame | None = None) -> list[StreamingQuery]:
     """Start the queries of one stage: ``inputs`` (routing, alerts, counts),
-    ``states``, ``envelopes`` or ``sinks``.  Stages only order the first
-    run over existing data; ``start_all`` starts every stage at once."""
+    ``states``, ``envelopes`` or ``sinks``; ``start_all`` starts them all."""
     def topic_write(df, name, mode="append"):
         return write_topic(df, cfg.topics, name, f"{cfg.checkpoints}/{name}", mode=mode,
                            brokers=cfg.brokers, trigger=cfg.trigger, query_name=name)
@@ -191,11 +194,16 @@ def run(spark: SparkSession, cfg: AppConfig, messages: DataFrame | None = None)
 
 
 def run_available(spark: SparkSession, cfg: AppConfig, messages: DataFrame | None = None) -> None:
-    """Process everything available once, stage by stage, then stop: the
-    first run of the application over existing topics."""
-    cfg.trigger = cfg.trigger or {"availableNow": True}
-    for stage in STAGES:
-        for q in start_stage(spark, cfg, stage, messages):
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise RuntimeError(f"query {q.name} failed: {q.exception()}")
+    """Run the whole application until it has processed everything available, then stop it.
+
+    All queries run together, as in ``run``.  They are waited for in the order in
+    which topics chain them, so each has its whole input when its turn comes.  If one
+    fails, the others stop and its error is raised.
+    """
+    queries = start_all(spark, cfg, messages)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
