@@ -30,7 +30,7 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol o
 table tbody td tfoot th thead tr ul""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose text is never shown as content.
-HIDDEN = frozenset("""head title script style noscript template svg math iframe object canvas audio video nav footer aside
+HIDDEN = frozenset("""head title script style noscript template svg iframe object canvas audio video nav footer aside
 button select textarea dialog menu""".split())
 # Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,6 +46,7 @@ NOT_CONTENT = re.compile(r"""(?ix)(?<![^\s_-])(?:ads?|advert\w*|banner|breadcrum
 LONG_EXTRAS = re.compile(r"(?i)(?:comments?|disqus|repl(?:y|ies)|cookies?|consent)\Z")
 # Words that page builders also give to the blocks that hold the text itself.
 LAYOUT = re.compile(r"(?i)(?:^<form.*|sidebar|widget)\Z")
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _SPACE = re.compile(r"\s+")
 
 
@@ -63,11 +64,20 @@ class Line:
 def telling_names(marks: str) -> dict[str, bool]:
     """The names in ``marks`` up to each word that suggests other things than
     content: ``x-widget-nav-bar`` gives ``x-widget`` and ``x-widget-nav``."""
-    if not marks or not NOT_CONTENT.search(marks):
+    if not marks:
         return {}
+    if not NOT_CONTENT.search(marks):
+        marks = _HUMP.sub("-", marks)  # commentList
+        if not NOT_CONTENT.search(marks):
+            return {}
     return {mark[:m.end()].lower(): True for mark in marks.split() for m in NOT_CONTENT.finditer(mark)}
 
 
+def _is_anchor(name: str) -> bool:
+    """Whether an id may be made from the words of a heading, as in ``search-methods``."""
+    return "-" in name and not any(LONG_EXTRAS.search(n) for n in telling_names(name))
+
+
 class LineReader(HTMLParser):
     """Turns the parser's events into lines."""
 
@@ -112,11 +122,12 @@ class LineReader(HTMLParser):
             self.flush()
             if tag == "p" or tag in CLOSED_BY:
                 self._close_open({"p"} if tag == "p" else CLOSED_BY[tag])
-            marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             inside_article = any(n in self.articles for _, _, n, _ in self.open)
+            marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role") and not (
+                k == "id" and inside_article and tag == "section" and _is_anchor(v or "")))
             hidden, doubted = (self.open[-1][1], self.open[-1][3]) if self.open else (False, ())
             hidden = hidden or tag in HIDDEN or tag == "header" and not inside_article or any(k == "hidden" for k, _ in attrs)
-            if not hidden and tag not in ("html", "body", "main"):
+            if not hidden and tag not in ("html", "body", "main") and tag not in HEADINGS:
                 names = telling_names(marks)
                 if tag == "form":
                     names[f"<form {len(self.names)}>"] = True
@@ -160,6 +171,8 @@ class LineReader(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "annotation":  # the source of a formula, which isn't shown
+            return
         self.parts.append(data)
         if self.in_link:
             self.link_chars += len(data.strip())

@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -117,6 +118,9 @@ class WordTokenizer:
     """
 
     _FOLD = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 10 else c for c in range(256))
+    # Texts that may name a special token keep their case, and so do those with combining
+    # marks, as some letters combine in lower case alone.
+    _CASED = re.compile(rb"<\||[\xcc\xcd]").search
     # Lower-case letters, ASCII or not, then ASCII marks without apostrophes.
     _MARKED = re.compile(rb"((?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+)([!-&(-/:-;=?@\[-`{}~]+)").fullmatch
 
@@ -132,8 +136,7 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         words = [(text or "").encode() for text in texts]
-        # Texts that may name a special token keep their case.
-        words = [(data.replace(b"\n", b" ") if b"<|" in data else data.translate(self._FOLD)).split(b" ") for data in words]
+        words = [(data.replace(b"\n", b" ") if self._CASED(data) else data.translate(self._FOLD)).split(b" ") for data in words]
         new = set().union(*words).difference(self.known)
         self._learn(new)
         out = [b"".join(map(self.known.__getitem__, w)) for w in words]
@@ -169,11 +172,17 @@ class WordTokenizer:
             self.known[text.encode()] = np.array(encoded.ids, "<u4").tobytes()
 
 
+@lru_cache(2)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each worker process, so that tasks share the words it knows."""
+    return WordTokenizer(path)
+
+
 def _tokenized(tokenizer_path: str, capacity: int, keep_ids: bool):
     """Pieces of each document."""
 
     def run(batches):
-        tokenizer, end = WordTokenizer(tokenizer_path), SEPARATOR.to_bytes(4, "little")
+        tokenizer, end = word_tokenizer(tokenizer_path), SEPARATOR.to_bytes(4, "little")
         for rows in slices(batches):
             out = []
             for doc_id, ids in zip(rows["doc_id"], tokenizer(rows["text"])):

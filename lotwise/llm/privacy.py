@@ -13,6 +13,7 @@ until none are left.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ GIVEN = {("latin", "f"): "Ada Clara Elena Greta Helen Ines Julia Karin Laura Mar
 FAMILY = {"latin": "Abel Berg Costa Duran Engel Fabre Grant Hansen Keller Lambert Moreno Novak Ortiz Peters Roth Santos".split(),
           "cyrillic": "Бондаренко Гончар Доценко Коваль Кравец Мельник Пономар Шевченко".split()}
 
-# Without the ending of "Smith's".
-_NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
+# A text may hold runs of a million letters, digits or dots.  So a repeated group gives
+# nothing back ("++") or has a small limit, or else Java's matcher would call itself once
+# for each repeat; and what can start anywhere in a run may only start at its beginning.
+# Names come without the ending of "Smith's".
+_NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))++"
 _TITLED = rf"(?<![\p{{L}}])(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {_NAME}(?: {_NAME})?"
 # One more digit of a phone number, and what may stand before it.
 _DIGIT = r"(?:[ ./-]?\(?|\)[ ./-]?)\d"
@@ -50,7 +54,7 @@ _PHONES = [
 ]
 # Kinds of personal data, most specific first.
 PATTERNS = {
-    "email": r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63}){0,30}\.\p{L}{2,63}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "card": r"(?<![\d])\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?![\d])",
     "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
@@ -82,10 +86,16 @@ def _pick(words: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, words)), number % len(words) + 1)
 
 
-def _same_shape(value: Column, digests: Column) -> Column:
-    """Each letter and digit replaced by another of its kind; the rest stays."""
+def _bare(number: Column) -> Column:
+    return F.regexp_replace(number, "[^A-Z0-9]+", "")
 
-    def replaced(char: Column, at: Column) -> Column:
+
+def _same_shape(value: Column, digests: Column, numbered: Column) -> Column:
+    """Each letter and digit replaced by another of its kind; the rest stays.  With
+    ``numbered``, what stands between digits makes no difference to them."""
+
+    def replaced(char: Column, position: Column) -> Column:
+        at = F.when(numbered, F.length(_bare(F.substring(value, F.lit(1), position)))).otherwise(position)
         n = _number(F.element_at(digests, (F.floor(at / 16) % 4).cast("int") + 1), at % 16)
         latin, cyrillic = F.substring(F.lit(LATIN), n % len(LATIN) + 1, F.lit(1)), F.substring(F.lit(CYRILLIC), n % len(CYRILLIC) + 1, F.lit(1))
         letter = F.when(char.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)
@@ -96,10 +106,13 @@ def _same_shape(value: Column, digests: Column) -> Column:
 
 
 def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    seed = F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), value)
+    numbered = kind.isin("card", "iban", "phone", "ssn")
+    # One surrogate for all spellings of a number or an address.
+    same = F.when(numbered, _bare(value)).when(kind == "email", F.lower(value)).otherwise(value)
+    seed = F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), same)
     digests = F.array(*[F.sha2(F.concat(F.lit(str(i)), seed), 256) for i in range(4)])
     digest = F.element_at(digests, 1)
-    shaped = _same_shape(value, digests)
+    shaped = _same_shape(value, digests, numbered)
     prefix = F.regexp_extract(value, r"^(?:\+|00)\d{1,3}(?=\D)|^\+\d|^\(?0", 0)  # stays as it is
 
     def name(words):
@@ -204,8 +217,13 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     return documents.where(~likely).withColumn("n_replaced", F.lit(0)).union(changed)
 
 
+def surrogate_key() -> str:
+    """The key in the environment variable ``SURROGATE_KEY``.  Without it, a new random
+    one: then nobody can tell what a surrogate stands for, and runs can't be linked."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def documents_without_personal_data(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
-    """Every document with surrogates in place of personal data.  The key comes from
-    the environment variable ``SURROGATE_KEY`` unless given."""
+    """Every document with surrogates in place of personal data; see ``surrogate_key``."""
     documents = table(spark, base_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(documents, key or os.environ.get("SURROGATE_KEY", "surrogates"))
+    return replace_personal_data(documents, key or surrogate_key())

@@ -167,5 +167,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, windows: tuple[int,
 
 
 def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What removing repeated 400-byte strings leaves of each document."""
-    return remove_repeats(table(spark, base_dir, "documents"), keep_text=False)
+    """What removing repeated 400-byte strings leaves of each document; in ``text``, the
+    parts of characters that were cut are marked."""
+    left = F.make_valid_utf8(F.col("kept").cast("string"))
+    return remove_repeats(table(spark, base_dir, "documents")).withColumn("text", left).drop("kept")

@@ -1,5 +1,6 @@
 """All personal data below is made up for these tests."""
 import re
+import time
 
 from lotwise.llm.privacy import documents_without_personal_data, replace_personal_data, surrogates
 
@@ -42,6 +43,24 @@ def test_numbers_of_many_countries(spark):
     assert [r.text for r in rows[len(numbers):]] == [f"x {n}, 12 y" for n in others]
 
 
+def test_spellings_of_one_number_or_address_stay_one(spark):
+    texts = ["(017) 555-7713, a.b@mail.com, 4952935900253052", "017 555 7713, A.b@Mail.com, 4952-9359-0025-3052"]
+    rows = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    bare = [re.sub(r"[^a-z0-9@,]", "", r.text.lower()) for r in rows]
+    assert bare[0] == bare[1] and not set(bare[0].split(",")) & {"0175557713", "ab@mailcom", "4952935900253052"}
+
+
+def test_runs_of_a_million_characters(spark):
+    million = 10 ** 6
+    texts = ["Mr " + "A" * million, "Mr " + "Ab-" * million, "a" * million, "a." * million, "x@" + "a." * million, "7" * million, "7 " * million,
+             "f7" * million, "(0" * million, "+1" * million, "DE12 " * million, "a@" * million, "1." * million]
+    docs = spark.createDataFrame([(i, t + " Mail user55@mail7.example.com") for i, t in enumerate(texts)], "doc_id long, text string")
+    started = time.monotonic()
+    rows = replace_personal_data(docs.repartition(8), "key").selectExpr("doc_id", "n_replaced", "contains(text, 'user55') as kept").collect()
+    assert time.monotonic() - started < 120
+    assert len(rows) == len(texts) and not any(r.kept for r in rows)
+
+
 def test_surrogates_stay_distinct(spark):
     names = [("name", f"Mr {chr(65 + i)}{chr(97 + j)}") for i in range(20) for j in range(20)]
     rows = surrogates(spark.createDataFrame(names, "kind string, value string"), "key").collect()
