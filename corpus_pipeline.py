@@ -17,7 +17,7 @@ from lotwise.llm.common import attach, materialize, table
 from lotwise.llm.decontamination import contamination
 from lotwise.llm.ngram_join import similar_documents
 from lotwise.llm.packing import pack_documents
-from lotwise.llm.privacy import replace_personal_data
+from lotwise.llm.privacy import replace_personal_data, surrogate_key
 from lotwise.llm.toxicity import held_out, score_documents, train_model
 
 
@@ -45,7 +45,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data; n_chars follows the new text."""
-    new = replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+    new = replace_personal_data(docs, surrogate_key())
     if "n_chars" in docs.columns:
         changed = F.length("text").cast(docs.schema["n_chars"].dataType)
         new = new.withColumn("n_chars", F.when(F.col("n_replaced") > 0, changed).otherwise(F.col("n_chars")))
