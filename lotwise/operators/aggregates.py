@@ -63,3 +63,22 @@ def approx_distinct(value: Column | str) -> Column:
     counted almost exactly; the standard error of large ones is below 1%.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(14))).cast("double")
+
+
+def lower_medians(df: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
+    """Exact median of an integer column per group: of n values the one at rank n / 2,
+    rounded up.  Keys and values must not be null.
+
+    Counts per ``width`` of the value range tell where the median lies; only the
+    values of that range are sorted, so no task holds a whole group.  ``df`` is read
+    twice and should be a written table.
+    """
+    placed = df.select(*keys, value, F.floor(F.col(value) / F.lit(width)).alias("__range"))
+    group = Window.partitionBy(*keys)
+    before = F.coalesce(F.sum("__n").over(group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = (placed.groupBy(*keys, "__range").agg(F.count(F.lit(1)).alias("__n"))
+              .withColumn("__rank", F.ceil(F.sum("__n").over(group) / 2) - before)
+              .where(F.col("__rank").between(1, F.col("__n"))).drop("__n"))
+    inside = Window.partitionBy(*keys, "__range").orderBy(value)
+    return (placed.join(ranges, [*keys, "__range"]).withColumn("__at", F.row_number().over(inside))
+            .where("__at = __rank").select(*keys, value))

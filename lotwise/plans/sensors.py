@@ -22,7 +22,7 @@ from lotwise.functions.envelopes import (SPACE_KEY_FIELDS, SPACE_KEY_SCHEMA, SPA
 from lotwise.functions.routing import SENSOR_RULES, route, route_topic, unrouted
 from lotwise.functions.schemas import SENSOR_READING
 from lotwise.operators.aggregates import approx_distinct, windowed
-from lotwise.operators.latest import apply_updates, upsert
+from lotwise.operators.latest import apply_updates, latest_per_key, upsert
 from lotwise.operators.sequences import with_neighbour
 from lotwise.session import shared_folder, use_utc
 from lotwise.sinks.tables import write_split
@@ -135,10 +135,9 @@ def reading_problems(messages: DataFrame) -> DataFrame:
 
 def sensor_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed device messages whose payload breaks the reading schema, written apart from the accepted ones."""
-    root = shared_folder(spark, "sensor-quarantine")
-    write_split(reading_problems(route(_feed(spark, base_dir))), "rejected", f"{root}/accepted", f"{root}/rejected")
-    return spark.read.parquet(f"{root}/rejected").select("received_at", "client_id",
-                                            F.col("payload").cast("string").alias("payload"))
+    checked = reading_problems(route(_feed(spark, base_dir)))
+    _, rejected = write_split(checked, "rejected", shared_folder(spark, "sensor-quarantine"))
+    return rejected.select("received_at", "client_id", F.col("payload").cast("string").alias("payload"))
 
 
 SENSOR_FEED_QUARANTINE_SQL = f"""
@@ -153,6 +152,42 @@ WHERE NOT (coalesce(json_type(v) = 'OBJECT', false)
 """
 
 
+LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def repaired_readings(messages: DataFrame) -> DataFrame:
+    """Messages with ``sensor_id``, ``state``, ``read_at`` and ``vehicle_id`` as they were
+    meant, and ``rejected`` where the first three can't be told.
+
+    Sensor ids are trimmed and made upper case, states trimmed and made lower case
+    (ASCII letters only).  Reading times are taken in the wire form and as
+    ``2026-03-01T08:15:00Z``.
+    """
+    iso = F.when(F.col("updated_at").rlike(r"\A[0-9-]{10}T[0-9:]{8}Z\z"),
+                 F.try_to_timestamp("updated_at", F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
+    read = computed_once(decode_readings(messages), sensor_id=F.translate(F.trim("id"), LOWER, UPPER),
+                         __state=F.translate(F.trim("state"), UPPER, LOWER), read_at=F.coalesce(parse_wire_time("updated_at"), iso))
+    usable = (F.col("sensor_id") != "") & F.col("__state").isin("in", "out") & F.col("read_at").isNotNull()
+    return (read.withColumn("rejected", ~F.coalesce(usable, F.lit(False))).withColumn("state", F.col("__state"))
+            .drop("__state", "id", "updated_at"))
+
+
+def merged_readings(readings: DataFrame) -> DataFrame:
+    """One row per distinct reading, with the number of its messages and the first arrival."""
+    return readings.groupBy("sensor_id", "read_at", "state", "vehicle_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("received_at").alias("first_received"))
+
+
+def sensor_readings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A clean table of readings: repeated messages merged, badly written ids, states and times repaired.
+    What can't be repaired goes to a quarantine, as it was received."""
+    root = shared_folder(spark, "clean-readings")
+    usable, rejected = write_split(repaired_readings(route(_feed(spark, base_dir))), "rejected", f"{root}/checked")
+    rejected.select("received_at", "mqtt_topic", "client_id", "payload").write.parquet(f"{root}/quarantine")
+    merged_readings(usable).write.parquet(f"{root}/readings")
+    return spark.read.parquet(f"{root}/readings")
+
+
 def sensor_replayed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads received more than once from the same device, with copies and time range."""
     feed = _feed(spark, base_dir)
@@ -252,6 +287,33 @@ SELECT * FROM j WHERE reason IS NOT NULL
 """
 
 
+def sensor_conflicts(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Spaces with an active sensor that last reported ``in`` and another that last reported ``out``.
+
+    Messages are reduced to the last one per sensor before the sensors are looked up.
+    """
+    readings = decode_readings(route(messages)).where("id is not null and state in ('in', 'out')")
+    last = latest_per_key(readings, ["id"], [F.col("received_at"), F.col("payload")], ["state"])
+    watched = last.join(keep_active(sensors).where("parking_space_id is not null").distinct(), "id")
+    return (watched.groupBy("parking_space_id").agg(*[F.count_if(F.col("state") == s).cast("long").alias(f"{s}s") for s in ("in", "out")])
+            .where("ins > 0 and outs > 0"))
+
+
+def space_sensor_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parking spaces whose active sensors disagree on the current state, which the last change to arrive would hide."""
+    return sensor_conflicts(_feed(spark, base_dir), _registry(spark, base_dir))
+
+
+SPACE_SENSOR_CONFLICTS_SQL = f"""
+WITH r AS (SELECT d.id, d.state, r.parking_space_id,
+                  row_number() OVER (PARTITION BY d.id ORDER BY d.received_at DESC, d.payload DESC) AS n
+           FROM ({_DECODED_SQL}) d JOIN sensor_registry r ON d.id = r.id
+           WHERE {_ROUTED} AND r.is_active AND r.parking_space_id IS NOT NULL AND d.state IN ('in', 'out'))
+SELECT parking_space_id, count(*) FILTER (WHERE state = 'in') AS ins, count(*) FILTER (WHERE state = 'out') AS outs
+FROM r WHERE n = 1 GROUP BY 1 HAVING ins > 0 AND outs > 0
+"""
+
+
 # --- envelopes ------------------------------------------------------------------
 
 def envelopes(records: DataFrame, on_reject: str = "error") -> DataFrame:

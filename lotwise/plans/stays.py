@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.joins import as_of_join, containing_intervals
 from lotwise.plans.activity import parking_stay_durations, seconds_between
+from lotwise.plans.history import vehicle_history
 from lotwise.plans.sensors import space_state_changes, timed_records
 from lotwise.session import written
 
@@ -84,3 +85,33 @@ def spaces_taken(stays: DataFrame, records: DataFrame) -> DataFrame:
 def stay_parking_spaces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each parking stay with the space its vehicle took and how long the search lasted."""
     return spaces_taken(parking_stay_durations(spark, base_dir), space_state_changes(spark, base_dir))
+
+
+def parked_time_by_owner(stays: DataFrame, states: DataFrame) -> DataFrame:
+    """Parked seconds per owner, lot and month, each moment charged to the owner of that moment.
+
+    A stay is cut where a new state of its vehicle begins and at the turn of the month.
+    Time before a vehicle's first state, or without any, has a null owner.  Both inputs
+    are read several times and should be written tables.
+    """
+    owners = states.select(F.col("id").alias("vehicle_id"), F.col("valid_from").alias("at"), "owner_id")
+    stays = stays.where("left_at > entered_at").select(*STAY_COLUMNS)
+    at_entry = as_of_join(stays, owners, "vehicle_id", "entered_at", "at", ["owner_id"]).withColumn("at", F.col("entered_at"))
+    later = containing_intervals(owners, stays, "vehicle_id", "at", "entered_at", "left_at")
+    until = F.coalesce(F.lead("at").over(Window.partitionBy("in_id").orderBy("at")), F.col("left_at"))
+    pieces = at_entry.unionByName(later).withColumn("until", until).where("until > at")
+    # The last microsecond decides, as a piece may end just as a month begins.
+    last_month = F.trunc(F.col("until") - F.expr("INTERVAL 0.000001 SECOND"), "month")
+    months = pieces.withColumn("month", F.explode(F.sequence(F.trunc("at", "month"), last_month, F.expr("INTERVAL 1 MONTH"))))
+    begin = F.greatest("at", F.col("month").cast("timestamp"))
+    end = F.least("until", F.add_months("month", 1).cast("timestamp"))
+    group = ["owner_id", "parking_lot_id", "month"]
+    # Summed per stay first: a stay counts once, and a busy lot is many tasks' work.
+    return (months.groupBy(*group, "in_id").agg(F.sum(F.unix_micros(end) - F.unix_micros(begin)).alias("micros"))
+            .groupBy(*group).agg(F.count(F.lit(1)).alias("stays"), (F.sum("micros") / 1_000_000.0).alias("parked_seconds")))
+
+
+def owner_monthly_parking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parked time per vehicle owner, lot and month, charged to whoever owned the vehicle at the time, for invoices."""
+    stays = written(parking_stay_durations(spark, base_dir).select(*STAY_COLUMNS), "stays")
+    return parked_time_by_owner(stays, written(vehicle_history(spark, base_dir), "vehicle-states"))

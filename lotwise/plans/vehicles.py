@@ -100,9 +100,9 @@ def vehicle_record_problems(feed: DataFrame) -> DataFrame:
 
 def vehicle_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vehicle change records that break the declared schema, written apart from the accepted ones."""
-    root = shared_folder(spark, "vehicle-quarantine")
-    write_split(vehicle_record_problems(_feed(spark, base_dir)), "rejected", f"{root}/accepted", f"{root}/rejected")
-    return spark.read.parquet(f"{root}/rejected").select("partition", "offset", F.col("value").cast("string").alias("value"))
+    checked = vehicle_record_problems(_feed(spark, base_dir))
+    _, rejected = write_split(checked, "rejected", shared_folder(spark, "vehicle-quarantine"))
+    return rejected.select("partition", "offset", F.col("value").cast("string").alias("value"))
 
 
 VEHICLE_FEED_QUARANTINE_SQL = """

@@ -14,6 +14,7 @@ CASES = [
     (S.active_sensors, S.ACTIVE_SENSORS_SQL),
     (S.space_state_changes, S.SPACE_STATE_CHANGES_SQL),
     (S.sensor_readings_unmatched, S.SENSOR_READINGS_UNMATCHED_SQL),
+    (S.space_sensor_conflicts, S.SPACE_SENSOR_CONFLICTS_SQL),
     (S.space_state_envelopes, S.SPACE_STATE_ENVELOPES_SQL),
     (S.space_state_envelope_rejects, S.SPACE_STATE_ENVELOPE_REJECTS_SQL),
     (S.envelope_decode, S.ENVELOPE_DECODE_SQL),

@@ -265,10 +265,8 @@ def test_hash_store_and_latest_states_replay(spark, small):
 
 def test_quarantine_split(spark, small):
     from lotwise.sinks.tables import write_split
-    root = shared_folder(spark, "quarantine")
     feed = read_table(spark, small, "vehicle_feed")
-    write_split(V.vehicle_record_problems(feed), "rejected", f"{root}/ok", f"{root}/bad")
-    ok, bad = spark.read.parquet(f"{root}/ok"), spark.read.parquet(f"{root}/bad")
+    ok, bad = write_split(V.vehicle_record_problems(feed), "rejected", shared_folder(spark, "quarantine"))
     assert ok.count() + bad.count() == feed.count()
     assert spark_rows(bad.select("partition", "offset")) == spark_rows(
         V.vehicle_feed_quarantine(spark, small).select("partition", "offset"))
