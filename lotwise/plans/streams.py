@@ -19,9 +19,10 @@ from pyspark.sql.types import (BinaryType, StringType, StructField, StructType,
 from lotwise.functions.routing import route
 from lotwise.functions.schemas import TOPIC_RECORD
 from lotwise.plans.activity import COUNTS_KEYSPACE, VEHICLE_TYPES
+from lotwise.operators.latest import latest_per_key
 from lotwise.plans.capture import ACTIVITY_TOPIC, VEHICLE_TOPIC, Capture
 from lotwise.session import shared_folder, use_utc
-from lotwise.sinks.tables import VersionedTable
+from lotwise.sinks.tables import KeyedTable
 from lotwise.sinks.topics import archive_topics, read_archive
 from lotwise.sources.tables import (ACTIVITY_LOG, PARKING_SPACE, SENSOR_FEED, SENSOR_REGISTRY,
                                     VEHICLE_FEED, VEHICLE_REGISTRY, read_table, stream_table)
@@ -112,11 +113,11 @@ def hourly_counts_update_mode(spark: SparkSession, base_dir: str, polls: int = 4
     cap = publish_inputs(spark, base_dir, topics, f"{root}/state")
     batch = max(1, math.ceil(n / polls))
     vehicles = read_table(spark, base_dir, VEHICLE_REGISTRY, ["id", "vehicle_type"])
-    store = VersionedTable(spark, f"{root}/tables/hashes")
+    store = App.count_store(spark, f"{root}/tables/hashes")
     App.ensure_topic(spark, topics, ACTIVITY_TOPIC)
     records = P.count_records(P.hourly_counts(read_topic(spark, topics, ACTIVITY_TOPIC), vehicles))
     query = (records.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(store.sink(App.fold_count_records)).start())
+             .foreachBatch(store.sink()).start())
     try:
         before = None
         while before is None or cap.cursor() != before:
@@ -126,3 +127,45 @@ def hourly_counts_update_mode(spark: SparkSession, base_dir: str, polls: int = 4
     finally:
         query.stop()
     return hashes_to_counts(store.read())
+
+
+def last_activities(spark: SparkSession, path: str) -> KeyedTable:
+    """The last activity of each vehicle by time, then id, kept from activity rows in any order.
+
+    Vehicles that left stay in the table: a late row can then be told from a new one,
+    however late it is.
+    """
+    fields = ["timestamp", "id", "activity_type", "parking_lot_id"]
+
+    def last(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.where("vehicle_id is not null"), ["vehicle_id"], [F.col("timestamp"), F.col("id")], fields)
+
+    return KeyedTable(spark, path, "vehicle_id", last,
+                      lambda current, new: new if current is None else last(current.unionByName(new)))
+
+
+def vehicles_inside(last: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Vehicles whose last activity is an entry, with plate and owner where the vehicle is known."""
+    known = vehicles.select(F.col("id").alias("vehicle_id"), "license_plate", "owner_id")
+    return (last.where("activity_type = 'in'").select("vehicle_id", "parking_lot_id", F.col("timestamp").alias("since"))
+            .join(known, "vehicle_id", "left"))
+
+
+def lot_vehicles_inside(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vehicles now parked in each lot, kept current from gate events: for evacuations and abandoned vehicles."""
+    use_utc(spark)
+    schema = read_table(spark, base_dir, ACTIVITY_LOG).schema
+    root = shared_folder(spark, "inside")
+    table = last_activities(spark, f"{root}/last")
+    query = (stream_table(spark, base_dir, ACTIVITY_LOG, schema).writeStream.option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).foreachBatch(table.sink()).start())
+    query.awaitTermination()
+    return vehicles_inside(table.read(), read_table(spark, base_dir, VEHICLE_REGISTRY))
+
+
+LOT_VEHICLES_INSIDE_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY timestamp DESC, id DESC) AS n
+           FROM activity_log WHERE vehicle_id IS NOT NULL)
+SELECT l.vehicle_id, l.parking_lot_id, l.timestamp AT TIME ZONE 'UTC' AS since, v.license_plate, v.owner_id
+FROM l LEFT JOIN vehicle_registry v ON v.id = l.vehicle_id WHERE l.n = 1 AND l.activity_type = 'in'
+"""

@@ -21,7 +21,7 @@ from lotwise.operators.joins import interval_join
 from lotwise.operators.latest import fold_hashes, latest_per_key, merge_hashes
 from lotwise.operators.sequences import row_numbers, with_neighbour
 from lotwise.session import shared_folder, use_utc, written
-from lotwise.sinks.tables import VersionedTable, write_split
+from lotwise.sinks.tables import KeyedTable, write_split
 from lotwise.sources.tables import ACTIVITY_LOG, VEHICLE_FEED, VEHICLE_REGISTRY, read_table
 from lotwise.sources.topics import ReplayConsumer, partition_positions
 
@@ -151,19 +151,19 @@ def current_vehicles(versions: DataFrame) -> DataFrame:
                        millis_time("updated_at").alias("updated_at"), "is_tracked", "owner_id")
 
 
-def fold_vehicle_changes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of vehicle change records into the vehicle table: the
-    last record per id in arrival order replaces the row or inserts it."""
-    new = current_vehicles(decode_versions(batch))
-    if current is None:
-        return new
-    return current.join(new.select("id"), "id", "left_anti").unionByName(new)
+def vehicle_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The vehicle table kept from batches of change records: the last record per id in
+    arrival order replaces the row or inserts it."""
+    def replace(current: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if current is None else current.join(new.select("id"), "id", "left_anti").unionByName(new)
+
+    return KeyedTable(spark, path, "id", lambda batch: current_vehicles(decode_versions(batch)), replace)
 
 
 def vehicle_current_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed vehicle table built from the change topic, each record upserted by id in arrival order."""
-    vehicles = VersionedTable(spark, shared_folder(spark, "vehicles"))
-    vehicles.update(fold_vehicle_changes, _feed(spark, base_dir), 0)
+    vehicles = vehicle_table(spark, shared_folder(spark, "vehicles"))
+    vehicles.update(_feed(spark, base_dir), 0)
     return vehicles.read()
 
 
@@ -244,15 +244,15 @@ def vehicle_hashes(feed: DataFrame, keyspace: str = "vehicles") -> DataFrame:
     return fold_hashes(recs, key, F.col("fields"), arrival_order(recs))
 
 
-def fold_vehicle_hashes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Write a batch of vehicle change records to the store of vehicle hashes."""
-    return merge_hashes(current, vehicle_hashes(batch))
+def vehicle_hash_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The store of vehicle hashes kept from batches of change records."""
+    return KeyedTable(spark, path, "hash_key", vehicle_hashes, merge_hashes)
 
 
 def vehicle_hash_cache(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store of one hash per vehicle, each change record overwriting the fields it carries."""
-    hashes = VersionedTable(spark, shared_folder(spark, "vehicle-hashes"))
-    hashes.update(fold_vehicle_hashes, _feed(spark, base_dir), 0)
+    hashes = vehicle_hash_store(spark, shared_folder(spark, "vehicle-hashes"))
+    hashes.update(_feed(spark, base_dir), 0)
     return hashes.read()
 
 

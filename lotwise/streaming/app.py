@@ -34,7 +34,7 @@ from lotwise.functions.routing import SENSOR_RULES
 from lotwise.operators.latest import apply_updates, merge_hashes
 from lotwise.plans.activity import counts_to_hashes
 from lotwise.plans.sensors import unwrap_envelopes
-from lotwise.sinks.tables import VersionedTable
+from lotwise.sinks.tables import KeyedTable
 from lotwise.sinks.topics import write_topic
 from lotwise.sources.topics import read_topic, topic_path
 from lotwise.streaming import pipelines as P
@@ -79,28 +79,35 @@ def ensure_topic(spark: SparkSession, root: str, topic: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
 
 
-def space_table(spark: SparkSession, cfg: AppConfig) -> VersionedTable:
-    return VersionedTable(spark, f"{cfg.tables.rstrip('/')}/parking_spaces")
+def space_changes(batch: DataFrame) -> DataFrame:
+    """Envelope records as changes of the space table, in arrival order by ``timestamp`` and ``value``."""
+    env = batch.select(F.col("key").cast("string").alias("key_json"),
+                       F.col("value").cast("string").alias("value_json"), "timestamp", "value")
+    return unwrap_envelopes(env).withColumn("updated_at", parse_wire_time("updated_at"))
 
 
-def hash_store(spark: SparkSession, cfg: AppConfig) -> VersionedTable:
-    return VersionedTable(spark, f"{cfg.tables.rstrip('/')}/parking_lot_vehicle_hashes")
+def space_table(spark: SparkSession, cfg: AppConfig) -> KeyedTable:
+    """The parking-space table; changes update its rows and never add any."""
+    def fold(current: DataFrame, changes: DataFrame) -> DataFrame:
+        return apply_updates(current, changes, "id", SPACE_FIELDS, [F.col("timestamp"), F.col("value")])
 
+    return KeyedTable(spark, f"{cfg.tables.rstrip('/')}/parking_spaces", "id", space_changes, fold)
 
-def fold_space_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply a batch of envelope records to the space table (update only)."""
-    env = batch.select(F.col("key").cast("string").alias("key_json"),
-                       F.col("value").cast("string").alias("value_json"), "timestamp", "value")
-    changes = unwrap_envelopes(env).withColumn("updated_at", parse_wire_time("updated_at"))
-    return apply_updates(current, changes, "id", SPACE_FIELDS, [F.col("timestamp"), F.col("value")])
+
+def count_hashes(batch: DataFrame) -> DataFrame:
+    """Hourly count records as hashes, the last record of an hour counting."""
+    return counts_to_hashes(batch.select(F.col("key").cast("string").alias("key"),
+                                         F.col("value").cast("string").alias("value"), "timestamp"),
+                            order=F.col("timestamp"))
+
+
+def count_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The store of one hash per hour."""
+    return KeyedTable(spark, path, "hash_key", count_hashes, merge_hashes)
 
 
-def fold_count_records(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold a batch of hourly count records into the hash table."""
-    new = counts_to_hashes(batch.select(F.col("key").cast("string").alias("key"),
-                                        F.col("value").cast("string").alias("value"), "timestamp"),
-                           order=F.col("timestamp"))
-    return merge_hashes(current, new)
+def hash_store(spark: SparkSession, cfg: AppConfig) -> KeyedTable:
+    return count_store(spark, f"{cfg.tables.rstrip('/')}/parking_lot_vehicle_hashes")
 
 
 def _topic(spark: SparkSession, cfg: AppConfig, name: str) -> DataFrame:
@@ -156,13 +163,13 @@ def start_stage(spark: SparkSession, cfg: AppConfig, stage: str,
         for t in ("parking_space_state", "parking_lot_vehicle"):
             ensure_topic(spark, cfg.topics, t)
         spaces = space_table(spark, cfg)
-        if spaces.version() is None:
+        if spaces.read() is None:
             spaces.initialise(cfg.spaces.select("id", *SPACE_FIELDS))
         hashes = hash_store(spark, cfg)
         return [_sink(_topic(spark, cfg, "parking_space_state"), cfg, "parking_spaces",
-                      spaces.sink(fold_space_changes)),
+                      spaces.sink()),
                 _sink(_topic(spark, cfg, "parking_lot_vehicle"), cfg, "parking_lot_vehicle_hashes",
-                      hashes.sink(fold_count_records))]
+                      hashes.sink())]
     raise ValueError(f"unknown stage {stage!r}")
 
 

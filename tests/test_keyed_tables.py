@@ -1,23 +1,86 @@
 """Keyed tables under restarts, and the end of the application."""
 
+import datetime as dt
+import os
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.plans import streams
 from lotwise.session import shared_folder
-from lotwise.sinks.tables import VersionedTable
+from lotwise.sinks.tables import KeyedTable
 from lotwise.streaming import app
 
 
+def add(current, batch):
+    return batch if current is None else current.union(batch)
+
+
+def files(path):
+    return {os.path.join(folder, f) for folder, _, names in os.walk(path.removeprefix("file:")) for f in names if f.endswith(".parquet")}
+
+
+def test_untouched_parts_keep_their_files(spark):
+    root = shared_folder(spark, "parts-test")
+    table = KeyedTable(spark, root, "id", lambda batch: batch, add, parts=8)
+    table.initialise(spark.range(100))
+    before = files(f"{root}/rows")
+    table.update(spark.range(7, 8), 0)
+    after = files(f"{root}/rows")
+    assert len(before) == len(after) == 8 and len(before & after) == 7
+    assert sorted(r.id for r in table.read().collect()) == sorted([*range(100), 7])
+    table.update(spark.range(0), 1)
+    assert files(f"{root}/rows") == after
+
+
+@pytest.mark.parametrize("started", [True, False])
+def test_an_update_cut_short_is_finished_by_the_next(spark, monkeypatch, started):
+    root = shared_folder(spark, "cut-test")
+
+    def opened():
+        return KeyedTable(spark, root, "id", lambda batch: batch, add, parts=4)
+
+    if started:
+        opened().initialise(spark.range(20))
+    want = [*range(20)] * started + [3, 4]
+    with monkeypatch.context() as m:  # the process ends before the parts are in place
+        m.setattr(KeyedTable, "_put_in_place", lambda self: None)
+        opened().update(spark.range(3, 5), 0)
+    assert sorted(r.id for r in opened().read().collect()) == sorted(want)
+    opened().update(spark.range(3, 5), 0)  # replayed
+    assert sorted(r.id for r in opened().read().collect()) == sorted(want)
+    opened().update(spark.range(5, 6), 1)
+    assert sorted(r.id for r in opened().read().collect()) == sorted([*want, 5])
+
+
+def test_vehicles_inside_whatever_the_order_of_arrival(spark):
+    pick, start = random.Random(5), dt.datetime(2026, 3, 1)
+    made = [(n, pick.choice(["in", "in", "out", "exit"]), pick.choice([None, *range(1, 12)]), start + dt.timedelta(hours=pick.randrange(40)), pick.randrange(3))
+            for n in range(150)]
+    last = {a[2]: a for a in sorted(made, key=lambda a: (a[3], a[0])) if a[2] is not None}
+    want = {(v, a[4], a[3], "P1" if v == 1 else None, 7 if v == 1 else None) for v, a in last.items() if a[1] == "in"}
+    vehicles = spark.createDataFrame([(1, "P1", 7), (99, "P9", 7)], "id long, license_plate string, owner_id long")
+    schema = "id long, activity_type string, vehicle_id long, timestamp timestamp, parking_lot_id int"
+    for _ in range(2):
+        pick.shuffle(made)
+        root = shared_folder(spark, "inside-test")
+        for n in range(0, 150, 50):  # stopped and started again between the batches
+            spark.createDataFrame(made[n:n + 50], schema).write.mode("append").parquet(f"{root}/in")
+            table = streams.last_activities(spark, f"{root}/table")
+            query = (spark.readStream.schema(schema).parquet(f"{root}/in").writeStream.option("checkpointLocation", f"{root}/checkpoint")
+                     .trigger(availableNow=True).foreachBatch(table.sink()).start())
+            query.awaitTermination()
+        assert {tuple(r) for r in streams.vehicles_inside(table.read(), vehicles).collect()} == want
+
+
 def test_a_new_checkpoint_over_an_old_table_loses_nothing(spark):
     root = shared_folder(spark, "keyed-test")
-    table = VersionedTable(spark, f"{root}/table")
-
-    def fold(current, batch):
-        return batch if current is None else current.union(batch)
+    table = KeyedTable(spark, f"{root}/table", "id", lambda batch: batch, add)
 
     def run(checkpoint):
         query = (spark.readStream.schema("id long").parquet(f"{root}/in").writeStream.option("checkpointLocation", f"{root}/{checkpoint}")
-                 .trigger(availableNow=True).foreachBatch(table.sink(fold)).start())
+                 .trigger(availableNow=True).foreachBatch(table.sink()).start())
         query.awaitTermination()
         assert query.exception() is None
 
@@ -27,8 +90,8 @@ def test_a_new_checkpoint_over_an_old_table_loses_nothing(spark):
     assert sorted(r.id for r in table.read().collect()) == [0, 1, 2]
     run("second")
     assert sorted(r.id for r in table.read().collect()) == [0, 0, 1, 1, 2, 2]
-    table.update(fold, spark.range(9, 10), 0, "other")
-    table.update(fold, spark.range(9, 10), 0, "other")  # a replayed batch
+    table.update(spark.range(9, 10), 0, "other")
+    table.update(spark.range(9, 10), 0, "other")  # a replayed batch
     assert table.read().where("id = 9").count() == 1
 
 

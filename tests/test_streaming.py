@@ -11,7 +11,6 @@ from lotwise.plans import streams as ST
 from lotwise.plans import vehicles as V
 from lotwise.plans.capture import ACTIVITY_TOPIC, Capture, capture_records
 from lotwise.session import shared_folder
-from lotwise.sinks.tables import VersionedTable
 from lotwise.sources.tables import read_table
 from lotwise.sources.topics import read_topic, topic_path
 from lotwise.streaming import app as App
@@ -76,10 +75,9 @@ def test_space_sink_replay_changes_nothing(spark, small, app_run):
     table = App.space_table(spark, app_run)
     before = spark_rows(table.read())
     batch = _topic_rows(spark, app_run, "parking_space_state")
-    table.update(App.fold_space_changes, batch, table.version())  # replay of a committed batch
+    # Folding the same changes again changes nothing.
+    table.update(batch, 0, "again")
     assert spark_rows(table.read()) == before
-    # Folding the same changes again into the current table also changes nothing.
-    assert spark_rows(App.fold_space_changes(table.read(), batch)) == before
 
 
 def test_counts_resume_after_restart(spark, small):
@@ -90,12 +88,12 @@ def test_counts_resume_after_restart(spark, small):
     cap = Capture(spark, acts, "id", ACTIVITY_TOPIC, topics, f"{root}/state")
     App.ensure_topic(spark, topics, ACTIVITY_TOPIC)
     vehicles = read_table(spark, small, "vehicle_registry", ["id", "vehicle_type"])
-    store = VersionedTable(spark, f"{root}/hashes")
+    store = App.count_store(spark, f"{root}/hashes")
     for _ in range(3):
         cap.run(1200)
         recs = P.count_records(P.hourly_counts(read_topic(spark, topics, ACTIVITY_TOPIC), vehicles))
         q = (recs.writeStream.outputMode("complete").option("checkpointLocation", f"{root}/ck")
-             .trigger(availableNow=True).foreachBatch(store.sink(App.fold_count_records)).start())
+             .trigger(availableNow=True).foreachBatch(store.sink()).start())
         q.awaitTermination()
     assert spark_rows(store.read()) == spark_rows(A.hourly_counts_store(spark, small))
 
@@ -111,7 +109,7 @@ def test_late_row_complete_versus_update(spark, mode, late_counted):
     root = shared_folder(spark, "late-test")
     topics = f"{root}/topics"
     vehicles = spark.createDataFrame([(1, "car")], "id long, vehicle_type string")
-    store = VersionedTable(spark, f"{root}/hashes")
+    store = App.count_store(spark, f"{root}/hashes")
     App.ensure_topic(spark, topics, ACTIVITY_TOPIC)
     batches = [[(1, "in", 1, "2026-03-01 10:00:00", 1), (2, "in", 1, "2026-03-01 14:00:00", 1)],
                [(3, "out", 1, "2026-03-01 10:30:00", 1), (4, "out", 1, "2026-03-01 14:30:00", 1)]]
@@ -120,7 +118,7 @@ def test_late_row_complete_versus_update(spark, mode, late_counted):
             f"{topic_path(topics, ACTIVITY_TOPIC)}/poll={i + 1}")
         recs = P.count_records(P.hourly_counts(read_topic(spark, topics, ACTIVITY_TOPIC), vehicles))
         q = (recs.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/ck")
-             .trigger(availableNow=True).foreachBatch(store.sink(App.fold_count_records)).start())
+             .trigger(availableNow=True).foreachBatch(store.sink()).start())
         q.awaitTermination()
     counts = {r.window_start: r.car for r in ST.hashes_to_counts(store.read()).collect()}
     # The 10:30 row is hours behind the watermark (14:00 minus one minute).
@@ -243,21 +241,26 @@ def test_vehicle_table_from_stream_in_two_runs(spark, small):
     feed = read_table(spark, small, "vehicle_feed")
     cut = dt.datetime(2025, 6, 1)
     folder = f"{root}/feed"
-    table = VersionedTable(spark, f"{root}/vehicles")
+    table = V.vehicle_table(spark, f"{root}/vehicles")
     for i, part in enumerate([feed.where(F.col("timestamp") <= cut), feed.where(F.col("timestamp") > cut)]):
         part.write.mode("overwrite").parquet(f"{folder}/part={i}")
         q = (read_topic(spark, root, "feed").writeStream.option("checkpointLocation", f"{root}/ck")
-             .trigger(availableNow=True).foreachBatch(table.sink(V.fold_vehicle_changes)).start())
+             .trigger(availableNow=True).foreachBatch(table.sink()).start())
         q.awaitTermination()
     assert spark_rows(table.read()) == spark_rows(V.vehicle_current_from_feed(spark, small))
     # Replaying the whole feed into the final table changes nothing.
-    assert spark_rows(V.fold_vehicle_changes(table.read(), feed)) == spark_rows(table.read())
+    before = spark_rows(table.read())
+    table.update(feed, 0, "again")
+    assert spark_rows(table.read()) == before
 
 
 def test_hash_store_and_latest_states_replay(spark, small):
     counts = A.count_records(A.hourly_vehicle_counts(spark, small)).withColumn("timestamp", F.current_timestamp())
-    store = App.fold_count_records(None, counts)
-    assert spark_rows(App.fold_count_records(store, counts)) == spark_rows(store)
+    store = App.count_store(spark, shared_folder(spark, "count-replay"))
+    store.update(counts, 0)
+    before = spark_rows(store.read())
+    store.update(counts, 1)
+    assert before and spark_rows(store.read()) == before
     recs = S._records(spark, small)
     latest = S.latest_states(recs)
     assert spark_rows(S.latest_states(recs, latest)) == spark_rows(latest)
@@ -313,5 +316,8 @@ def test_replay_from_committed_offsets(spark, small):
 
 def test_vehicle_hashes_replay_changes_nothing(spark, small):
     feed = read_table(spark, small, "vehicle_feed")
-    store = V.vehicle_hash_cache(spark, small)
-    assert spark_rows(V.fold_vehicle_hashes(store, feed)) == spark_rows(store)
+    store = V.vehicle_hash_store(spark, shared_folder(spark, "hash-replay"))
+    store.update(feed, 0)
+    before = spark_rows(store.read())
+    store.update(feed, 1)
+    assert before and spark_rows(store.read()) == before
