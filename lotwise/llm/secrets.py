@@ -2,11 +2,14 @@
 sensitive names.
 
 The second search reads source and configuration syntax as pairs of a name and
-a literal (``name = "..."``, ``"name": "..."``, ``NAME=...``, ``name: ...``),
-also with a type (``name: str = "..."``) or several names (``a = b = "..."``).  A name
-assigned from another name takes over that name's literal, so a secret is
-found through the constant that holds it.  A literal counts as secret by how
-sensitive its names are and how random it looks.
+literals.  It finds a target (``name =``, ``"name":``, ``settings["name"] =``, also with a
+type, as in ``name: str =``, or several names, as in ``a = b =``) and then reads the
+expression after it token by token: strings with prefixes, triple quotes, parentheses,
+parts joined by ``+`` or standing side by side, bare values, and YAML blocks.  A call's result is not a
+literal.  ``key="name" value="..."`` names its value too.  A name in an expression stands
+for the literals it was assigned, so a secret is found through the constant that
+holds it.  A literal counts as secret by how sensitive its names are and how random
+it looks.
 """
 
 from __future__ import annotations
@@ -28,13 +31,22 @@ _NAMED = re.compile("password|passwd|secret|token|api_?key", re.I | re.A)
 
 # A type such as str, Optional[str], string | null or &'static str.
 _TYPE = r"""[&*]?(?:'\w+[ ])?[A-Za-z_$][\w$.]{0,80}(?:[<\[][^"=\n]{0,80}?[>\]]+)?[?!]?(?:\[\])?"""
-_PAIR = re.compile(rf"""
-    (?<![\w$.-]) ["']? (?P<name>[A-Za-z_$][\w$.-]{{0,80}}) ["']?
+_TARGET = re.compile(rf"""
+    (?<![\w$.-]) ["']? (?P<name>[A-Za-z_$][\w$.-]{{0,80}}) ["']? \]?
     # Types and further names, if another "=" follows that can't be the end of a value.
     (?P<more> (?: (?: [?!]?[ \t]*:(?!:)[ \t]*{_TYPE}(?:[ ]?\|[ ]?{_TYPE}){{0,5}} | [ \t]*=(?!=)[ \t]*[A-Za-z_$][\w$.-]{{0,80}} | [ \t]+string )
         (?= [ \t]+=(?![=>~]) | =["'][^\s"',;:(){{}}\[\]<>] ) ){{0,8}} )
     [ \t]* (?:=>|:=|=(?!=)|:(?!:)) [ \t]*
-    (?: "(?P<double>(?:[^"\\\n]|\\.)*)" | '(?P<single>(?:[^'\\\n]|\\.)*)' | (?P<bare>[^\s"',;(){{}}\[\]<>]+) )""", re.X | re.A)
+    (?: [|>][+-]?[ \t]*\n (?P<indent>[ \t]+) (?P<block>\S[^\n]*(?:\n(?P=indent)[^\n]+)*) | (?=[^\s,;)\[\]{{}}<>]) )""", re.X | re.A)
+_TOKEN = re.compile(r"""
+    (?P<open>\([ \t\n]*)
+    | (?:[rbfuRBFU]{1,2}(?=["']))?
+      (?: \"""(?P<long>[\s\S]*?)\""" | \'\'\'(?P<long_single>[\s\S]*?)\'\'\'
+        | "(?P<double>(?:[^"\\\n]|\\.)*)" | '(?P<single>(?:[^'\\\n]|\\.)*)' )
+    | (?P<bare>[^\s"',;(){}\[\]<>]+)""", re.X | re.A)
+_PLUS = re.compile(r"[ \t]*\+[ \t]*(?:\\?\n[ \t]*)?")
+_BESIDE = re.compile(r"""\s*(?=[rbfuRBFU]{0,2}["'])""")
+_BLOCK_VALUE = re.compile(r"^[ \t]*(\S+)[ \t]*$", re.M)
 _IDENTIFIER = re.compile(r"[A-Za-z_$][\w$.]*\Z", re.A)
 _CHAINED = re.compile(r"=[ \t]*([A-Za-z_$][\w$.-]*)", re.A)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
@@ -60,20 +72,62 @@ def _value_score(value: str) -> float:
     return bits if kinds > 1 else bits / 2
 
 
+def _expression(text: str, at: int, known: dict[str, int]) -> tuple[list[tuple[int, int]], list[int], int]:
+    """The literals in the expression that starts at ``at``, the earlier assignments
+    whose names it holds, and where it ends."""
+    found, used, bare, inside, joined = [], [], [], False, False
+    while token := _TOKEN.match(text, at):
+        kind, at = token.lastgroup, token.end()
+        if kind == "open":
+            inside = True
+            continue
+        if kind == "bare":
+            start, end = token.span()
+            if text[end:end + 1] == "(":  # a call
+                break
+            if text[end:end + 1] in ("'", '"') and text[end - 1] == "+":
+                at = end = end - 1
+            value = text[start:end]
+            if _IDENTIFIER.match(value) and value in known:
+                used.append(known[value])
+            else:
+                bare.append((start, end))
+        else:
+            found.append(token.span(kind))
+        more = _PLUS.match(text, at) or (inside and kind != "bare" and _BESIDE.match(text, at))
+        if not more:
+            break
+        at, joined = more.end(), True
+    # What is joined without quotes is a name, not a value.
+    return found if joined else found + bare, used, at
+
+
 def assigned_literals(text: str, threshold: float = 5.0) -> list[tuple[int, int]]:
     """Spans of literals that reach sensitive names, in order."""
-    literals: dict[str, tuple[int, int]] = {}
-    names: dict[tuple[int, int], int] = {}
-    for m in _PAIR.finditer(text):
-        name, kind = m["name"], m.lastgroup
-        span, value = m.span(kind), m[kind]
-        if kind == "bare" and _IDENTIFIER.match(value) and value in literals:
-            span = literals[value]
-        for target in (name, *_CHAINED.findall(m["more"])):
-            literals[target] = span
+    known: dict[str, int] = {}  # the last assignment of each name
+    assignments, scores = [], []
+    at, label, label_end = 0, "", -1
+    while m := _TARGET.search(text, at):
+        if m["block"]:
+            spans = [(m.start("block") + v.start(1), m.start("block") + v.end(1)) for v in _BLOCK_VALUE.finditer(m["block"])]
+            used, at = [], m.end()
+        else:
+            spans, used, at = _expression(text, m.end(), known)
+        targets = [m["name"], *_CHAINED.findall(m["more"])]
+        if m["name"].lower() == "value" and label and not text[label_end:m.start()].strip(" \t\n,;"):
+            targets.append(label)
+        known.update(dict.fromkeys(targets, len(assignments)))
+        assignments.append((spans, used))
         # What looks like a type can be a name, as in "note: password = ...".
-        names[span] = max(names.get(span, 0), *map(_name_score, (name, *re.findall(r"[\w$.-]+", m["more"]))))
-    return sorted(s for s, score in names.items() if score >= 2 and score + _value_score(text[slice(*s)]) >= threshold)
+        scores.append(max(map(_name_score, (*targets, *re.findall(r"[\w$.-]+", m["more"])))))
+        label = text[slice(*spans[0])] if spans and m["name"].lower() in ("key", "name", "id") else ""
+        label_end = at
+    # Names are assigned before they are used, so one pass back reaches every constant.
+    for n in reversed(range(len(assignments))):
+        for earlier in assignments[n][1]:
+            scores[earlier] = max(scores[earlier], scores[n])
+    return sorted(s for (spans, _), score in zip(assignments, scores) if score >= 2
+                  for s in spans if score + _value_score(text[slice(*s)]) >= threshold)
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int]]:
