@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.session import written
+
 _B = "__bucket"
 _HAS = "__has_neighbour"
 
@@ -58,26 +60,30 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return joined.select(*df.columns, *filled)
 
 
+def _blocks(df: DataFrame, order_col: str, rows_per_block: int) -> DataFrame:
+    """Rows cut along ``order_col`` into numbered blocks of about equal row counts: at most
+    about ``rows_per_block`` rows each, and at least two blocks per core.
+
+    Spark draws the bounds from a sample of the rows, so clustered values fill no block
+    more than others.  The blocks are written, as a second run could draw other bounds.
+    """
+    n = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, min(n, max(-(-n // rows_per_block), 2 * cores)))
+    return written(df.repartitionByRange(blocks, order_col).withColumn(_B, F.spark_partition_id()), "blocks")
+
+
 def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
                        rows_per_block: int = 1_000_000) -> DataFrame:
     """Add ``name``: the largest ``value_col`` among rows with a smaller
     ``order_col`` (a unique integer), null for the first row.
 
-    The order column's range is cut into blocks of at most about
-    ``rows_per_block`` rows, and into at least two blocks per core so that
-    every core has work.  Each block computes its own running maximum; the
-    maximum of all earlier blocks comes from a table with one row per
-    block, whose size is bounded by the larger of the row count divided by
-    ``rows_per_block`` and twice the core count, so it is broadcast safely.
+    Each block of rows computes its own running maximum; the maximum of all
+    earlier blocks comes from a table with one row per block, whose size is
+    bounded by the larger of the row count divided by ``rows_per_block`` and
+    twice the core count, so it is broadcast safely.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
-        return df.withColumn(name, F.lit(None).cast(df.schema[value_col].dataType))
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, min(stats["n"], max(-(-stats["n"] // rows_per_block), 2 * cores)))
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // blocks))
-    staged = df.withColumn(_B, F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)))
+    staged = _blocks(df, order_col, rows_per_block)
     prior = (staged.groupBy(_B).agg(F.max(value_col).alias("__block_max"))
              .withColumn("__before_block", F.max("__block_max").over(
                  Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)))
@@ -114,19 +120,11 @@ def ranks(df: DataFrame, order_col: str, name: str, rows_per_block: int = 1_000_
     """Add ``name``: the position (from 1) of each row by ``order_col``, a
     unique integer, over the whole table.
 
-    The column's range is cut into blocks as in ``running_max_before``; rows
-    are numbered inside each block and offset by the row counts of earlier
-    blocks, from a table with one row per block (broadcast, size bounded by
-    the block count).
+    Rows are numbered inside blocks, as in ``running_max_before``, and offset by
+    the row counts of earlier blocks, from a table with one row per block
+    (broadcast, size bounded by the block count).
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, min(stats["n"], max(-(-stats["n"] // rows_per_block), 2 * cores)))
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // blocks))
-    staged = df.withColumn(_B, F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)))
+    staged = _blocks(df, order_col, rows_per_block)
     before = (staged.groupBy(_B).agg(F.count(F.lit(1)).alias("__c"))
               .withColumn("__before", F.coalesce(F.sum("__c").over(
                   Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
