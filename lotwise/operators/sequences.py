@@ -60,8 +60,8 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return joined.select(*df.columns, *filled)
 
 
-def _blocks(df: DataFrame, order_col: str, rows_per_block: int) -> DataFrame:
-    """Rows cut along ``order_col`` into numbered blocks of about equal row counts: at most
+def _blocks(df: DataFrame, order: str | Sequence[str], rows_per_block: int) -> DataFrame:
+    """Rows cut along the columns ``order`` into numbered blocks of about equal row counts: at most
     about ``rows_per_block`` rows each, and at least two blocks per core.
 
     Spark draws the bounds from a sample of the rows, so clustered values fill no block
@@ -70,7 +70,8 @@ def _blocks(df: DataFrame, order_col: str, rows_per_block: int) -> DataFrame:
     n = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, min(n, max(-(-n // rows_per_block), 2 * cores)))
-    return written(df.repartitionByRange(blocks, order_col).withColumn(_B, F.spark_partition_id()), "blocks")
+    columns = [order] if isinstance(order, str) else order
+    return written(df.repartitionByRange(blocks, *columns).withColumn(_B, F.spark_partition_id()), "blocks")
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
@@ -116,20 +117,20 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buc
     return joined.select(*df.columns, (F.col("__before") + F.col("__n")).cast("int").alias(name))
 
 
-def ranks(df: DataFrame, order_col: str, name: str, rows_per_block: int = 1_000_000) -> DataFrame:
-    """Add ``name``: the position (from 1) of each row by ``order_col``, a
-    unique integer, over the whole table.
+def ranks(df: DataFrame, order: str | Sequence[str], name: str, rows_per_block: int = 1_000_000) -> DataFrame:
+    """Add ``name``: the position (from 1) of each row by the columns ``order`` over the
+    whole table; equal rows share the first of their positions.
 
     Rows are numbered inside blocks, as in ``running_max_before``, and offset by
     the row counts of earlier blocks, from a table with one row per block
     (broadcast, size bounded by the block count).
     """
-    staged = _blocks(df, order_col, rows_per_block)
+    staged = _blocks(df, order, rows_per_block)
     before = (staged.groupBy(_B).agg(F.count(F.lit(1)).alias("__c"))
               .withColumn("__before", F.coalesce(F.sum("__c").over(
                   Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .drop("__c"))
-    inside = staged.withColumn("__n", F.row_number().over(Window.partitionBy(_B).orderBy(order_col)))
+    inside = staged.withColumn("__n", F.rank().over(Window.partitionBy(_B).orderBy(order)))
     out = inside.join(F.broadcast(before), _B, "left")
     return out.withColumn(name, (F.col("__before") + F.col("__n")).cast("long")).drop(_B, "__n", "__before")
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.codecs import event_time, with_json
 from lotwise.functions.schemas import ACTIVITY_RECORD, VEHICLE_RECORD
 from lotwise.session import shared_folder, use_utc
-from lotwise.sources.capture import (CursorStore, id_poll_bounds, json_record, poll_changes,
-                                     poll_folder, poll_increasing, poll_until_caught_up)
+from lotwise.sources.capture import (CursorStore, capture_time, json_record, poll_changes, poll_folder, poll_increasing,
+                                     poll_until_caught_up, rows_after_change, rows_after_id, run_staged_polls, staged_polls)
 from lotwise.sources.tables import ACTIVITY_LOG, VEHICLE_REGISTRY, read_table
 from lotwise.sources.topics import as_records, read_topic, topic_path
 
@@ -141,25 +141,26 @@ def capture_rounds(spark: SparkSession, table: DataFrame, id_col: str, state_dir
     def write(rows: DataFrame, poll: int) -> None:
         rows.select(id_col).write.mode("overwrite").parquet(poll_folder(out_dir, poll))
 
+    poll_fn, polls = poll_changes if by_change_time else poll_increasing, 0
     if store.load() is None:
         write(table.limit(0), 0)  # the output exists even if nothing is captured
-    polls = 0
-    if not by_change_time:
-        # Finish a poll a stop interrupted, then take the bounds of all
-        # remaining polls from one ranking pass instead of one search per poll.
-        state = store.load() or {"cursor": None, "poll": 0}
-        if state.get("pending") is not None:
-            poll_increasing(table, id_col, store, write, batch)
-            polls += 1
-        for bound in id_poll_bounds(table, id_col, (store.load() or {}).get("cursor"), batch):
-            if max_polls is not None and polls >= max_polls:
-                break
-            poll_increasing(table, id_col, store, write, batch, bound=bound)
-            polls += 1
+    elif store.load().get("pending") is not None:  # finish the poll that a stop interrupted
+        poll_fn(table, id_col, store, write, batch)
+        polls += 1
+    cursor = (store.load() or {}).get("cursor")
+    if by_change_time:
+        after = rows_after_change(table, id_col, cursor).select(F.unix_micros(capture_time()).alias("__time"), id_col)
+        staged = staged_polls(after.dropna(), ["__time", id_col], batch)
+    else:
+        after = rows_after_id(table, id_col, cursor).select(id_col)
+        staged = [(end, rows) for (end,), rows in staged_polls(after.dropna(), [id_col], batch)]
+    if max_polls is not None:
+        staged = staged[:max(0, max_polls - polls)]
+    run_staged_polls(staged, store, write)
+    polls += len(staged)
     if max_polls is None or polls < max_polls:
         # Rows added meanwhile are caught by ordinary polls.
-        poll_until_caught_up(poll_changes if by_change_time else poll_increasing, table, id_col, store,
-                             write, batch, None if max_polls is None else max_polls - polls)
+        poll_until_caught_up(poll_fn, table, id_col, store, write, batch, None if max_polls is None else max_polls - polls)
     return spark.read.parquet(out_dir).select(F.col(id_col).alias("id"), F.col("poll").cast("int"))
 
 

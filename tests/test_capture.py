@@ -81,6 +81,40 @@ def test_rounds_resume_after_stop(spark, small):
     assert all(r.poll == k // 700 + 1 for k, r in enumerate(ranked))
 
 
+@pytest.mark.parametrize("by_time", [False, True])
+def test_polls_read_only_their_own_rows(spark, by_time, monkeypatch):
+    """However many polls a table takes, none but the last, which finds nothing new, searches it."""
+    searches = []
+    for name in ("poll_increasing", "poll_changes"):
+        monkeypatch.setattr(C, name, lambda *a, poll=getattr(C, name): searches.append(1) or poll(*a))
+    rows = [(i * 7 % 50, dt.datetime(2026, 1, 1 + i % 3), None) for i in range(50)]
+    table = spark.createDataFrame(rows, "id long, created_at timestamp, updated_at timestamp")
+    root = shared_folder(spark, "staged-rounds")
+    got = C.capture_rounds(spark, table, "id", f"{root}/s", f"{root}/o", 10, by_change_time=by_time).collect()
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]) if by_time else r[0])
+    assert sorted(map(tuple, got)) == sorted((r[0], k // 10 + 1) for k, r in enumerate(ordered))
+    assert len(searches) == 1
+
+
+def test_interrupted_poll_is_repeated(spark, small, monkeypatch):
+    table = read_table(spark, small, "activity_log", ["id"])
+    root, write = shared_folder(spark, "stopped-rounds"), C.run_staged_polls
+
+    def stop(polls, store, save):
+        def fail_in_third(rows, poll):
+            save(rows, poll)
+            if poll == 3:
+                raise RuntimeError("stopped")
+        write(polls, store, fail_in_third)
+
+    monkeypatch.setattr(C, "run_staged_polls", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        C.capture_rounds(spark, table, "id", f"{root}/state", f"{root}/out", 700)
+    monkeypatch.undo()
+    rows = sorted(C.capture_rounds(spark, table, "id", f"{root}/state", f"{root}/out", 700).collect())
+    assert [r.poll for r in rows] == [k // 700 + 1 for k in range(table.count())]
+
+
 def test_change_capture_respects_safety_lag(spark):
     from lotwise.sources.capture import CursorStore, poll_changes
     rows = [(1, "2026-01-01 00:00:00", None), (2, "2026-01-01 00:00:00", "2026-01-05 00:00:00")]
