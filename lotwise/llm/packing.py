@@ -14,14 +14,13 @@ import os
 import re
 import zlib
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.common import attach, batch_of, materialize, slices, table
+from lotwise.llm.common import attach, batch_of, keep_only, materialize, slices, table
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -172,10 +171,9 @@ class WordTokenizer:
             self.known[text.encode()] = np.array(encoded.ids, "<u4").tobytes()
 
 
-@lru_cache(2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for each worker process, so that tasks share the words it knows."""
-    return WordTokenizer(path)
+    return keep_only(path, lambda: WordTokenizer(path))
 
 
 def _tokenized(tokenizer_path: str, capacity: int, keep_ids: bool):

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import _recurrent as network
-from lotwise.llm.common import batch_of, materialize, slices, table
+from lotwise.llm.common import batch_of, keep_only, materialize, slices, table
 
 # Labelled documents of each class to learn from, and windows taken from each.
 SAMPLE_PER_CLASS = 3000
 WINDOWS_PER_DOCUMENT = 12
 _KNOWN_WORDS = 80_000
 _WINDOWS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 4000
 _TRIM = ".,;:!?\"'()[]{}"
 
 
@@ -49,6 +50,7 @@ class Reader:
     """Summaries of the windows' scores of whole texts; remembers words."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
+        keep_only()
         self.weights = weights
         self._forget()
 
@@ -59,8 +61,8 @@ class Reader:
         self._learn([""])  # number 0 fills windows of short texts
 
     def _learn(self, new: list[str]):
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            part = new[at:at + _WORDS_AT_ONCE]
             inputs = network.gate_inputs(self.weights, network.embed(self.weights, network.features([w.strip(_TRIM) for w in part])))
             end = self.used + len(part)
             for way, values in inputs.items():

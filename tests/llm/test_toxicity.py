@@ -1,7 +1,11 @@
+import os
+import weakref
+
 import numpy as np
 
 from lotwise.llm import _recurrent as network
 from lotwise.llm import toxicity
+from lotwise.llm.packing import word_tokenizer
 
 
 def test_gradients_equal_differences():
@@ -43,3 +47,11 @@ def test_odd_documents(spark):
     weights = network.new_parameters()
     scores = [r.score for r in toxicity.score_documents(docs, toxicity.Model(weights, np.zeros(5), np.ones(5), np.ones(5))).collect()]
     assert len(scores) == 4 and scores[2] == scores[3] and all(0 <= s <= 1 for s in scores)
+
+
+def test_scoring_drops_the_tokenizer_an_earlier_stage_kept():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    kept = weakref.ref(word_tokenizer(path))
+    assert kept() is word_tokenizer(path)
+    toxicity.Reader(network.new_parameters())
+    assert kept() is None
